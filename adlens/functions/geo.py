@@ -13,7 +13,7 @@ shifts and masks, so it stays inside whole-stage codegen.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adlens.functions.text import col
@@ -41,26 +41,39 @@ def in_box(lat: str | Column = "lat", long: str | Column = "long") -> Column:
 
 
 def _spread_bits(v: Column) -> Column:
-    """Spread the low 20 bits of v so bit i moves to bit 2i (Morton order)."""
+    """Spread the low 20 bits of v so bit i moves to bit 2i (Morton order).
+
+    ``v`` must be a column reference: every step reads it twice.
+    """
     masks = [(16, 0x0000FFFF0000FFFF), (8, 0x00FF00FF00FF00FF), (4, 0x0F0F0F0F0F0F0F0F), (2, 0x3333333333333333), (1, 0x5555555555555555)]
     for shift, mask in masks:
         v = (v.bitwiseOR(F.shiftleft(v, shift))).bitwiseAND(F.lit(mask))
     return v
 
 
-def geohash8(lat: str | Column = "lat", long: str | Column = "long") -> Column:
-    """8-character geohash of the point; NULL when not parseable."""
-    la, lo = parse_coordinate(lat), parse_coordinate(long)
-    x = F.floor((lo + 180) / 360 * (1 << 20)).cast("bigint")
-    y = F.floor((la + 90) / 180 * (1 << 20)).cast("bigint")
-    code = F.shiftleft(_spread_bits(x), 1).bitwiseOR(_spread_bits(y))
+_LAT, _LONG, _X, _Y, _SX, _SY, _CODE = (f"_geo_{n}" for n in ("lat", "long", "x", "y", "sx", "sy", "code"))
+
+
+def with_geohash(df: DataFrame, lat: str = "lat", long: str = "long", name: str = "geohash",
+                 in_box_only: bool = True) -> DataFrame:
+    """Add the 8-character geohash of (lat, long) as column ``name``.
+
+    NULL when a coordinate does not parse, and, with ``in_box_only``, for
+    points outside the box. The coordinates are parsed once and each
+    intermediate integer is its own column, so the bit interleaving reads
+    column references instead of repeating the parse.
+    """
+    step = df.withColumn(_LAT, parse_coordinate(lat)).withColumn(_LONG, parse_coordinate(long))
+    if in_box_only:
+        inside = F.col(_LAT).between(*LAT_RANGE) & F.col(_LONG).between(*LONG_RANGE)
+        step = step.withColumn(_LAT, F.when(inside, F.col(_LAT))).withColumn(_LONG, F.when(inside, F.col(_LONG)))
+    step = step.withColumn(_X, F.floor((F.col(_LONG) + 180) / 360 * (1 << 20)).cast("bigint")).withColumn(
+        _Y, F.floor((F.col(_LAT) + 90) / 180 * (1 << 20)).cast("bigint")
+    )
+    step = step.withColumn(_SX, _spread_bits(F.col(_X))).withColumn(_SY, _spread_bits(F.col(_Y)))
+    step = step.withColumn(_CODE, F.shiftleft(F.col(_SX), 1).bitwiseOR(F.col(_SY)))
     chars = [
-        F.substring(F.lit(GEOHASH_ALPHABET), (F.shiftright(code, 35 - 5 * i).bitwiseAND(F.lit(31)) + 1).cast("int"), 1)
+        F.substring(F.lit(GEOHASH_ALPHABET), (F.shiftright(F.col(_CODE), 35 - 5 * i).bitwiseAND(F.lit(31)) + 1).cast("int"), 1)
         for i in range(8)
     ]
-    return F.concat(*chars)
-
-
-def geohash8_in_box(lat: str | Column = "lat", long: str | Column = "long") -> Column:
-    """The cell of an in-box point, NULL for anything else."""
-    return F.when(in_box(lat, long), geohash8(lat, long))
+    return step.withColumn(name, F.concat(*chars)).drop(_LAT, _LONG, _X, _Y, _SX, _SY, _CODE)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from adlens.functions.geo import geohash8, geohash8_in_box, in_box
+from adlens.functions.geo import in_box, with_geohash
 from adlens.functions.tags import tags_business
 from adlens.functions.text import is_blank
 from adlens.operators.joins import lookup_join
@@ -43,7 +43,7 @@ def distinct_coordinates(events: DataFrame) -> DataFrame:
 
 def geo_cells(events: DataFrame) -> DataFrame:
     """Each distinct in-box point with its 8-character ``geohash``."""
-    return distinct_coordinates(events).select("lat", "long", geohash8("lat", "long").alias("geohash"))
+    return with_geohash(distinct_coordinates(events), in_box_only=False)
 
 
 def reply_business() -> Column:
@@ -90,7 +90,7 @@ def upsert_lookup(existing: DataFrame, updates: DataFrame, key: str | list[str])
 def event_business_districts(events: DataFrame, districts: DataFrame) -> DataFrame:
     """``sessionid, geohash, business`` per row (NULL outside the box or
     when the cell has no dictionary entry)."""
-    cells = events.select("sessionid", geohash8_in_box("lat", "long").alias("geohash"))
+    cells = with_geohash(events.select("sessionid", "lat", "long")).select("sessionid", "geohash")
     return lookup_join(cells, districts.select("geohash", "business"), "geohash", "left").select(
         "sessionid", "geohash", "business"
     )
@@ -98,7 +98,7 @@ def event_business_districts(events: DataFrame, districts: DataFrame) -> DataFra
 
 def business_district_tags(events: DataFrame, districts: DataFrame) -> DataFrame:
     """``sessionid, tag, weight``: the district names of each in-box row's cell."""
-    cells = events.select("sessionid", geohash8_in_box("lat", "long").alias("geohash")).where(
+    cells = with_geohash(events.select("sessionid", "lat", "long")).select("sessionid", "geohash").where(
         F.col("geohash").isNotNull()
     )
     joined = lookup_join(cells, districts.select("geohash", "business"), "geohash", "inner")
@@ -109,7 +109,8 @@ def events_by_business_district(events: DataFrame, districts: DataFrame) -> Data
     """``business, events``: in-box rows counted once per non-empty district
     item of their cell. Rows are counted per cell before the lookup."""
     per_cell = (
-        events.select(geohash8_in_box("lat", "long").alias("geohash"))
+        with_geohash(events.select("lat", "long"))
+        .select("geohash")
         .where(F.col("geohash").isNotNull())
         .groupBy("geohash")
         .agg(F.count(F.lit(1)).alias("n"))
@@ -124,7 +125,7 @@ def events_by_business_district(events: DataFrame, districts: DataFrame) -> Data
 def event_counts_by_cell(events: DataFrame) -> DataFrame:
     """``geohash, events, shows, clicks`` per cell with in-box rows."""
     effective = F.col("iseffective") == 1
-    cells = events.select(geohash8_in_box("lat", "long").alias("geohash"), "requestmode", "iseffective").where(
+    cells = with_geohash(events.select("lat", "long", "requestmode", "iseffective")).where(
         F.col("geohash").isNotNull()
     )
     return cells.groupBy("geohash").agg(

@@ -40,3 +40,44 @@ def login_payment_total(spark: SparkSession, tables_dir: str) -> DataFrame:
 def login_payment_total_first_present(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Money, else amount, over rows with status '1', as integers."""
     return L.payment_total_first_present(logins(spark, tables_dir))
+
+
+# Parsed login rows: trimmed lines that are one JSON object, fields as text.
+LOGINS_SQL = """
+WITH t AS (SELECT regexp_replace(line, '^\\s+|\\s+$', '', 'g') AS t FROM login_lines),
+j AS (SELECT CAST(t AS JSON) AS j FROM t WHERE t <> '' AND json_valid(t) AND json_type(CAST(t AS JSON)) = 'OBJECT')
+SELECT json_extract_string(j, '$.terminal') AS terminal, json_extract_string(j, '$.province') AS province,
+       json_extract_string(j, '$.status') AS status, json_extract_string(j, '$.money') AS money,
+       json_extract_string(j, '$.amount') AS amount
+FROM j
+"""
+
+_NUMBER = "[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?"
+
+
+def _decimal(c: str) -> str:
+    t = f"regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
+    return f"CASE WHEN regexp_full_match({t}, '{_NUMBER}') THEN CAST({t} AS DOUBLE) END"
+
+
+def _strict_int(c: str) -> str:
+    return f"CASE WHEN regexp_full_match({c}, '[+-]?[0-9]+') THEN TRY_CAST({c} AS INTEGER) END"
+
+
+PARSE_LOGIN_LINES_SQL = LOGINS_SQL
+LOGIN_TERMINAL_COUNTS_SQL = f"SELECT terminal, CAST(count(*) AS BIGINT) AS times FROM ({LOGINS_SQL}) GROUP BY terminal"
+LOGIN_TOP_PROVINCES_SQL = f"""
+SELECT province, CAST(count(*) AS BIGINT) AS times FROM ({LOGINS_SQL}) GROUP BY province
+ORDER BY times DESC, province ASC NULLS FIRST LIMIT 2
+"""
+LOGIN_PAYMENT_TOTAL_SQL = f"""
+SELECT sum({_decimal('money')}) + sum({_decimal('amount')}) AS "totalMoney"
+FROM ({LOGINS_SQL}) WHERE {_decimal('status')} = 1
+"""
+LOGIN_PAYMENT_TOTAL_FIRST_PRESENT_SQL = f"""
+SELECT CAST(coalesce(sum(coalesce({_strict_int('chosen')}, 0)), 0) AS BIGINT) AS "totalMoney" FROM (
+  SELECT CASE WHEN NOT (money IS NULL OR regexp_full_match(money, '\\s*')) THEN money
+              WHEN NOT (amount IS NULL OR regexp_full_match(amount, '\\s*')) THEN amount END AS chosen
+  FROM ({LOGINS_SQL}) WHERE status = '1'
+)
+"""
