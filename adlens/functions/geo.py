@@ -40,40 +40,43 @@ def in_box(lat: str | Column = "lat", long: str | Column = "long") -> Column:
     return F.coalesce(cond, F.lit(False))
 
 
-def _spread_bits(v: Column) -> Column:
-    """Spread the low 20 bits of v so bit i moves to bit 2i (Morton order).
+# Bit spreading of a 10-bit number: bit j moves to bit 2j (Morton order),
+# tabulated for 0..1023 by that rule.
+SPREAD10 = [sum(((i >> j) & 1) << (2 * j) for j in range(10)) for i in range(1024)]
 
-    ``v`` must be a column reference: every step reads it twice.
-    """
-    masks = [(16, 0x0000FFFF0000FFFF), (8, 0x00FF00FF00FF00FF), (4, 0x0F0F0F0F0F0F0F0F), (2, 0x3333333333333333), (1, 0x5555555555555555)]
-    for shift, mask in masks:
-        v = (v.bitwiseOR(F.shiftleft(v, shift))).bitwiseAND(F.lit(mask))
-    return v
+# Digits Spark's base conversion writes for base 32, in digit order.
+CONV_BASE32_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
 
 
-_LAT, _LONG, _X, _Y, _SX, _SY, _CODE = (f"_geo_{n}" for n in ("lat", "long", "x", "y", "sx", "sy", "code"))
+def _spread20(v: Column) -> Column:
+    """Spread the 20 low bits of ``v`` to the even bit positions (NULL when
+    ``v`` is outside 0..2^20-1). ``v`` is read twice, never more."""
+    table = F.array(*[F.lit(x) for x in SPREAD10]).cast("array<bigint>")
+    hi = F.get(table, F.shiftright(v, 10).cast("int"))
+    lo = F.get(table, v.bitwiseAND(F.lit(1023)).cast("int"))
+    inside = (v >= 0) & (v < (1 << 20))
+    return F.when(inside, F.shiftleft(hi, 20).bitwiseOR(lo))
 
 
-def with_geohash(df: DataFrame, lat: str = "lat", long: str = "long", name: str = "geohash",
-                 in_box_only: bool = True) -> DataFrame:
-    """Add the 8-character geohash of (lat, long) as column ``name``.
+def geohash8(lat: str | Column = "lat", long: str | Column = "long") -> Column:
+    """8-character geohash of the point; NULL when not parseable or off the globe.
 
-    NULL when a coordinate does not parse, and, with ``in_box_only``, for
-    points outside the box. The coordinates are parsed once and each
-    intermediate integer is its own column, so the bit interleaving reads
-    column references instead of repeating the parse.
+    The 40-bit interleaved cell number is written in base 32 with Spark's
+    ``conv`` and its digits mapped to the geohash alphabet, so the expression
+    stays linear in size and inside whole-stage codegen.
     """
-    step = df.withColumn(_LAT, parse_coordinate(lat)).withColumn(_LONG, parse_coordinate(long))
-    if in_box_only:
-        inside = F.col(_LAT).between(*LAT_RANGE) & F.col(_LONG).between(*LONG_RANGE)
-        step = step.withColumn(_LAT, F.when(inside, F.col(_LAT))).withColumn(_LONG, F.when(inside, F.col(_LONG)))
-    step = step.withColumn(_X, F.floor((F.col(_LONG) + 180) / 360 * (1 << 20)).cast("bigint")).withColumn(
-        _Y, F.floor((F.col(_LAT) + 90) / 180 * (1 << 20)).cast("bigint")
-    )
-    step = step.withColumn(_SX, _spread_bits(F.col(_X))).withColumn(_SY, _spread_bits(F.col(_Y)))
-    step = step.withColumn(_CODE, F.shiftleft(F.col(_SX), 1).bitwiseOR(F.col(_SY)))
-    chars = [
-        F.substring(F.lit(GEOHASH_ALPHABET), (F.shiftright(F.col(_CODE), 35 - 5 * i).bitwiseAND(F.lit(31)) + 1).cast("int"), 1)
-        for i in range(8)
-    ]
-    return step.withColumn(name, F.concat(*chars)).drop(_LAT, _LONG, _X, _Y, _SX, _SY, _CODE)
+    la, lo = parse_coordinate(lat), parse_coordinate(long)
+    x = F.floor((lo + 180) / 360 * (1 << 20)).cast("bigint")
+    y = F.floor((la + 90) / 180 * (1 << 20)).cast("bigint")
+    code = F.shiftleft(_spread20(x), 1).bitwiseOR(_spread20(y))
+    digits = F.lpad(F.conv(code.cast("string"), 10, 32), 8, "0")
+    return F.translate(digits, CONV_BASE32_DIGITS, GEOHASH_ALPHABET)
+
+
+def with_geohash(df: DataFrame, lat: str = "lat", long: str = "long", name: str = "geohash",
+                 in_box_only: bool = True) -> DataFrame:
+    """Add the 8-character geohash of (lat, long) as column ``name``: NULL
+    when a coordinate does not parse and, with ``in_box_only``, for points
+    outside the box."""
+    cell = geohash8(lat, long)
+    return df.withColumn(name, F.when(in_box(lat, long), cell) if in_box_only else cell)

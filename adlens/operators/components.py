@@ -48,7 +48,8 @@ def _large_star(e: DataFrame) -> DataFrame:
     mins = _min_smaller_neighbour(e)
     joined = e.join(mins, e["a"] == mins["node"], "left")
     centre = F.coalesce(F.col("m"), F.col("a"))
-    return joined.select(centre.alias("a"), F.col("b")).distinct()
+    # Repeated pairs are harmless to the small-star step, which deduplicates.
+    return joined.select(centre.alias("a"), F.col("b"))
 
 
 def _small_star(e: DataFrame) -> DataFrame:
@@ -61,11 +62,14 @@ def _small_star(e: DataFrame) -> DataFrame:
 
 
 def _is_star_forest(e: DataFrame) -> bool:
-    roles = e.select(F.col("a").alias("x"), F.lit(0).alias("child")).unionByName(
-        e.select(F.col("b").alias("x"), F.lit(1).alias("child"))
+    """True when every vertex has at most one parent (smaller neighbour) and
+    no vertex with a parent is itself a parent."""
+    roles = e.select(F.col("a").alias("x"), F.lit(0).alias("as_child")).unionByName(
+        e.select(F.col("b").alias("x"), F.lit(1).alias("as_child"))
     )
-    per_vertex = roles.groupBy("x").agg(F.sum("child").alias("parents_of"), F.count(F.lit(1)).alias("edges"))
-    bad = per_vertex.where((F.col("parents_of") > 1) | ((F.col("parents_of") >= 1) & (F.col("edges") > F.col("parents_of"))))
+    per_vertex = roles.groupBy("x").agg(F.sum("as_child").alias("parents"), F.count(F.lit(1)).alias("edges"))
+    has_parent = F.col("parents") >= 1
+    bad = per_vertex.where((F.col("parents") > 1) | (has_parent & (F.col("edges") > F.col("parents"))))
     return bad.limit(1).count() == 0
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from adlens.functions.geo import in_box, with_geohash
 from adlens.functions.tags import tags_business
 from adlens.functions.text import is_blank
-from adlens.operators.joins import lookup_join
+from adlens.operators.joins import lookup_join, upsert_lookup
 
 # The geocoder reply fields read: status, result.business, result.pois[].tag.
 REPLY_SCHEMA = T.StructType(
@@ -81,12 +81,6 @@ def build_district_dictionary(events: DataFrame, replies: DataFrame) -> DataFram
     return joined.groupBy("geohash").agg(F.max(F.coalesce("business", F.lit(""))).alias("business"))
 
 
-def upsert_lookup(existing: DataFrame, updates: DataFrame, key: str | list[str]) -> DataFrame:
-    """Every update, plus each existing row whose key no update has."""
-    keys = [key] if isinstance(key, str) else key
-    return updates.unionByName(existing.join(updates.select(*keys), keys, "left_anti"))
-
-
 def event_business_districts(events: DataFrame, districts: DataFrame) -> DataFrame:
     """``sessionid, geohash, business`` per row (NULL outside the box or
     when the cell has no dictionary entry)."""

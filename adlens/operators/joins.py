@@ -36,3 +36,21 @@ def lookup_join(
 ) -> DataFrame:
     """Join a large table to a lookup table, broadcasting it when proven small."""
     return big.join(small_side(lookup, max_rows), on, how)
+
+
+def upsert_lookup(existing: DataFrame, updates: DataFrame, key: str | list[str]) -> DataFrame:
+    """Every update, plus each existing row whose key no update has.
+
+    One full outer join on the key reads each side once, so an expensive
+    ``updates`` plan is computed a single time. Both sides must be unique on
+    the key.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+    values = [c for c in updates.columns if c not in keys]
+    marker = "_upsert_new"
+    new = updates.withColumn(marker, F.lit(True))
+    joined = existing.alias("old").join(new.alias("new"), keys, "full_outer")
+    picked = [
+        F.when(F.col(f"new.{marker}"), F.col(f"new.{c}")).otherwise(F.col(f"old.{c}")).alias(c) for c in values
+    ]
+    return joined.select(*keys, *picked)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adlens.operators import reports as R
-from adlens.operators.geo import upsert_lookup
+from adlens.operators.joins import upsert_lookup
 from adlens.sources import sinks
 from adlens.sources.dictionaries import (
     REPORT_MIN_FIELDS,

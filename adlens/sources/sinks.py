@@ -99,9 +99,10 @@ def write_new_version(table: DataFrame, root: str) -> int:
 def publish_lookup(spark: SparkSession, root: str, updates: DataFrame, key: str | Sequence[str]) -> int:
     """Upsert ``updates`` into the versioned lookup at ``root``: new values
     replace old ones, other keys stay. Writes a new version."""
-    keys = [key] if isinstance(key, str) else list(key)
+    from adlens.operators.joins import upsert_lookup
+
     existing = read_latest(spark, root)
-    merged = updates if existing is None else updates.unionByName(existing.join(updates.select(*keys), keys, "left_anti"))
+    merged = updates if existing is None else upsert_lookup(existing, updates, key)
     return write_new_version(merged, root)
 
 
