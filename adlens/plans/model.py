@@ -28,7 +28,8 @@ from adlens.plans.apps import tagging_dictionary
 from adlens.sources.tables import read_ad_log
 
 CATEGORICAL = ["app", "provincename", "devicetype", "client", "networkmannername"]
-NUM_FEATURES = 1 << 18
+# Width of each hashed feature group (categoricals, tag words).
+NUM_FEATURES = 1 << 16
 
 
 def impression_rows(events: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -50,19 +51,20 @@ def impression_rows(events: DataFrame, dictionary: DataFrame) -> DataFrame:
     )
 
 
-def click_pipeline(reg_param: float = 0.01, max_iter: int = 30) -> Pipeline:
+def click_pipeline(reg_param: float = 0.01, max_iter: int = 30, num_features: int = NUM_FEATURES) -> Pipeline:
     """Hash the categorical columns and the tag words, assemble them and fit
     a logistic regression."""
-    hasher = FeatureHasher(inputCols=CATEGORICAL, outputCol="cat_features", numFeatures=NUM_FEATURES,
+    hasher = FeatureHasher(inputCols=CATEGORICAL, outputCol="cat_features", numFeatures=num_features,
                            categoricalCols=["devicetype", "client"])
-    words = HashingTF(inputCol="tag_words", outputCol="tag_features", numFeatures=NUM_FEATURES, binary=True)
+    words = HashingTF(inputCol="tag_words", outputCol="tag_features", numFeatures=num_features, binary=True)
     assemble = VectorAssembler(inputCols=["cat_features", "tag_features"], outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=max_iter)
     return Pipeline(stages=[hasher, words, assemble, lr])
 
 
-def fit_click_model(rows: DataFrame, reg_param: float = 0.01, max_iter: int = 30) -> PipelineModel:
-    return click_pipeline(reg_param, max_iter).fit(rows)
+def fit_click_model(rows: DataFrame, reg_param: float = 0.01, max_iter: int = 30,
+                    num_features: int = NUM_FEATURES) -> PipelineModel:
+    return click_pipeline(reg_param, max_iter, num_features).fit(rows)
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
