@@ -8,9 +8,10 @@ placeholder ID shared by a third of all rows) costs one row per edge.
 Minima are grouped aggregations with partial aggregates, and the joins on a
 hub key are split by adaptive skew-join handling.
 
-Each round's edges are written with a reliable ``checkpoint`` (to the
-cluster's ``spark.checkpoint.dir``), which cuts the lineage and lets a lost
-executor's work be recomputed from the last round only.
+Each round's edges are written as a Parquet table in a fresh folder under
+the cluster's ``spark.checkpoint.dir`` and read back, which cuts the lineage
+(a lost executor's work is recomputed from the last round only) and costs
+one job per round; the previous round's folder is then removed.
 
 The loop stops at the exact fixed point: when every vertex has at most one
 smaller neighbour and no vertex with a smaller neighbour has a larger one,
@@ -23,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adlens.session import checkpoint_root
+from adlens.session import remove_own_folder, work_folder, write_and_reload
 
 MAX_ROUNDS = 60
 
@@ -85,10 +86,11 @@ def connected_components(
     default the vertices are the edge endpoints.
     """
     spark = edges.sparkSession
-    checkpoint_root(spark)
-    e = _normalise(edges).checkpoint()
-    for _ in range(max_rounds):
-        e = _small_star(_large_star(e)).checkpoint()
+    folder = work_folder(spark, "components")
+    e = write_and_reload(_normalise(edges), f"{folder}/round=0")
+    for n in range(1, max_rounds + 1):
+        e = write_and_reload(_small_star(_large_star(e)), f"{folder}/round={n}")
+        remove_own_folder(spark, f"{folder}/round={n - 1}")
         if _is_star_forest(e):
             break
     else:
@@ -97,4 +99,6 @@ def connected_components(
         vertices = edges.select(F.col("src").alias("id")).unionByName(edges.select(F.col("dst").alias("id")))
     ids = vertices.select("id").where(F.col("id").isNotNull()).distinct()
     parents = e.select(F.col("b").alias("id"), F.col("a").alias("component"))
-    return ids.join(parents, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
+    labels = ids.join(parents, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
+    # Callers join the labels more than once; write them once.
+    return write_and_reload(labels, f"{folder}/labels")
