@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adlens.operators import geo as G
 from adlens.sources import sinks
+from adlens.plans.sqltext import JAVA_WHITESPACE_CLASS
 from adlens.sources.tables import read_ad_log, read_table
 
 
@@ -107,3 +108,49 @@ WITH c AS (SELECT {GEOHASH_SQL} AS geohash FROM ad_log WHERE {IN_BOX_SQL}),
 items AS (SELECT unnest(string_split(d.business, ';')) AS business FROM c JOIN district_dict d ON c.geohash = d.geohash)
 SELECT business, CAST(count(*) AS BIGINT) AS events FROM items WHERE business <> '' GROUP BY business
 """
+
+EXTRACT_BUSINESS_DISTRICTS_SQL = """
+WITH r AS (
+  SELECT lat, long, CAST(fetched_at AT TIME ZONE 'UTC' AS TIMESTAMP) AS fetched_at, http_status,
+    CASE WHEN regexp_full_match(body, 'renderReverse&&renderReverse\\((.*)\\)', 's')
+         THEN regexp_extract(body, '^renderReverse&&renderReverse\\((.*)\\)$', 1, 's') ELSE body END AS inner_body
+  FROM geo_replies
+), p AS (
+  SELECT *, CASE WHEN json_valid(inner_body) AND json_type(CAST(inner_body AS JSON)) = 'OBJECT'
+                 THEN CAST(inner_body AS JSON) END AS j
+  FROM r
+), v AS (
+  SELECT lat, long, fetched_at,
+    http_status = 200 AND json_type(j, '$.status') IN ('UBIGINT', 'BIGINT')
+      AND CAST(json_extract_string(j, '$.status') AS BIGINT) = 0 AS ok,
+    replace(coalesce(json_extract_string(j, '$.result.business'), ''), ',', ';') AS business,
+    coalesce(array_to_string(list_sort(list_distinct(list_filter(
+      json_extract_string(j, '$.result.pois[*].tag'), lambda t: t IS NOT NULL AND t <> ''))), ';'), '') AS from_pois
+  FROM p
+)
+SELECT lat, long, fetched_at,
+  CASE WHEN coalesce(ok, false) THEN (CASE WHEN business <> '' THEN business ELSE from_pois END) ELSE '' END AS business
+FROM v
+"""
+
+BUILD_DISTRICT_DICTIONARY_SQL = f"""
+WITH b AS ({EXTRACT_BUSINESS_DISTRICTS_SQL}),
+pts AS ({GEO_CELLS_SQL}),
+nv AS (
+  SELECT pts.geohash, max(coalesce(b.business, '')) AS business
+  FROM pts LEFT JOIN b ON pts.lat = b.lat AND pts.long = b.long GROUP BY pts.geohash
+)
+SELECT geohash, business FROM nv
+UNION ALL
+SELECT geohash, business FROM district_dict WHERE geohash NOT IN (SELECT geohash FROM nv)
+"""
+
+BUSINESS_DISTRICT_TAGS_SQL = f"""
+WITH c AS (SELECT sessionid, {GEOHASH_SQL} AS geohash FROM ad_log WHERE {IN_BOX_SQL}),
+j AS (
+  SELECT c.sessionid, regexp_replace(d.business, ';+$', '') AS b
+  FROM c JOIN district_dict d ON c.geohash = d.geohash
+  WHERE NOT (d.business IS NULL OR regexp_full_match(d.business, '{JAVA_WHITESPACE_CLASS}*'))
+)
+SELECT sessionid, unnest(string_split(b, ';')) AS tag, CAST(1 AS BIGINT) AS weight FROM j WHERE b <> ''
+"""

@@ -11,6 +11,7 @@ from adlens.operators.components import connected_components
 from adlens.operators.profiles import profile_rollup as rollup
 from adlens.operators.tagging import profile_arrays
 from adlens.plans.apps import tagging_dictionary
+from adlens.plans.sqltext import all_ids_sql, event_tags_sql
 from adlens.sources import sinks
 from adlens.sources.tables import read_ad_log, read_table
 
@@ -221,3 +222,49 @@ s AS (SELECT component, count(*) AS ids FROM c GROUP BY 1)
 SELECT s.component AS user_id, CAST(s.ids AS BIGINT) AS ids, CAST(coalesce(r.events, 0) AS BIGINT) AS events
 FROM s LEFT JOIN r ON s.component = r.component
 """
+
+UNIFIED_PROFILES_SQL = f"""
+WITH comps AS ({DEVICE_IDENTITY_COMPONENTS_SQL}),
+keyed AS (SELECT * FROM (SELECT *, {all_ids_sql()} AS ids FROM ad_log) WHERE len(ids) > 0),
+firsts AS (SELECT *, ids[1] AS first_id FROM keyed),
+t AS ({event_tags_sql(key='first_id', source='firsts')}),
+per AS (SELECT c.component AS user_id, t.tag, t.weight FROM t JOIN comps c ON t.k = c.id),
+mem AS (SELECT component AS user_id, id AS tag, CAST(0 AS BIGINT) AS weight FROM comps)
+SELECT user_id, tag, CAST(sum(weight) AS BIGINT) AS weight
+FROM (SELECT * FROM per UNION ALL SELECT * FROM mem) GROUP BY user_id, tag
+"""
+
+IDENTITY_VERTICES_SQL = f"""
+WITH keyed AS MATERIALIZED (
+  SELECT * FROM (SELECT *, row_number() OVER () AS rk, {all_ids_sql()} AS ids FROM ad_log) WHERE len(ids) > 0
+),
+t AS ({event_tags_sql(key='rk', source='keyed')}),
+tl AS (SELECT k AS rk, list({{'tag': tag, 'weight': weight}}) AS tags FROM t GROUP BY k),
+payload AS (
+  SELECT keyed.rk, keyed.sessionid, keyed.ids,
+    list_sort(list_concat(list_transform(keyed.ids, lambda i: {{'tag': i, 'weight': CAST(0 AS BIGINT)}}),
+                          coalesce(tl.tags, []))) AS tags
+  FROM keyed LEFT JOIN tl ON keyed.rk = tl.rk
+),
+exploded AS (SELECT sessionid, tags, unnest(ids) AS id, generate_subscripts(ids, 1) AS pos FROM payload)
+SELECT sessionid, id, CAST(pos - 1 AS INTEGER) AS pos,
+  CASE WHEN pos = 1 THEN tags ELSE list_filter(tags, lambda x: false) END AS tags
+FROM exploded
+"""
+
+
+def _daily_sql(replace_day: bool) -> str:
+    kept = "" if replace_day else f"""
+UNION ALL
+SELECT user_id, day, tags FROM profile_days WHERE day = '{PROFILE_DAY}' AND user_id NOT IN (SELECT user_id FROM new)"""
+    return f"""
+WITH up AS ({UNIFIED_PROFILES_SQL}),
+new AS (SELECT user_id, list({{'tag': tag, 'weight': weight}} ORDER BY tag, weight) AS tags FROM up GROUP BY user_id)
+SELECT user_id, day, tags FROM profile_days WHERE day <> '{PROFILE_DAY}'
+UNION ALL
+SELECT user_id, '{PROFILE_DAY}' AS day, tags FROM new{kept}
+"""
+
+
+DAILY_UNIFIED_PROFILES_SQL = _daily_sql(replace_day=False)
+DAILY_PROFILES_REPLACE_DAY_SQL = _daily_sql(replace_day=True)

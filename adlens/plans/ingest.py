@@ -16,3 +16,31 @@ def ingest_ad_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_ingest(spark: SparkSession, input_path: str, output_path: str) -> None:
     """Raw log text files (plain or bzip2) to Parquet; fails if the output exists."""
     ingest_to_parquet(spark, input_path, output_path)
+
+
+def _ingest_sql() -> str:
+    """Reference SQL for the typed table parsed from ``ad_log_lines``."""
+    from adlens.sources.schema import AD_LOG_COLUMNS
+
+    def field(i: int, kind: str) -> str:
+        f = f"f[{i + 1}]"
+        if kind == "string":
+            return f
+        if kind == "int":
+            return f"coalesce(CASE WHEN regexp_full_match({f}, '[+-]?[0-9]+') THEN TRY_CAST({f} AS INTEGER) END, 0)"
+        # Java-style doubles: surrounding control characters and spaces are
+        # ignored and a trailing d or f type letter is allowed.
+        t = f"regexp_replace({f}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
+        t = f"regexp_replace({t}, '^([+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?)[dDfF]$', '\\1')"
+        return f"coalesce(TRY_CAST({t} AS DOUBLE), 0.0)"
+
+    cols = ",\n  ".join(f"{field(i, kind)} AS {name}" for i, (name, kind) in enumerate(AD_LOG_COLUMNS))
+    return f"""
+SELECT
+  {cols}
+FROM (SELECT string_split(line, ',') AS f, length(line) AS n FROM ad_log_lines)
+WHERE len(f) >= 85 AND n >= 85
+"""
+
+
+INGEST_AD_LOG_LINES_SQL = _ingest_sql()
