@@ -18,10 +18,12 @@ from adlens.plans.sqltext import EXCLUSIVE_MEASURES, STANDARD_MEASURES, app_dict
 
 
 def report_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The app dictionary as reports parse it (lines of 6+ fields)."""
     return parse_app_dictionary(read_table(spark, tables_dir, "app_dir_lines"), REPORT_MIN_FIELDS)
 
 
 def tagging_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The app dictionary as tagging and publishing parse it (5+ fields)."""
     return parse_app_dictionary(read_table(spark, tables_dir, "app_dir_lines"), TAGGING_MIN_FIELDS)
 
 

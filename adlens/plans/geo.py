@@ -26,6 +26,7 @@ def extract_business_districts(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def new_district_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log's in-box cells with their new business values (before upsert)."""
     return G.build_district_dictionary(read_ad_log(spark, tables_dir), read_table(spark, tables_dir, "geo_replies"))
 
 

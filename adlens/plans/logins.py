@@ -9,6 +9,7 @@ from adlens.sources.tables import read_table
 
 
 def logins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The parsed login log (well-formed lines only)."""
     return L.parse_login_lines(read_table(spark, tables_dir, "login_lines"))
 
 
@@ -81,3 +82,8 @@ SELECT CAST(coalesce(sum(coalesce({_strict_int('chosen')}, 0)), 0) AS BIGINT) AS
   FROM ({LOGINS_SQL}) WHERE status = '1'
 )
 """
+MALFORMED_LOGIN_LINES_SQL = """
+WITH t AS (SELECT line, regexp_replace(line, '^\\s+|\\s+$', '', 'g') AS t FROM login_lines)
+SELECT line FROM t
+WHERE NOT CASE WHEN t <> '' AND json_valid(t) THEN json_type(CAST(t AS JSON)) = 'OBJECT' ELSE false END
+"""
