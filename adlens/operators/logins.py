@@ -66,3 +66,10 @@ def payment_total_first_present(logins: DataFrame) -> DataFrame:
     value = F.coalesce(strict_int(chosen).cast("bigint"), F.lit(0).cast("bigint"))
     paid = logins.where(F.col("status") == "1")
     return paid.agg(F.coalesce(F.sum(value), F.lit(0).cast("bigint")).alias("totalMoney"))
+
+
+def read_login_text(spark, path: str) -> DataFrame:
+    """Raw JSON-lines login files as a ``line`` table (parse it with
+    ``parse_login_lines``; malformed lines stay visible to
+    ``malformed_login_lines`` instead of being dropped by the reader)."""
+    return spark.read.text(path).withColumnRenamed("value", "line")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adlens.operators import geo as G
+from adlens.operators.joins import upsert_lookup
 from adlens.sources import sinks
 from adlens.plans.sqltext import JAVA_WHITESPACE_CLASS
 from adlens.sources.tables import read_ad_log, read_table
@@ -33,7 +34,7 @@ def new_district_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 def build_district_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The district dictionary after upserting the log's cells."""
     existing = read_table(spark, tables_dir, "district_dict").select("geohash", "business")
-    return G.upsert_lookup(existing, new_district_values(spark, tables_dir), "geohash")
+    return upsert_lookup(existing, new_district_values(spark, tables_dir), "geohash")
 
 
 def run_build_district_dictionary(spark: SparkSession, tables_dir: str, dictionary_root: str) -> int:

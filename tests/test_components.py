@@ -103,6 +103,10 @@ ORACLES = [
     (P.profile_rollup, P.PROFILE_ROLLUP_SQL),
     (P.shared_device_ids, P.SHARED_DEVICE_IDS_SQL),
     (P.component_sizes, P.COMPONENT_SIZES_SQL),
+    (P.identity_vertices, P.IDENTITY_VERTICES_SQL),
+    (P.unified_profiles, P.UNIFIED_PROFILES_SQL),
+    (P.daily_unified_profiles, P.DAILY_UNIFIED_PROFILES_SQL),
+    (P.daily_profiles_replace_day, P.DAILY_PROFILES_REPLACE_DAY_SQL),
 ]
 
 

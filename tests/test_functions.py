@@ -1,7 +1,5 @@
 from __future__ import annotations
 
-from pyspark.sql import functions as F
-
 from adlens.functions.geo import in_box, with_geohash
 from adlens.functions.numbers import decimal_number, lenient_double, lenient_int, strict_int
 from adlens.functions.text import is_blank, is_empty, split_drop_trailing, utf16_length
@@ -108,4 +106,3 @@ def test_keyword_candidates_keep_repeats(spark):
     got = [r["k"] for r in df.select(keyword_candidates().alias("k")).collect()]
     assert got[0] == ["news", "news", "the", "a\U0001F600b"]
     assert got[1] == []
-    assert F is not None

@@ -6,6 +6,7 @@ import pytest
 
 from adlens.operators import geo as G
 from adlens.operators import logins as L
+from adlens.operators.joins import upsert_lookup
 from adlens.plans import geo as PG
 from adlens.plans import logins as PL
 from tests.helpers import ad_rows, duck_rows, rows_of
@@ -42,7 +43,7 @@ def test_district_dictionary_prefers_names_and_upserts(spark):
     new = {r["geohash"]: r["business"] for r in G.build_district_dictionary(events, replies).collect()}
     assert new == {"t8ecj4hu": "Z", "z18eny2h": ""}
     old = spark.createDataFrame([("t8ecj4hu", "OLD"), ("zzzzzzzz", "KEEP")], "geohash string, business string")
-    merged = {r["geohash"]: r["business"] for r in G.upsert_lookup(old, G.build_district_dictionary(events, replies),
+    merged = {r["geohash"]: r["business"] for r in upsert_lookup(old, G.build_district_dictionary(events, replies),
                                                                     "geohash").collect()}
     assert merged == {"t8ecj4hu": "Z", "z18eny2h": "", "zzzzzzzz": "KEEP"}
 
@@ -107,6 +108,11 @@ ORACLES = [
     (PL.login_top_provinces, PL.LOGIN_TOP_PROVINCES_SQL),
     (PL.login_payment_total_first_present, PL.LOGIN_PAYMENT_TOTAL_FIRST_PRESENT_SQL),
     (PL.login_payment_total, PL.LOGIN_PAYMENT_TOTAL_SQL),
+    (PL.parse_login_lines, PL.PARSE_LOGIN_LINES_SQL),
+    (PL.malformed_login_lines, PL.MALFORMED_LOGIN_LINES_SQL),
+    (PG.extract_business_districts, PG.EXTRACT_BUSINESS_DISTRICTS_SQL),
+    (PG.build_district_dictionary, PG.BUILD_DISTRICT_DICTIONARY_SQL),
+    (PG.business_district_tags, PG.BUSINESS_DISTRICT_TAGS_SQL),
 ]
 
 

@@ -73,3 +73,13 @@ def test_ingest_of_the_line_table(spark, sf001):
     df = ingest_ad_log_lines(spark, sf001)
     assert df.count() > 0
     assert df.where("sessionid IS NULL OR requestmode IS NULL OR winprice IS NULL").count() == 0
+
+
+def test_ingest_matches_reference_sql(spark, data_root):
+    from adlens.plans.ingest import INGEST_AD_LOG_LINES_SQL, ingest_ad_log_lines
+    from tests.helpers import duck_rows, rows_of
+
+    for folder in ("sf0.01", "odd"):
+        tables = f"{data_root}/{folder}"
+        df = ingest_ad_log_lines(spark, tables)
+        assert rows_of(df) == duck_rows(tables, INGEST_AD_LOG_LINES_SQL, df.columns)

@@ -5,6 +5,7 @@ import pytest
 from adlens.functions.funnel import MEASURES
 from adlens.operators import reports as R
 from adlens.plans import reports as P
+from adlens.plans.sql import sql_over_events
 from tests.helpers import ad_rows, duck_rows, rows_of
 
 # (requestmode, processnode, iseffective, isbilling, isbid, iswin, adorderid) -> standard, exclusive
@@ -93,6 +94,8 @@ ORACLES = [
     (P.funnel_by_app_report, P.FUNNEL_BY_APP_SQL),
     (P.funnel_all_dimensions, P.FUNNEL_ALL_DIMENSIONS_SQL),
     (P.funnel_by_day, P.FUNNEL_BY_DAY_SQL),
+    # The SQL-over-table job's default statement is the region funnel.
+    (sql_over_events, P.FUNNEL_BY_REGION_SQL),
 ]
 
 
