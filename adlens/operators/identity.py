@@ -48,7 +48,9 @@ def identity_vertices(events: DataFrame, dictionary: DataFrame, stop_words: Data
     Keyword stop words are removed with one join on the exploded keywords,
     after which each row is reassembled by a row key taken at the scan.
     """
-    # The key is taken right at the scan, where it is deterministic on retry.
+    # The key is taken before any join: on the scan, or after the scan's
+    # round-robin spread, which sorts before distributing and so assigns the
+    # same rows to the same partitions on a retry.
     keyed = row_ids(events, keep=tuple(_TAG_INPUTS)).withColumn("row_key", F.monotonically_increasing_id())
     ev = with_dictionary_name(keyed, dictionary)
     rows = ev.select(

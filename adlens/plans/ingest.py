@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adlens.sources.ingest import ingest_to_parquet, parse_ad_log_lines
-from adlens.sources.tables import read_table
+from adlens.sources.tables import read_table, spread_small_input
 
 
 def ingest_ad_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The typed 85-column ad log parsed from the raw line table."""
-    return parse_ad_log_lines(read_table(spark, tables_dir, "ad_log_lines"))
+    return parse_ad_log_lines(spread_small_input(read_table(spark, tables_dir, "ad_log_lines")))
 
 
 def run_ingest(spark: SparkSession, input_path: str, output_path: str) -> None:

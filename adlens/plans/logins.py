@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adlens.operators import logins as L
-from adlens.sources.tables import read_table
+from adlens.sources.tables import read_table, spread_small_input
 
 
 def logins(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The parsed login log (well-formed lines only)."""
-    return L.parse_login_lines(read_table(spark, tables_dir, "login_lines"))
+    return L.parse_login_lines(spread_small_input(read_table(spark, tables_dir, "login_lines")))
 
 
 def parse_login_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,17 +14,25 @@ from adlens.plans.sqltext import EXCLUSIVE_MEASURES, STANDARD_MEASURES
 from adlens.sources import sinks
 from adlens.sources.tables import read_ad_log
 
+
+
+def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    # Count and funnel reports do little work per row before their partial
+    # aggregate, so the scan is not spread.
+    return read_ad_log(spark, tables_dir, spread=False)
+
+
 # ---- row counts -------------------------------------------------------------
 
 
 def region_count_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per province and city (report table ``rpt_pc_count``)."""
-    return R.region_counts(read_ad_log(spark, tables_dir))
+    return R.region_counts(_events(spark, tables_dir))
 
 
 def region_count_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per province and city, largest count first (delivered as JSON lines)."""
-    return R.sort_region_counts(R.region_counts(read_ad_log(spark, tables_dir)))
+    return R.sort_region_counts(R.region_counts(_events(spark, tables_dir)))
 
 
 def region_count_tsv(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -34,7 +42,7 @@ def region_count_tsv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def region_count_default_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per province and city, a missing city reported as 未知."""
-    return R.region_counts_default_city(read_ad_log(spark, tables_dir))
+    return R.region_counts_default_city(_events(spark, tables_dir))
 
 
 def run_region_count_report(spark: SparkSession, tables_dir: str, report_root: str, mode: str = "append") -> str:
@@ -65,52 +73,52 @@ FROM ad_log GROUP BY 2, 3
 
 def funnel_by_region_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The flagship report: nine standard funnel measures per province and city."""
-    return R.funnel_report(read_ad_log(spark, tables_dir), ["provincename", "cityname"])
+    return R.funnel_report(_events(spark, tables_dir), ["provincename", "cityname"])
 
 
 def funnel_by_region_exclusive_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exclusive-rule funnel per province and city, counts as doubles."""
-    return R.funnel_report(read_ad_log(spark, tables_dir), ["provincename", "cityname"], "exclusive", True)
+    return R.funnel_report(_events(spark, tables_dir), ["provincename", "cityname"], "exclusive", True)
 
 
 def funnel_by_carrier_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Standard funnel per carrier name (report table ``rpt_terminal``)."""
-    return R.funnel_report(read_ad_log(spark, tables_dir), ["ispname"])
+    return R.funnel_report(_events(spark, tables_dir), ["ispname"])
 
 
 def funnel_by_network_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Standard funnel per network name, case-sensitive (``rpt_network``)."""
-    return R.funnel_report(read_ad_log(spark, tables_dir), ["networkmannername"])
+    return R.funnel_report(_events(spark, tables_dir), ["networkmannername"])
 
 
 def funnel_by_device_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Standard funnel per raw device-type code, labelled (``rpt_device``)."""
-    return R.funnel_by_device(read_ad_log(spark, tables_dir))
+    return R.funnel_by_device(_events(spark, tables_dir))
 
 
 def funnel_by_os_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Standard funnel per raw client code, labelled (``rpt_os``)."""
-    return R.funnel_by_os(read_ad_log(spark, tables_dir))
+    return R.funnel_by_os(_events(spark, tables_dir))
 
 
 def funnel_by_channel_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Standard funnel per ad platform provider id (``rpt_channel``)."""
-    return R.funnel_report(read_ad_log(spark, tables_dir), ["adplatformproviderid"])
+    return R.funnel_report(_events(spark, tables_dir), ["adplatformproviderid"])
 
 
 def funnel_by_app_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Standard funnel per logged app name, without 其他 (``rpt_media2``)."""
-    return R.funnel_by_app(read_ad_log(spark, tables_dir))
+    return R.funnel_by_app(_events(spark, tables_dir))
 
 
 def funnel_all_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All per-dimension funnels from one read, in one long table."""
-    return R.funnel_all_dimensions(read_ad_log(spark, tables_dir))
+    return R.funnel_all_dimensions(_events(spark, tables_dir))
 
 
 def funnel_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily funnel per province by request time."""
-    return R.funnel_by_day(read_ad_log(spark, tables_dir))
+    return R.funnel_by_day(_events(spark, tables_dir))
 
 
 # Report jobs that are delivered as report tables, with their table names.

@@ -20,6 +20,26 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def read_ad_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The typed ad log with its declared 85-column schema."""
-    return spark.read.schema(AD_LOG_SCHEMA).parquet(table_path(tables_dir, "ad_log"))
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the session has cores.
+
+    A table stored as a few large files with one row group each scans as a
+    few tasks, and per-row work (tag arrays, regexes, parsing) then runs on
+    a few cores. Such a scan is redistributed round-robin over all cores; a
+    scan of many files, the normal case at scale, is returned unchanged and
+    costs nothing extra.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def read_ad_log(spark: SparkSession, tables_dir: str, spread: bool = True) -> DataFrame:
+    """The typed ad log with its declared 85-column schema.
+
+    ``spread`` applies ``spread_small_input``; jobs whose per-row work is a
+    few comparisons feeding a partial aggregate read with ``spread=False``.
+    """
+    df = spark.read.schema(AD_LOG_SCHEMA).parquet(table_path(tables_dir, "ad_log"))
+    return spread_small_input(df) if spread else df
