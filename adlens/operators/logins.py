@@ -24,7 +24,10 @@ _PARSE_SCHEMA = T.StructType([*LOGIN_SCHEMA.fields, T.StructField(CORRUPT, T.Str
 def _parsed(lines: DataFrame, column: str = "line") -> DataFrame:
     text = trim_whitespace(F.col(column))
     parsed = F.from_json(text, _PARSE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-    good = (text != "") & F.col("p").isNotNull() & F.col("p")[CORRUPT].isNull()
+    # The reader stops after the first JSON value, so a line must also begin
+    # and end as one object to count as well formed.
+    one_object = text.rlike(r"(?s)\A\{.*\}\z")
+    good = one_object & F.col("p").isNotNull() & F.col("p")[CORRUPT].isNull()
     return lines.select(F.col(column).alias("line"), parsed.alias("p")).withColumn(
         "ok", F.coalesce(good, F.lit(False))
     )

@@ -11,6 +11,8 @@ Two patterns, both exactly-once across restarts:
   state is kept: each micro-batch is pre-aggregated and written as its own
   partition ``batch=<id>`` (rewritten on replay), and the current result is
   the sum over partitions, a grouped aggregation that scales like any other.
+  ``compact_partial_aggregates`` folds the batches so far into a base table,
+  so reads stay proportional to the result, not to the number of batches.
 
 Progress (which input files were consumed) lives in the checkpoint folder,
 so a stopped job resumes without losing or repeating input.
@@ -20,6 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,9 +81,57 @@ def partial_aggregates(
     return writer.start()
 
 
+UPTO = "upto"
+
+
+def _base_root(output_root: str) -> str:
+    return f"{output_root.rstrip('/')}_base"
+
+
+def _latest_base(spark: SparkSession, output_root: str) -> tuple[DataFrame | None, int]:
+    base_root = _base_root(output_root)
+    try:
+        bases = spark.read.parquet(base_root)
+    except AnalysisException:
+        return None, -1
+    upto = bases.agg(F.max(UPTO)).first()[0]
+    return bases.where(F.col(UPTO) == upto).drop(UPTO), upto
+
+
+def _current_rows(spark: SparkSession, output_root: str) -> tuple[DataFrame, int]:
+    """Rows of the latest base plus the batches after it up to the last
+    batch present now, and that batch id. Batches a running stream writes
+    later are excluded, so a base never holds a batch it does not name."""
+    base, upto = _latest_base(spark, output_root)
+    parts = spark.read.parquet(output_root)
+    last = parts.agg(F.max(BATCH)).first()[0]
+    last = upto if last is None else last
+    newer = parts.where((F.col(BATCH) > upto) & (F.col(BATCH) <= last)).drop(BATCH)
+    rows = newer if base is None else base.unionByName(newer)
+    return rows, last
+
+
 def read_partial_aggregates(
     spark: SparkSession, output_root: str, keys: Sequence[str], sums: Sequence[str]
 ) -> DataFrame:
-    """Current result of a partial-aggregate stream: sums over all batches."""
-    parts = spark.read.parquet(output_root)
-    return parts.groupBy(*keys).agg(*[F.sum(c).cast("bigint").alias(c) for c in sums])
+    """Current result of a partial-aggregate stream: the latest compacted
+    base plus the sums of the batches written after it (the batch filter
+    prunes older batch folders from the scan)."""
+    rows, _ = _current_rows(spark, output_root)
+    return rows.groupBy(*keys).agg(*[F.sum(c).cast("bigint").alias(c) for c in sums])
+
+
+def compact_partial_aggregates(
+    spark: SparkSession, output_root: str, keys: Sequence[str], sums: Sequence[str]
+) -> int:
+    """Fold every batch written so far into a new base version
+    ``<output_root>_base/upto=<last batch>``; returns that batch id.
+
+    Nothing is overwritten: readers keep using the previous base until the
+    new one is complete, and then read only the batches after it. Removing
+    folded batches is left to the storage retention policy.
+    """
+    rows, last = _current_rows(spark, output_root)
+    totals = rows.groupBy(*keys).agg(*[F.sum(c).cast("bigint").alias(c) for c in sums])
+    totals.write.mode("errorifexists").parquet(f"{_base_root(output_root)}/{UPTO}={last}")
+    return last

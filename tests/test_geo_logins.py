@@ -67,12 +67,13 @@ def _lines(spark, lines):
 def test_login_parsing_sets_aside_malformed_lines(spark):
     # made-up login records for the test
     lines = ['{"terminal":"ios","province":"P","status":1,"money":"10"}', "", "   ", '{"terminal":"ios",',
-             '  {"terminal":" IOS","status":"1","amount":5}  ', "[1,2]", '{"terminal":"ios","province":"P","status":1,"money":"10"}']
+             '  {"terminal":" IOS","status":"1","amount":5}  ', "[1,2]", '{"terminal":"ios","province":"P","status":1,"money":"10"}',
+             '{"terminal":"web"} trailing']
     df = _lines(spark, lines)
     parsed = [tuple(r) for r in L.parse_login_lines(df).collect()]
     assert sorted(parsed, key=str) == sorted([("ios", "P", "1", "10", None), (" IOS", None, "1", None, "5"),
                                               ("ios", "P", "1", "10", None)], key=str)
-    assert L.malformed_login_lines(df).count() == 4
+    assert L.malformed_login_lines(df).count() == 5
 
 
 def test_payment_totals(spark):

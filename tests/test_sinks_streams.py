@@ -105,7 +105,11 @@ def test_stream_resumes_without_loss_or_repeats(spark, sf001, scratch):
     from adlens.plans.tags import user_profiles_text
 
     profiles = running.read_partial_aggregates(spark, f"{proot}/partials", ["user_id", "tag"], ["weight"])
-    assert rows_of(profiles) == rows_of(user_profiles_text(spark, sf001).select("user_id", "tag", "weight"))
+    want_profiles = rows_of(user_profiles_text(spark, sf001).select("user_id", "tag", "weight"))
+    assert rows_of(profiles) == want_profiles
+    folded = running.compact_partial_aggregates(spark, f"{proot}/partials", ["user_id", "tag"], ["weight"])
+    assert folded >= 1
+    assert rows_of(running.read_partial_aggregates(spark, f"{proot}/partials", ["user_id", "tag"], ["weight"])) == want_profiles
     assert set(MEASURES) <= set(final.columns)
 
 
