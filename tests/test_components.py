@@ -95,7 +95,7 @@ def test_identity_vertices_payload_on_first_id(spark):
                                ("LC02", 1), ("MC:2", 0), ("TM:1", 0)])
 
 
-ORACLES = [
+WITH_REFERENCE_SQL = [
     (P.identity_edges, P.IDENTITY_EDGES_SQL),
     (P.device_identity_components, P.DEVICE_IDENTITY_COMPONENTS_SQL),
     (P.person_components, P.PERSON_COMPONENTS_SQL),
@@ -110,7 +110,7 @@ ORACLES = [
 ]
 
 
-@pytest.mark.parametrize("job,sql", ORACLES, ids=[j.__name__ for j, _ in ORACLES])
+@pytest.mark.parametrize("job,sql", WITH_REFERENCE_SQL, ids=[j.__name__ for j, _ in WITH_REFERENCE_SQL])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_identity_jobs_match_reference_sql(spark, data_root, job, sql, folder):
     tables = f"{data_root}/{folder}"

@@ -99,7 +99,7 @@ def test_top_provinces_ties_and_null(spark):
     assert [tuple(r) for r in L.top_provinces(df, 2).collect()] == [(None, 2), ("a", 2)]
 
 
-ORACLES = [
+WITH_REFERENCE_SQL = [
     (PG.distinct_coordinates, PG.DISTINCT_COORDINATES_SQL),
     (PG.geo_cells, PG.GEO_CELLS_SQL),
     (PG.event_counts_by_cell, PG.EVENT_COUNTS_BY_CELL_SQL),
@@ -117,7 +117,7 @@ ORACLES = [
 ]
 
 
-@pytest.mark.parametrize("job,sql", ORACLES, ids=[j.__name__ for j, _ in ORACLES])
+@pytest.mark.parametrize("job,sql", WITH_REFERENCE_SQL, ids=[j.__name__ for j, _ in WITH_REFERENCE_SQL])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_geo_and_login_jobs_match_reference_sql(spark, data_root, job, sql, folder):
     tables = f"{data_root}/{folder}"

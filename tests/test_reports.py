@@ -81,7 +81,7 @@ def test_report_plan_is_one_pruned_scan_and_one_shuffle(spark, sf001):
     assert "sessionid" not in scan.split("ReadSchema")[1].split("\n")[0]
 
 
-ORACLES = [
+WITH_REFERENCE_SQL = [
     (P.region_count_report, P.REGION_COUNT_SQL),
     (P.region_count_default_city, P.REGION_COUNT_DEFAULT_CITY_SQL),
     (P.funnel_by_region_report, P.FUNNEL_BY_REGION_SQL),
@@ -99,7 +99,7 @@ ORACLES = [
 ]
 
 
-@pytest.mark.parametrize("job,sql", ORACLES, ids=[j.__name__ for j, _ in ORACLES])
+@pytest.mark.parametrize("job,sql", WITH_REFERENCE_SQL, ids=[j.__name__ for j, _ in WITH_REFERENCE_SQL])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_reports_match_reference_sql(spark, data_root, job, sql, folder):
     tables = f"{data_root}/{folder}"

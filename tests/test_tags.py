@@ -81,7 +81,7 @@ def test_top_tags_and_audience(spark):
     assert [r["user_id"] for r in G.audience(prof, P.ANDROID_ON_WIFI).collect()] == ["v"]
 
 
-ORACLES = [
+WITH_REFERENCE_SQL = [
     (P.primary_user_ids, P.PRIMARY_USER_IDS_SQL),
     (P.all_user_ids, P.ALL_USER_IDS_SQL),
     (P.event_tags, P.EVENT_TAGS_SQL),
@@ -105,7 +105,7 @@ ORACLES = [
 ]
 
 
-@pytest.mark.parametrize("job,sql", ORACLES, ids=[j.__name__ for j, _ in ORACLES])
+@pytest.mark.parametrize("job,sql", WITH_REFERENCE_SQL, ids=[j.__name__ for j, _ in WITH_REFERENCE_SQL])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_tag_jobs_match_reference_sql(spark, data_root, job, sql, folder):
     tables = f"{data_root}/{folder}"
