@@ -37,8 +37,9 @@ def write_report_jdbc(report: DataFrame, url: str, table: str, mode: str = "appe
 
 def write_json_lines(report: DataFrame, path: str, mode: str = "append") -> None:
     """Append a (sorted) report as JSON lines; a sorted DataFrame writes
-    range-partitioned files whose name order is the row order."""
-    report.write.mode(mode).json(path)
+    range-partitioned files whose name order is the row order. NULL values
+    are written as JSON nulls, so every line carries every column."""
+    report.write.mode(mode).option("ignoreNullFields", "false").json(path)
 
 
 def write_text_lines(lines: DataFrame, path: str, mode: str = "errorifexists") -> None:

@@ -32,6 +32,7 @@ def test_json_lines_keep_order(spark, sf001, scratch):
     rows = [json.loads(line) for f in files for line in open(f"{scratch}/json/{f}", encoding="utf-8")]
     cts = [r["ct"] for r in rows]
     assert cts == sorted(cts, reverse=True)
+    assert all(set(r) == {"ct", "provincename", "cityname"} for r in rows)
     assert len(rows) == PR.region_count_report(spark, sf001).count()
 
 
