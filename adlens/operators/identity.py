@@ -19,6 +19,7 @@ from adlens.functions.ids import all_user_ids
 from adlens.operators.components import connected_components
 from adlens.operators.joins import small_side
 from adlens.operators.tagging import base_tags, event_tag_rows, with_dictionary_name
+from adlens.session import work_folder, write_and_reload
 
 
 def row_ids(events: DataFrame, keep: tuple[str, ...] = ("sessionid",)) -> DataFrame:
@@ -33,8 +34,13 @@ def identity_edges(events: DataFrame) -> DataFrame:
 
 
 def device_components(events: DataFrame) -> DataFrame:
-    """``id, component`` for every distinct device ID."""
-    edges = identity_edges(events)
+    """``id, component`` for every distinct device ID.
+
+    The distinct star edges are written once, so the component rounds and
+    the final vertex list read that table instead of scanning the log twice.
+    """
+    spark = events.sparkSession
+    edges = write_and_reload(identity_edges(events), f"{work_folder(spark, 'device-edges')}/edges")
     return connected_components(edges, vertices=edges.select(F.col("dst").alias("id")))
 
 
