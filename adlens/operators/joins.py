@@ -6,6 +6,12 @@ side is broadcast only after a bounded count shows it has at most
 ``max_rows`` rows; otherwise the join is left to the planner, where adaptive
 execution picks a sort-merge join and splits skewed partitions (one app can
 hold a tenth of all events).
+
+Why decide before planning instead of leaving it to adaptive execution's
+runtime conversion: that conversion happens after both sides' shuffle stages
+have run, so the event side would already have been shuffled in full. A
+broadcast planned up front never shuffles the events. The check reads at
+most ``max_rows + 1`` rows per task of the lookup side, never the events.
 """
 
 from __future__ import annotations
