@@ -41,3 +41,15 @@ def test_funnel_properties(spark, rows):
     one = rows_of(R.funnel_report(events.repartition(1), ["provincename", "cityname"]))
     many = rows_of(R.funnel_report(events.repartition(7), ["provincename", "cityname"]))
     assert one == many
+
+
+def test_profiles_do_not_depend_on_partitioning(spark, sf001):
+    from adlens.operators.tagging import user_profiles
+    from adlens.plans.apps import tagging_dictionary
+    from adlens.sources.tables import read_ad_log, read_table
+
+    events = read_ad_log(spark, sf001, spread=False)
+    dictionary, stops = tagging_dictionary(spark, sf001), read_table(spark, sf001, "stop_words")
+    one = rows_of(user_profiles(events.repartition(1), dictionary, stops))
+    many = rows_of(user_profiles(events.repartition(11, "sessionid"), dictionary, stops))
+    assert one == many
