@@ -11,7 +11,9 @@ hub key are split by adaptive skew-join handling.
 Each round's edges are written as a Parquet table in a fresh folder under
 the cluster's ``spark.checkpoint.dir`` and read back, which cuts the lineage
 (a lost executor's work is recomputed from the last round only) and costs
-one job per round; the previous round's folder is then removed.
+one job per round; the previous round's folder is then removed. Every round
+is materialized because it reads its input twice (the edges and their
+minima): chaining rounds unmaterialized would recompute earlier rounds.
 
 The loop stops at the exact fixed point: when every vertex has at most one
 smaller neighbour and no vertex with a smaller neighbour has a larger one,
