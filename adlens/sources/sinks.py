@@ -138,6 +138,8 @@ def read_profile_store(spark: SparkSession, root: str) -> DataFrame:
     if rows is None:
         return spark.createDataFrame([], "user_id string, day string, tags array<struct<tag:string,weight:bigint>>")
     latest = rows.groupBy("day").agg(F.max(VERSION).alias("latest"))
+    # One row per stored day, so the broadcast is bounded by the calendar and
+    # the store itself is never shuffled.
     current = rows.join(F.broadcast(latest), (rows["day"] == latest["day"]) & (rows[VERSION] == latest["latest"]), "left_semi")
     return current.select("user_id", "day", "tags")
 
