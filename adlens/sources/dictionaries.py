@@ -23,10 +23,17 @@ TAGGING_MIN_FIELDS = 5
 def read_app_dir_text(spark: SparkSession, path: str) -> DataFrame:
     """Raw dictionary text files as ``(line_no, line)``.
 
-    ``line_no`` increases with file order: files are read in listing order and
-    split in offset order, which ``monotonically_increasing_id`` preserves.
+    ``line_no`` orders lines as they appear: by file path, then by the start
+    of the file split, then by position within the split (Spark packs splits
+    into partitions largest first, so a plain row id would not follow file
+    order across files). It is a struct, compared field by field.
     """
-    return spark.read.text(path).select(F.monotonically_increasing_id().alias("line_no"), F.col("value").alias("line"))
+    position = F.struct(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("row"),
+    )
+    return spark.read.text(path).select(position.alias("line_no"), F.col("value").alias("line"))
 
 
 def app_dictionary(app_dir_lines: DataFrame, min_fields: int = REPORT_MIN_FIELDS) -> DataFrame:
