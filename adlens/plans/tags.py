@@ -176,3 +176,14 @@ SELECT user_id, CAST(rank AS INTEGER) AS rank, tag, weight FROM (
   SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY weight DESC, tag) AS rank FROM ({USER_PROFILES_SQL})
 ) WHERE rank <= 5
 """
+CUSTOM_TAG_RULE_PROFILES_SQL = f"""
+WITH keyed AS (SELECT *, {primary_id_sql()} AS user_id FROM ad_log WHERE {has_id_sql()}),
+std AS ({event_tags_sql(key='user_id', where='user_id IS NOT NULL', source='keyed')}),
+hours AS (
+  SELECT user_id AS k, 'H' || lpad(CAST(hour(try_strptime(requestdate, '%Y-%m-%d %H:%M:%S')) AS VARCHAR), 2, '0') AS tag,
+         CAST(1 AS BIGINT) AS weight
+  FROM keyed WHERE user_id IS NOT NULL AND try_strptime(requestdate, '%Y-%m-%d %H:%M:%S') IS NOT NULL
+)
+SELECT k AS user_id, tag, CAST(sum(weight) AS BIGINT) AS weight
+FROM (SELECT * FROM std UNION ALL SELECT * FROM hours) GROUP BY 1, 2
+"""

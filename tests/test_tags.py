@@ -94,6 +94,7 @@ WITH_REFERENCE_SQL = [
     (P.audience_by_tags, P.AUDIENCE_BY_TAGS_SQL),
     (P.tag_reach, P.TAG_REACH_SQL),
     (P.top_tags_per_user, P.TOP_TAGS_PER_USER_SQL),
+    (P.custom_tag_rule_profiles, P.CUSTOM_TAG_RULE_PROFILES_SQL),
     (A.app_dictionary, A.APP_DICTIONARY_SQL),
     (A.app_dictionary_tagging, A.APP_DICTIONARY_TAGGING_SQL),
     (A.stop_word_set, A.STOP_WORD_SET_SQL),
