@@ -29,10 +29,13 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     scan of many files, the normal case at scale, is returned unchanged and
     costs nothing extra.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) leave the scan as is.
+        return df
+    return df.repartition(cores) if partitions < cores else df
 
 
 def read_ad_log(spark: SparkSession, tables_dir: str, spread: bool = True) -> DataFrame:
