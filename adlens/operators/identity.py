@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from adlens.functions import tags as T
 from adlens.functions.ids import all_user_ids
 from adlens.operators.components import connected_components
-from adlens.operators.joins import small_side
-from adlens.operators.tagging import base_tags, event_tag_rows, with_dictionary_name
+from adlens.operators.joins import small_sides
+from adlens.operators.tagging import base_tags, dictionary_names, event_tag_rows, stop_word_keys
 from adlens.session import work_folder, write_and_reload
 
 
@@ -58,7 +58,8 @@ def identity_vertices(events: DataFrame, dictionary: DataFrame, stop_words: Data
     # round-robin spread, which sorts before distributing and so assigns the
     # same rows to the same partitions on a retry.
     keyed = row_ids(events, keep=tuple(_TAG_INPUTS)).withColumn("row_key", F.monotonically_increasing_id())
-    ev = with_dictionary_name(keyed, dictionary)
+    names, stop_keys = small_sides(dictionary_names(dictionary), stop_word_keys(stop_words))
+    ev = keyed.join(names, "appid", "left")
     rows = ev.select(
         "row_key",
         "sessionid",
@@ -66,7 +67,7 @@ def identity_vertices(events: DataFrame, dictionary: DataFrame, stop_words: Data
         F.concat(T.id_tags(F.col("user_ids")), base_tags()).alias("tags"),
         F.explode_outer(T.keyword_candidates()).alias("kw"),
     )
-    stops = small_side(stop_words.select(F.col("word").alias("stop")).where(F.col("stop").isNotNull()).distinct())
+    stops = stop_keys.withColumnRenamed("kw", "stop")
     marked = rows.join(stops, rows["kw"] == stops["stop"], "left")
     kept_kw = F.when(F.col("stop").isNull() & F.col("kw").isNotNull(), F.concat(F.lit("K"), F.col("kw")))
     per_row = marked.groupBy("row_key").agg(

@@ -33,6 +33,17 @@ def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     return F.broadcast(df) if has_at_most(df, max_rows) else df
 
 
+def small_sides(*dfs: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> list[DataFrame]:
+    """``small_side`` for several lookups, with one job for all the checks:
+    each lookup contributes at most ``max_rows + 1`` rows to one count."""
+    limited = [df.select(F.lit(i).alias("lookup")).limit(max_rows + 1) for i, df in enumerate(dfs)]
+    union = limited[0]
+    for part in limited[1:]:
+        union = union.unionByName(part)
+    counts = {r["lookup"]: r["n"] for r in union.groupBy("lookup").agg(F.count(F.lit(1)).alias("n")).collect()}
+    return [F.broadcast(df) if counts.get(i, 0) <= max_rows else df for i, df in enumerate(dfs)]
+
+
 def lookup_join(
     big: DataFrame,
     lookup: DataFrame,

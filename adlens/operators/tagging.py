@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from adlens.functions import tags as T
 from adlens.functions.ids import has_device_id, primary_user_id
-from adlens.operators.joins import lookup_join, small_side
+from adlens.operators.joins import lookup_join, small_side, small_sides
 
 # Standard tag rules (besides keywords), in the order they are emitted.
 STANDARD_RULES = [
@@ -36,17 +36,24 @@ STANDARD_RULES = [
     T.tags_location,
 ]
 
-_KW_TAG = "struct<tag:string,weight:bigint,kw:string>"
-
 
 def with_dictionary_name(events: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Add ``dict_appname``, the dictionary's name for the row's appid."""
-    lookup = dictionary.select("appid", F.col("appname").alias("dict_appname"))
-    return lookup_join(events, lookup, "appid", "left")
+    return lookup_join(events, dictionary_names(dictionary), "appid", "left")
+
+
+def stop_word_keys(stop_words: DataFrame) -> DataFrame:
+    """Distinct stop words as the join key ``kw``."""
+    return stop_words.select(F.col("word").alias("kw")).where(F.col("kw").isNotNull()).distinct()
+
+
+def dictionary_names(dictionary: DataFrame) -> DataFrame:
+    """The dictionary as ``appid, dict_appname`` for a lookup join."""
+    return dictionary.select("appid", F.col("appname").alias("dict_appname"))
 
 
 def _stop_words(stop_words: DataFrame) -> DataFrame:
-    return small_side(stop_words.select(F.col("word").alias("kw")).where(F.col("kw").isNotNull()).distinct())
+    return small_side(stop_word_keys(stop_words))
 
 
 def base_tags(extra_rules: Sequence[Column] = ()) -> Column:
@@ -74,13 +81,14 @@ def event_tag_rows(
     ``extra_rules`` are caller-supplied tag generators (Columns yielding
     ``array<struct<tag string, weight bigint>>``) added to the standard ones.
     """
-    ev = with_dictionary_name(events, dictionary)
+    names, stops = small_sides(dictionary_names(dictionary), stop_word_keys(stop_words))
+    ev = events.join(names, "appid", "left")
     plain = F.transform(
         base_tags(extra_rules),
         lambda t: F.struct(t["tag"].alias("tag"), t["weight"].alias("weight"), F.lit(None).cast("string").alias("kw")),
     )
     rows = ev.select(*keep, F.inline(F.concat(plain, keyword_tag_array())))
-    return rows.join(_stop_words(stop_words), "kw", "left_anti").select(*keep, "tag", "weight")
+    return rows.join(stops, "kw", "left_anti").select(*keep, "tag", "weight")
 
 
 def keyword_tag_rows(events: DataFrame, stop_words: DataFrame, keep: Sequence[str] = ("sessionid",)) -> DataFrame:
