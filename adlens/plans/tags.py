@@ -187,3 +187,40 @@ hours AS (
 SELECT k AS user_id, tag, CAST(sum(weight) AS BIGINT) AS weight
 FROM (SELECT * FROM std UNION ALL SELECT * FROM hours) GROUP BY 1, 2
 """
+
+
+def user_profiles_with_districts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """User profiles with one more rule: the business-district names of each
+    in-box row's geohash cell (from ``district_dict``), as unprefixed tags."""
+    from adlens.functions.geo import with_geohash
+    from adlens.operators.joins import lookup_join
+
+    events = with_geohash(read_ad_log(spark, tables_dir), name="cell")
+    districts = read_table(spark, tables_dir, "district_dict").select(
+        F.col("geohash").alias("cell"), F.col("business").alias("cell_business")
+    )
+    with_business = lookup_join(events, districts, "cell", "left")
+    return G.user_profiles(with_business, tagging_dictionary(spark, tables_dir), read_table(spark, tables_dir, "stop_words"),
+                           extra_rules=[T.tags_business("cell_business")])
+
+
+def _districts_sql() -> str:
+    from adlens.plans.geo import GEOHASH_SQL, IN_BOX_SQL
+
+    return f"""
+WITH keyed AS (
+  SELECT e.*, {primary_id_sql()} AS user_id, d.business AS cell_business
+  FROM ad_log e LEFT JOIN district_dict d ON d.geohash = (CASE WHEN {IN_BOX_SQL} THEN {GEOHASH_SQL} END)
+  WHERE {has_id_sql()}
+),
+std AS ({event_tags_sql(key='user_id', where='user_id IS NOT NULL', source='keyed')}),
+dt AS (
+  SELECT user_id AS k, unnest(string_split(regexp_replace(cell_business, ';+$', ''), ';')) AS tag, CAST(1 AS BIGINT) AS weight
+  FROM keyed
+  WHERE user_id IS NOT NULL AND NOT {blank('cell_business')} AND regexp_replace(cell_business, ';+$', '') <> ''
+)
+SELECT k AS user_id, tag, CAST(sum(weight) AS BIGINT) AS weight FROM (SELECT * FROM std UNION ALL SELECT * FROM dt) GROUP BY 1, 2
+"""
+
+
+USER_PROFILES_WITH_DISTRICTS_SQL = _districts_sql()

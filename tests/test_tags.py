@@ -95,6 +95,7 @@ WITH_REFERENCE_SQL = [
     (P.tag_reach, P.TAG_REACH_SQL),
     (P.top_tags_per_user, P.TOP_TAGS_PER_USER_SQL),
     (P.custom_tag_rule_profiles, P.CUSTOM_TAG_RULE_PROFILES_SQL),
+    (P.user_profiles_with_districts, P.USER_PROFILES_WITH_DISTRICTS_SQL),
     (A.app_dictionary, A.APP_DICTIONARY_SQL),
     (A.app_dictionary_tagging, A.APP_DICTIONARY_TAGGING_SQL),
     (A.stop_word_set, A.STOP_WORD_SET_SQL),
@@ -121,3 +122,13 @@ def test_custom_rule_adds_tags(spark, sf001):
     assert extra.where(~F.col("tag").rlike("^H[0-9]{2}$")).count() == 0
     assert extra.count() > 0
     assert base.join(custom, ["user_id", "tag", "weight"], "left_anti").count() == 0
+
+
+def test_district_rule_adds_district_names(spark, sf001):
+    base = P.user_profiles_text(spark, sf001)
+    extended = P.user_profiles_with_districts(spark, sf001)
+    extra = extended.join(base, ["user_id", "tag"], "left_anti")
+    names = spark.read.parquet(f"{sf001}/district_dict.parquet").select(
+        F.explode(F.split("business", ";")).alias("tag"))
+    assert extra.count() > 0
+    assert extra.join(names, "tag", "left_anti").count() == 0
