@@ -5,8 +5,8 @@ The alternating large-star / small-star algorithm (Kiveris et al.,
 as pairs ``(a, b)`` with ``a < b``. Each round is two grouped minima and two
 joins; no step emits all pairs of a neighbourhood, so a hub vertex (a
 placeholder ID shared by a third of all rows) costs one row per edge.
-Minima are grouped aggregations with partial aggregates, and the joins on a
-hub key are split by adaptive skew-join handling.
+Minima are grouped aggregations with partial aggregates. Both sides of the
+joins are shuffled, so adaptive skew-join handling splits a hub's edges.
 
 Each round's edges are written as a Parquet table in a fresh folder under
 the cluster's ``spark.checkpoint.dir`` and read back, which cuts the lineage
@@ -41,8 +41,13 @@ def _normalise(edges: DataFrame) -> DataFrame:
 
 
 def _min_smaller_neighbour(e: DataFrame) -> DataFrame:
-    """For every vertex with a smaller neighbour: ``node, m`` (that minimum)."""
-    return e.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("m"))
+    """For every vertex with a smaller neighbour: ``node, m`` (that minimum).
+
+    The minima come out partitioned by ``node``. They are dealt out anew by another key, so that the
+    join that follows shuffles both of its sides: adaptive execution only splits a hub's edges over
+    several tasks when it is free to repeat the other side's partition.
+    """
+    return e.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("m")).repartition(F.xxhash64("node"))
 
 
 def _large_star(e: DataFrame) -> DataFrame:
@@ -103,4 +108,6 @@ def connected_components(
     parents = e.select(F.col("b").alias("id"), F.col("a").alias("component"))
     labels = ids.join(parents, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
     # Callers join the labels more than once; write them once.
-    return write_and_reload(labels, f"{folder}/labels")
+    labels = write_and_reload(labels, f"{folder}/labels")
+    remove_own_folder(spark, f"{folder}/round={n}")
+    return labels
