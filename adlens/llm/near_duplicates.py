@@ -110,7 +110,8 @@ def _confirmed_links(docs: DataFrame, cells: DataFrame, percent: int) -> DataFra
         return pa.table({"src": ids.take(pa.array(group[joined])), "dst": ids.take(pa.array(joined))})
 
     kind = docs.schema["id"].dataType.simpleString()
-    return cells.join(docs, "id").groupBy("bucket", "cell").applyInArrow(links, f"src {kind}, dst {kind}")
+    # The ids in cells grow with the corpus, so they are never broadcast, at no size.
+    return cells.hint("merge").join(docs, "id").groupBy("bucket", "cell").applyInArrow(links, f"src {kind}, dst {kind}")
 
 
 def _cell(n_cells: str) -> F.Column:
