@@ -9,6 +9,7 @@ distinct hash and carried back to all places where the word stands.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,9 @@ NOT_SPACE = np.ones(256, bool)
 NOT_SPACE[[0x20, *range(0x09, 0x0E)]] = False
 ALPHANUMERIC = np.ones(256, bool)
 ALPHANUMERIC[:0x80] = [chr(b).isalnum() for b in range(0x80)]
+#: Letters alone.
+LETTERS = ALPHANUMERIC.copy()
+LETTERS[ord("0") : ord("9") + 1] = False
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
@@ -79,11 +83,18 @@ class Words:
     def text_of_word(self) -> np.ndarray:
         return np.repeat(np.arange(len(self.first) - 1), self.counts)
 
-    def hashes(self) -> np.ndarray:
-        up, down = _Powers.upto(len(self.data) + 1)
+    @cached_property
+    def _sums(self) -> np.ndarray:
+        up, _ = _Powers.upto(len(self.data) + 1)
         sums = np.zeros(len(self.data) + 1, np.uint64)
         np.cumsum(_BYTE_VALUES[self.data] * up[: len(self.data)], out=sums[1:])
-        return mix((sums[self.ends] - sums[self.starts]) * down[self.starts])
+        return sums
+
+    def hashes(self, most: int | None = None) -> np.ndarray:
+        """A hash of each word, or of its first ``most`` bytes."""
+        ends = self.ends if most is None else np.minimum(self.ends, self.starts + most)
+        _, down = _Powers.upto(len(self.data) + 1)
+        return mix((self._sums[ends] - self._sums[self.starts]) * down[self.starts])
 
     def strings(self, which: np.ndarray) -> list[str]:
         raw = self.data.tobytes()
