@@ -89,8 +89,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
     """One row per row of ``docs``: its id, ``size`` (words), its source's ``source_size`` and
     ``target``, ``copies`` (how often the mix takes it) and ``taken`` (words so taken).
 
-    NULL and empty texts have no words; they are in the mix once and add nothing. NULL sources are one source, NULL ids
-    are allowed. Repeated rows count each and may differ in ``copies`` by one. Equal input and seed
+    NULL and empty texts have no words; they are in the mix once and add nothing. NULL sources are one
+    source, NULL ids are allowed. Repeated rows count each and may differ in ``copies`` by one. Equal input and seed
     give equal results. Other columns are not read.
     """
     spark = docs.sparkSession
@@ -115,6 +115,17 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
     return chosen.select(F.col("id").alias(id_column), "size", "source_size", "target", (F.col("size") * copies).alias("taken"), copies.alias("copies"))
 
 
+def take_mix(docs: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:
+    """``docs`` with every row as often as the mix takes it (``options`` are those of ``mix_sources``).
+
+    Rows that share an id, or have none, are taken alike, as often as the least taken of them.
+    """
+    copies = mix_sources(docs, id_column=id_column, **options).groupBy(F.col(id_column).alias("_taken_id")).agg(F.min("copies").alias("_copies"))
+    # As many ids as documents: never broadcast, at no size.
+    joined = docs.join(copies.hint("merge"), docs[id_column].eqNullSafe(F.col("_taken_id")))
+    return joined.where("_copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*[docs[c] for c in docs.columns])
+
+
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mix all documents' sources at weights 5, 2, 1 to one and a half times their words."""
     return mix_sources(spark.read.parquet(f"{tables_dir}/documents.parquet"))

@@ -177,6 +177,20 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, id_column: str = "
     return grouped.union(alone).select(F.col("id").alias(id_column), "n_shingles", "component_id", (F.col("id") == F.col("component_id")).alias("kept"))
 
 
+def keep_one_of_each_group(docs: DataFrame, percent: int = 80, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """``docs`` with only the document of smallest id of each group of near-duplicates.
+
+    Of rows that share an id one stays; rows without an id stay. All columns are kept.
+    """
+    groups = near_duplicate_groups(docs, percent, id_column, text_column)
+    ids = groups.groupBy(id_column).agg(F.bool_and("kept").alias("kept"), F.count("*").alias("n"))
+    ids = write_and_reload(ids.where("n > 1 or not kept"), f"{work_folder(docs.sparkSession, 'near-duplicates')}/ids")
+    # These ids grow with the corpus, so they are never broadcast, at no size.
+    single = docs.join(ids.select(id_column).hint("merge"), id_column, "left_anti")
+    repeated = docs.join(ids.where("kept").select(id_column), id_column, "left_semi").dropDuplicates([id_column])
+    return single.union(repeated).select(docs.columns)
+
+
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents at a similarity of 0.85."""
     return near_duplicate_groups(spark.read.parquet(f"{tables_dir}/documents.parquet"), percent=85)
