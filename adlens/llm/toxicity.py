@@ -22,10 +22,12 @@ from pyspark.sql import functions as F
 from adlens.llm.language_id import held_out
 from adlens.llm.sampling import bounded_sample
 from adlens.llm.words import LETTERS, Words, blocks, mix
+from adlens.session import work_folder, write_and_reload
 
 #: Terms of a word: the whole, and its first bytes.
 PREFIXES = (None, 4, 5, 6, 7)
-BLOCK = 32
+#: Entries in a block, and blocks visited at a time.
+BLOCK, VISIT = 32, 4
 
 
 def term_hashes(words: Words) -> np.ndarray:
@@ -73,44 +75,31 @@ class Entry:
 
 
 class BlockMaxIndex:
-    """Inverted index over entries in blocks of ``BLOCK``."""
+    """Inverted index over entries in blocks of ``BLOCK``: for each block and term the weights of the
+    block's entries, and the largest of them."""
 
     def __init__(self, entries: list[Entry], n_terms: int):
         # Entries with the same heaviest term stand together, so that few blocks matter to a query.
         entries = sorted(entries, key=lambda e: (int(e.terms[np.argmax(e.weights)]), e.terms.tolist()))
         self.examples = np.array([e.example for e in entries], np.int64)
         self.toxic, self.all = np.array([e.toxic for e in entries]), np.array([e.all for e in entries])
-        self.n_blocks = -(-len(entries) // BLOCK)
-        owner = np.repeat(np.arange(len(entries)), [len(e.terms) for e in entries])
-        term = np.concatenate([e.terms for e in entries]) if entries else np.zeros(0, int)
-        weights = np.concatenate([e.weights for e in entries]) if entries else np.zeros(0)
-        order = np.lexsort((owner, term))
-        self.entry, self.weight = owner[order], weights[order]
-        cells, first = np.unique(term[order] * max(self.n_blocks, 1) + self.entry // BLOCK, return_index=True)
-        self.first = np.append(first, len(order))
-        self.block = cells % max(self.n_blocks, 1)
-        self.most = np.maximum.reduceat(self.weight, first) if len(first) else np.zeros(0)
-        self.of_term = np.searchsorted(cells // max(self.n_blocks, 1), np.arange(n_terms + 1))
+        self.weights = np.zeros((-(-len(entries) // BLOCK), n_terms, BLOCK))
+        for i, entry in enumerate(entries):
+            self.weights[i // BLOCK, entry.terms, i % BLOCK] = entry.weights
+        self.most = self.weights.max(axis=2).T.copy()
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` entries of largest cosine with a query (fewer if fewer share a term) and their cosines."""
-        cells = [np.arange(self.of_term[t], self.of_term[t + 1]) for t in terms]
-        bounds = np.zeros(self.n_blocks)
-        lists: dict[int, list[tuple[int, float]]] = {}
-        for own, weight in zip(cells, weights.tolist(), strict=True):
-            bounds[self.block[own]] += weight * self.most[own]
-            for cell, block in zip(own.tolist(), self.block[own].tolist(), strict=True):
-                lists.setdefault(block, []).append((cell, weight))
+        bounds = weights @ self.most[terms]
+        order = np.argsort(-bounds, kind="stable")
         found, cosines = np.zeros(0, np.int64), np.zeros(0)
-        for block in np.argsort(-bounds, kind="stable").tolist():
-            if bounds[block] <= 0 or len(found) == k and bounds[block] < cosines[-1] - 1e-12:
+        for i in range(0, len(order), VISIT):
+            if bounds[order[i]] <= 0 or len(found) == k and bounds[order[i]] < cosines[-1] - 1e-12:
                 break
-            sums = np.zeros(BLOCK)
-            for cell, weight in lists[block]:
-                a, b = self.first[cell], self.first[cell + 1]
-                sums[self.entry[a:b] - block * BLOCK] += weight * self.weight[a:b]
-            near = np.flatnonzero(sums)
-            found, cosines = np.concatenate([found, near + block * BLOCK]), np.concatenate([cosines, sums[near]])
+            blocks = order[i : i + VISIT]
+            sums = weights @ self.weights[blocks[:, None], terms]
+            block, place = np.nonzero(sums)
+            found, cosines = np.concatenate([found, blocks[block] * BLOCK + place]), np.concatenate([cosines, sums[block, place]])
             top = np.lexsort((found, -cosines))[:k]
             found, cosines = found[top], cosines[top]
         return found, cosines
@@ -153,9 +142,12 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.RecordBatch.from_arrays([pa.array(hashes[first].view(np.int64)), pa.array(bad), pa.array(n - bad)], ["term", "toxic", "clean"])
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, bound: int = 8000, least_chi2: float = 20.0, most_terms: int = 5000, k: int = 25, id_column: str = "doc_id", text_column: str = "text", label_column: str = "toxic") -> ToxicityModel:
+def train_toxicity(docs: DataFrame, labels: DataFrame, bound: int = 8000, least_chi2: float = 20.0, most_terms: int = 300, k: int = 25, id_column: str = "doc_id", text_column: str = "text", label_column: str = "toxic") -> ToxicityModel:
     """Fit on about ``bound`` whole texts of each label; terms' document frequencies are of all ``docs``.
 
+    The ``most_terms`` terms that tell the labels apart best are used. Copies of a text count once there,
+    or else all words of a toxic text that is often copied would pass for toxic.
+
     Rows of ``labels`` with a NULL id or label are not used; a label other than 0 counts as toxic. With
     one label missing, or no labelled text, every text gets the share of toxic rows.
     """
@@ -168,11 +160,12 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, bound: int = 8000, least_
     total = {x: counts.get(x, 0) for x in (0, 1)}
     usual = total[1] / max(total[0] + total[1], 1)
 
+    sample = write_and_reload(sample, f"{work_folder(spark, 'toxicity')}/sample")
     n = {0: 0, 1: 0} | {r[0]: r[1] for r in sample.groupBy("toxic").count().collect()}
     bad, good = F.sum("toxic"), F.sum("clean")
     expected = (F.col("bad") + F.col("good")) * (n[1] / max(n[0] + n[1], 1))
     chi2 = (F.col("bad") - expected) ** 2 / (expected * (n[0] / max(n[0] + n[1], 1)))
-    terms = sample.select("toxic", "text").mapInArrow(_count_terms, "term long, toxic long, clean long").groupBy("term").agg(bad.alias("bad"), good.alias("good"))
+    terms = sample.select("toxic", "text").distinct().mapInArrow(_count_terms, "term long, toxic long, clean long").groupBy("term").agg(bad.alias("bad"), good.alias("good"))
     strong = terms.where((F.col("bad") > expected) & (chi2 >= least_chi2)) if min(n.values()) else terms.limit(0)
     rows = strong.orderBy(chi2.desc(), "term").limit(most_terms).select("term").collect()
     found = Terms(np.array([r[0] for r in rows], np.int64).view(np.uint64))
