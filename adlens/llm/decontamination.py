@@ -215,7 +215,7 @@ def search(model: Benchmark, words: Words, cosine: float, most: float, some: flo
         yield own, number, similar, share, answered, low
 
 
-def find_contamination(docs: DataFrame, benchmarks: list[Benchmark], cosine: float = 0.5, most: float = 0.75, some: float = 0.5, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def find_contamination(docs: DataFrame, benchmarks: list[Benchmark], cosine: float = 0.65, most: float = 0.6, some: float = 0.45, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row for each document and benchmark item it contains: the document's id, ``item_id``,
     ``cosine``, ``shared`` (the part of the item's words that stand there in order), ``answer`` (whether
     its answer does) and ``near_word`` (where, counted in words from 0).
@@ -245,7 +245,7 @@ def find_contamination(docs: DataFrame, benchmarks: list[Benchmark], cosine: flo
     return found.withColumnRenamed("id", id_column)
 
 
-def keep_uncontaminated(docs: DataFrame, benchmarks: list[Benchmark], cosine: float = 0.5, most: float = 0.75, some: float = 0.5, text_column: str = "text") -> DataFrame:
+def keep_uncontaminated(docs: DataFrame, benchmarks: list[Benchmark], cosine: float = 0.65, most: float = 0.6, some: float = 0.45, text_column: str = "text") -> DataFrame:
     """The rows of ``docs`` that contain no benchmark item, with all their columns."""
     at = docs.columns.index(text_column)
     for model in benchmarks:
