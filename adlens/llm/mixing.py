@@ -50,7 +50,9 @@ def fill(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
     total = int((lengths * counts).sum())
     if budget >= total:
         return counts.copy()
-    taken = np.array([int(c) * budget // total for c in counts.tolist()], np.int64)
+    # Something is left for the exact part to choose with.
+    even = max(0, budget - 2 * int(lengths.max()))
+    taken = np.array([int(c) * even // total for c in counts.tolist()], np.int64)
     budget -= int((lengths * taken).sum())
     for i in np.argsort(-lengths):
         if budget <= REST:
