@@ -51,7 +51,9 @@ def reply_business() -> Column:
     ``http_status``): '' unless HTTP 200 and JSON status 0."""
     body = F.col("body")
     inner = F.when(body.rlike(JSONP_WRAPPER), F.regexp_extract(body, JSONP_WRAPPER, 1)).otherwise(body)
-    parsed = F.from_json(inner, REPLY_SCHEMA, {"mode": "PERMISSIVE"})
+    # As the only element of an array, a body with anything after its object is malformed.
+    elements = F.from_json(F.concat(F.lit("["), inner, F.lit("]")), T.ArrayType(REPLY_SCHEMA), {"allowSingleQuotes": "false"})
+    parsed = F.when(F.size(elements) == 1, F.get(elements, F.lit(0)))
     business = F.translate(F.coalesce(parsed["result"]["business"], F.lit("")), ",", ";")
     poi_tags = F.array_sort(
         F.array_distinct(F.filter(F.coalesce(parsed["result"]["pois"]["tag"], F.array().cast("array<string>")),

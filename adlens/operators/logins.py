@@ -16,20 +16,21 @@ from adlens.functions.numbers import decimal_number, strict_int
 from adlens.functions.text import is_blank, trim_whitespace
 
 LOGIN_FIELDS = ["terminal", "province", "status", "money", "amount"]
-CORRUPT = "_corrupt_record"
+# A field's bare JSON number; in quotes, the reader keeps its text as written.
+BARE_NUMBER = r'("(?:' + "|".join(LOGIN_FIELDS) + r')"\s*:\s*)(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)(?=\s*[,}])'
 LOGIN_SCHEMA = T.StructType([T.StructField(f, T.StringType()) for f in LOGIN_FIELDS])
-_PARSE_SCHEMA = T.StructType([*LOGIN_SCHEMA.fields, T.StructField(CORRUPT, T.StringType())])
 
 
 def _parsed(lines: DataFrame, column: str = "line") -> DataFrame:
     text = trim_whitespace(F.col(column))
-    parsed = F.from_json(text, _PARSE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-    # The reader stops after the first JSON value, so a line must also begin
-    # and end as one object to count as well formed.
-    one_object = text.rlike(r"(?s)\A\{.*\}\z")
-    good = one_object & F.col("p").isNotNull() & F.col("p")[CORRUPT].isNull()
-    return lines.select(F.col(column).alias("line"), parsed.alias("p")).withColumn(
-        "ok", F.coalesce(good, F.lit(False))
+    # The reader stops after the first JSON value. Read as the only element of
+    # an array, a line with anything after its object is malformed.
+    quoted = F.regexp_replace(text, BARE_NUMBER, '$1"$2"')
+    elements = F.from_json(F.concat(F.lit("["), quoted, F.lit("]")), T.ArrayType(LOGIN_SCHEMA), {"allowSingleQuotes": "false"})
+    good = F.col("text").rlike(r"(?s)\A\{.*\}\z") & (F.size("elements") == 1) & F.get("elements", F.lit(0)).isNotNull()
+    return (
+        lines.select(F.col(column).alias("line"), text.alias("text"), elements.alias("elements"))
+        .select("line", F.get("elements", F.lit(0)).alias("p"), F.coalesce(good, F.lit(False)).alias("ok"))
     )
 
 

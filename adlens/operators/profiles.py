@@ -36,6 +36,15 @@ def approx_distinct_by(rows: DataFrame, key: str, value: str, name: str, rsd: fl
     return rows.groupBy(key).agg(F.approx_count_distinct(value, rsd).cast("bigint").alias(name))
 
 
+def approx_reach(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:
+    """``key, name``: estimated distinct ``value`` per key, for many keys of which most are rare.
+
+    These sketches hold a few bytes for a key with few values and grow up to 8 KB, where
+    ``approx_distinct_by`` takes its full size for every key and task.
+    """
+    return rows.groupBy(key).agg(F.hll_sketch_estimate(F.hll_sketch_agg(value, 13)).cast("bigint").alias(name))
+
+
 def winprice_quantiles(events: DataFrame, key: str = "provincename", accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """``key, wins, p50, p90, p99`` of winning prices (iswin = 1, price not NULL)."""
     wins = events.where((F.col("iswin") == 1) & F.col("winprice").isNotNull())

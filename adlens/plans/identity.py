@@ -84,7 +84,7 @@ def run_daily_profiles(
 ) -> int:
     """Build the day's unified profiles and write them into the versioned
     store at ``store_root`` (created from ``profile_days`` when absent)."""
-    if sinks.latest_version(spark, store_root) is None:
+    if not sinks.is_committed(spark, store_root):
         sinks.seed_profile_store(spark, store_root, read_table(spark, tables_dir, "profile_days"))
     return sinks.upsert_profile_day(spark, store_root, day, _day_profiles(spark, tables_dir), replace_day)
 

@@ -68,8 +68,13 @@ def fit_click_model(rows: DataFrame, reg_param: float = 0.01, max_iter: int = 30
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Rows with ``p_click``, the predicted click probability."""
-    return model.transform(rows).withColumn("p_click", vector_to_array("probability")[1])
+    """Rows with ``p_click``, the predicted chance that an impression is clicked.
+
+    Clicks and impressions are separate rows, so the model's probability is
+    clicks / (clicks + impressions); its odds are clicks per impression.
+    """
+    share = vector_to_array("probability")[1]
+    return model.transform(rows).withColumn("p_click", F.least(share / (1 - share), F.lit(1.0)))
 
 
 def user_scores(model: PipelineModel, rows: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from adlens.sources.tables import read_ad_log
 def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
     # Count and funnel reports do little work per row before their partial
     # aggregate, so the scan is not spread.
-    return read_ad_log(spark, tables_dir, spread=False)
+    return read_ad_log(spark, tables_dir)
 
 
 # ---- row counts -------------------------------------------------------------

@@ -37,4 +37,4 @@ def approx_tag_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
     keyed = G.keyed_events(read_ad_log(spark, tables_dir)).where(F.col("user_id").isNotNull())
     rows = G.event_tag_rows(keyed, tagging_dictionary(spark, tables_dir), read_table(spark, tables_dir, "stop_words"),
                             keep=["user_id"])
-    return P.approx_distinct_by(rows, "tag", "user_id", "users_estimate")
+    return P.approx_reach(rows, "tag", "user_id", "users_estimate")

@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -65,34 +64,38 @@ def tsv_lines(report: DataFrame, columns: Sequence[str]) -> DataFrame:
 # ---- versioned tables -------------------------------------------------------
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except AnalysisException:
-        return False
+def is_committed(spark: SparkSession, folder: str) -> bool:
+    """Whether Spark finished writing ``folder``."""
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
+def folders(spark: SparkSession, root: str, prefix: str) -> dict[str, bool]:
+    """What follows ``prefix`` in the names of the folders under ``root``, and
+    whether each folder's write was committed (it then holds ``_SUCCESS``)."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path(root)):
+        return {}
+    found = [f.getPath() for f in fs.listStatus(path(root)) if f.isDirectory() and f.getPath().getName().startswith(prefix)]
+    return {f.getName()[len(prefix) :]: fs.exists(path(f, "_SUCCESS")) for f in found}
 
 
 def latest_version(spark: SparkSession, root: str) -> int | None:
     """Highest committed version number under ``root``, or None."""
-    if not _exists(spark, root):
-        return None
-    row = spark.read.parquet(root).agg(F.max(VERSION)).first()
-    return None if row is None else row[0]
+    return max((int(v) for v, done in folders(spark, root, f"{VERSION}=").items() if done), default=None)
 
 
 def read_latest(spark: SparkSession, root: str) -> DataFrame | None:
-    """The latest version of a versioned table, or None when absent."""
+    """The latest committed version of a versioned table, or None when absent."""
     version = latest_version(spark, root)
-    if version is None:
-        return None
-    return spark.read.parquet(root).where(F.col(VERSION) == version).drop(VERSION)
+    return None if version is None else spark.read.parquet(f"{root.rstrip('/')}/{VERSION}={version}")
 
 
 def write_new_version(table: DataFrame, root: str) -> int:
-    """Write ``table`` as the next version under ``root``; returns it."""
-    current = latest_version(table.sparkSession, root)
-    version = 0 if current is None else current + 1
+    """Write ``table`` as the next version under ``root``; returns it. The
+    number of a write that was cut short is not used again."""
+    version = max(map(int, folders(table.sparkSession, root, f"{VERSION}=")), default=-1) + 1
     table.write.mode("errorifexists").parquet(f"{root.rstrip('/')}/{VERSION}={version}")
     return version
 
@@ -122,34 +125,26 @@ PROFILE_STORE_SCHEMA = T.StructType(
 )
 
 
-def _store_rows(spark: SparkSession, root: str) -> DataFrame | None:
-    if not _exists(spark, root):
-        return None
-    return spark.read.schema(PROFILE_STORE_SCHEMA).option("basePath", root).parquet(root)
-
-
-def read_profile_store(spark: SparkSession, root: str) -> DataFrame:
-    """Current store: for each day, the rows of its latest version.
+def read_profile_store(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
+    """Current store (or one day of it): for each day, the rows of its latest
+    committed version.
 
-    Layout: ``root/day=YYYYMMDD/v=N``; a day's versions are complete
-    copies of that day, other days are untouched by its writes.
+    Layout: ``root/day=YYYYMMDD/v=N``; a day's versions are complete copies of
+    that day. Only the chosen folders are read. Version 0 of the days that the
+    store was created with was committed with the store as a whole.
     """
-    rows = _store_rows(spark, root)
-    if rows is None:
+    root = root.rstrip("/")
+    created = is_committed(spark, root)
+    days = [day] if day else sorted(folders(spark, root, "day="))
+    paths = []
+    for one in days:
+        versions = folders(spark, f"{root}/day={one}", f"{VERSION}=")
+        done = [int(v) for v, complete in versions.items() if complete or created and v == "0"]
+        if done:
+            paths.append(f"{root}/day={one}/{VERSION}={max(done)}")
+    if not paths:
         return spark.createDataFrame([], "user_id string, day string, tags array<struct<tag:string,weight:bigint>>")
-    latest = rows.groupBy("day").agg(F.max(VERSION).alias("latest"))
-    # One row per stored day, so the broadcast is bounded by the calendar and
-    # the store itself is never shuffled.
-    current = rows.join(F.broadcast(latest), (rows["day"] == latest["day"]) & (rows[VERSION] == latest["latest"]), "left_semi")
-    return current.select("user_id", "day", "tags")
-
-
-def _next_day_version(spark: SparkSession, root: str, day: str) -> int:
-    rows = _store_rows(spark, root)
-    if rows is None:
-        return 0
-    row = rows.where(F.col("day") == day).agg(F.max(VERSION)).first()
-    return 0 if row is None or row[0] is None else row[0] + 1
+    return spark.read.schema(PROFILE_STORE_SCHEMA).option("basePath", root).parquet(*paths).select("user_id", "day", "tags")
 
 
 def seed_profile_store(spark: SparkSession, root: str, profiles: DataFrame) -> None:
@@ -164,9 +159,7 @@ def upsert_profile_day(spark: SparkSession, root: str, day: str, profiles: DataF
     """Write day ``day`` of the store as a new version: the new profiles
     (``user_id, tags``), plus, unless ``replace_day``, each old row of that
     day whose user has no new profile. Other days are not touched."""
-    current = read_profile_store(spark, root).where(F.col("day") == day).select("user_id", "tags")
+    current = read_profile_store(spark, root, day).select("user_id", "tags")
     new = profiles.select("user_id", "tags")
     merged = new if replace_day else new.unionByName(current.join(new.select("user_id"), "user_id", "left_anti"))
-    version = _next_day_version(spark, root, day)
-    merged.write.mode("errorifexists").parquet(f"{root.rstrip('/')}/day={day}/{VERSION}={version}")
-    return version
+    return write_new_version(merged, f"{root.rstrip('/')}/day={day}")

@@ -20,7 +20,7 @@ from adlens.operators import tagging as G
 from adlens.plans.apps import tagging_dictionary
 from adlens.session import work_folder
 from adlens.sources.schema import AD_LOG_SCHEMA
-from adlens.sources.tables import read_table, table_path
+from adlens.sources.tables import read_ad_log, read_table, table_path
 from adlens.streaming import running
 
 LOGIN_LINES_SCHEMA = "line string"
@@ -90,25 +90,34 @@ def start_user_profiles(spark: SparkSession, tables_dir: str, root: str, availab
     )
 
 
+def _result(spark: SparkSession, root: str, rows: DataFrame, keys: list[str], aggregates: list) -> DataFrame:
+    """The stream's current result; of an input without rows, which starts no
+    batch, the empty one. ``rows`` is the input as a table."""
+    found = running.read_running_aggregate(spark, f"{root}/result")
+    return rows.limit(0).groupBy(*keys).agg(*aggregates) if found is None else found
+
+
 def region_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per province and city, kept current as the ad log arrives."""
     root = work_folder(spark, "region-counts-stream")
     _run(start_region_counts(spark, tables_dir, root))
-    return running.read_running_aggregate(spark, f"{root}/result").select("ct", "provincename", "cityname")
+    found = _result(spark, root, read_ad_log(spark, tables_dir), ["provincename", "cityname"], [F.count(F.lit(1)).alias("ct")])
+    return found.select("ct", "provincename", "cityname")
 
 
 def funnel_by_region_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The province and city funnel, kept current as the ad log arrives."""
     root = work_folder(spark, "funnel-by-region-stream")
     _run(start_funnel_by_region(spark, tables_dir, root))
-    return running.read_running_aggregate(spark, f"{root}/result")
+    return _result(spark, root, read_ad_log(spark, tables_dir), ["provincename", "cityname"], funnel_aggregates("standard"))
 
 
 def login_terminal_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Login rows per terminal, kept current as the login log arrives."""
     root = work_folder(spark, "login-terminal-counts-stream")
     _run(start_login_terminal_counts(spark, tables_dir, root))
-    return running.read_running_aggregate(spark, f"{root}/result").select("terminal", "times")
+    logins = L.parse_login_lines(read_table(spark, tables_dir, "login_lines"))
+    return _result(spark, root, logins, ["terminal"], [F.count(F.lit(1)).alias("times")]).select("terminal", "times")
 
 
 def user_profiles_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -26,14 +26,25 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adlens.session import remove_own_folder
 from adlens.sources.sinks import VERSION, read_latest
 
 BATCH = "batch"
 
 
+#: Snapshots that a running stream leaves for readers that have begun with them.
+SNAPSHOTS_KEPT = 3
+
+
 def _snapshot_writer(root: str) -> Callable[[DataFrame, int], None]:
+    written: list[str] = []
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{root}/{VERSION}={batch_id}")
+        path = f"{root}/{VERSION}={batch_id}"
+        batch.write.mode("overwrite").parquet(path)
+        written.append(path)
+        while len(written) > SNAPSHOTS_KEPT:
+            remove_own_folder(batch.sparkSession, written.pop(0))
 
     return write
 

@@ -48,7 +48,7 @@ def test_profiles_do_not_depend_on_partitioning(spark, sf001):
     from adlens.plans.apps import tagging_dictionary
     from adlens.sources.tables import read_ad_log, read_table
 
-    events = read_ad_log(spark, sf001, spread=False)
+    events = read_ad_log(spark, sf001)
     dictionary, stops = tagging_dictionary(spark, sf001), read_table(spark, sf001, "stop_words")
     one = rows_of(user_profiles(events.repartition(1), dictionary, stops))
     many = rows_of(user_profiles(events.repartition(11, "sessionid"), dictionary, stops))
