@@ -86,7 +86,7 @@ def test_mix_meets_targets_and_repeats(spark):
 
 def test_nearest_vectors_match_brute_force(spark):
     rng = np.random.default_rng(2)
-    vectors = np.round(rng.standard_normal((600, 8)), 1)
+    vectors = rng.standard_normal((600, 8))
     vectors[100:300] = vectors[100]  # a hot vector: ties go to smaller ids
     odd = [(900, None), (901, []), (902, [0.0] * 8), (903, [float("nan")] * 8), (904, [1.0, None] * 4), (905, [1.0]), (None, [1.0] * 8)]
     frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)] + odd, "vec_id long, embedding array<double>")
