@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Iterator
+from math import sumprod
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,8 @@ from adlens.session import work_folder, write_and_reload
 
 LEAF = 128
 SHARD_ROWS, BLOCK_QUERIES = 16_384, 4_096
+#: Relative error allowed to matrix products, and how many candidates may wait for their exact products.
+ROUNDING, OPEN_PAIRS = 1e-12, 1 << 21
 
 
 class VantageTree:
@@ -79,33 +82,62 @@ class VantageTree:
         return bounds[[node for node, _, _ in self.leaves]].T
 
     def search(self, ids: np.ndarray, queries: np.ndarray, k: int, factor: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """``(position of the query, id, inner product)`` of each query's ``k`` nearest, its own id left out."""
+        """``(position of the query, id, inner product)`` of each query's ``k`` nearest, its own id left out.
+
+        Matrix products find the candidates. Their rounding must not decide between equals, so all that come
+        within it of the last place stay until their inner products are known exactly.
+        """
         scaled = queries * (self.radius / np.linalg.norm(queries, axis=1))[:, None]
         bounds = self._bounds(scaled)
         wanted = min(k + 1, len(self.vectors))
         best = np.full((len(queries), wanted), -np.inf)
-        found = np.full((len(queries), wanted), -1)
+        slack = ROUNDING * self.radius**2
         nearest = np.argmin(bounds, axis=1)
+        settled, open_pairs, n_open = self._settle(ids, queries, [], k), [], 0
         for first in (True, False):
             for leaf, (_, a, b) in enumerate(self.leaves):
                 if first:
                     rows = np.flatnonzero(nearest == leaf)
                 else:
                     worst = np.sqrt(np.maximum(2 * self.radius**2 - 2 * best.min(axis=1), 0))
-                    rows = np.flatnonzero((nearest != leaf) & (factor * bounds[:, leaf] <= worst * (1 + 1e-9)))
+                    # Distances near 0 carry the square root of the rounding of their squares.
+                    rows = np.flatnonzero((nearest != leaf) & (factor * bounds[:, leaf] <= worst + np.sqrt(ROUNDING) * self.radius))
                 if len(rows):
-                    scores = np.concatenate([best[rows], scaled[rows] @ self.vectors[a:b].T], axis=1)
-                    places = np.concatenate([found[rows], np.broadcast_to(np.arange(a, b), (len(rows), b - a))], axis=1)
-                    top = np.argpartition(-scores, wanted - 1, axis=1)[:, :wanted]
-                    best[rows], found[rows] = np.take_along_axis(scores, top, 1), np.take_along_axis(places, top, 1)
-        query, place = np.nonzero(found >= 0)[0], found[found >= 0]
-        exact = np.einsum("ij,ij->i", queries[query], self.vectors[place])
+                    scores = scaled[rows] @ self.vectors[a:b].T
+                    best[rows] = -np.partition(-np.concatenate([best[rows], scores], axis=1), wanted - 1, axis=1)[:, :wanted]
+                    row, column = np.nonzero(scores >= best[rows].min(axis=1)[:, None] - slack)
+                    open_pairs.append((rows[row], a + column, scores[row, column]))
+                    n_open += len(row)
+                    if n_open > OPEN_PAIRS:
+                        settled = self._merge(settled, self._settle(ids, queries, self._near(open_pairs, best, slack), k), k)
+                        open_pairs, n_open = [], 0
+        return self._merge(settled, self._settle(ids, queries, self._near(open_pairs, best, slack), k), k)
+
+    @staticmethod
+    def _near(pairs: list[tuple], best: np.ndarray, slack: float) -> list[tuple[int, int]]:
+        """The pairs of query and vector that can still be among the nearest."""
+        if not pairs:
+            return []
+        query, place, score = (np.concatenate(part) for part in zip(*pairs, strict=True))
+        kept = score >= best.min(axis=1)[query] - slack
+        return list(zip(query[kept].tolist(), place[kept].tolist(), strict=True))
+
+    def _settle(self, ids: np.ndarray, queries: np.ndarray, pairs: list[tuple[int, int]], k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ``k`` nearest of each query among ``pairs``, by exact inner products rounded once."""
+        asked = {q: queries[q].tolist() for q in {q for q, _ in pairs}}
+        stored = {p: self.vectors[p].tolist() for p in {p for _, p in pairs}}
+        exact = np.array([sumprod(asked[q], stored[p]) for q, p in pairs], np.float64)
+        query, place = np.array(pairs, np.int64).reshape(-1, 2).T
         counts = self.counts[place]
         query, exact = np.repeat(query, counts), np.repeat(exact, counts)
         nth = np.arange(len(query)) - np.repeat(np.cumsum(counts) - counts, counts)
         near = self.ids[np.repeat(self.first[place], counts) + nth]
         other = near != ids[query]
-        query, near, exact = query[other], near[other], exact[other]
+        return self._merge((query[other], near[other], exact[other]), None, k)
+
+    @staticmethod
+    def _merge(some: tuple, more: tuple | None, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        query, near, exact = some if more is None else (np.concatenate(part) for part in zip(some, more, strict=True))
         order = np.lexsort((near, -exact, query))
         query, near, exact = query[order], near[order], exact[order]
         kept = np.arange(len(query)) - np.searchsorted(query, query) < k

@@ -2,11 +2,13 @@ from __future__ import annotations
 
 import itertools
 import random
+from fractions import Fraction
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from adlens.llm import vector_search
 from adlens.llm.mixing import fill, mix_sources, take_mix
 from adlens.llm.near_duplicates import keep_one_of_each_group, near_duplicate_groups
 from adlens.llm.vector_search import nearest_vectors
@@ -84,17 +86,31 @@ def test_mix_meets_targets_and_repeats(spark):
     assert mix_sources(docs.limit(0)).count() == 0
 
 
-def test_nearest_vectors_match_brute_force(spark):
-    rng = np.random.default_rng(2)
-    vectors = rng.standard_normal((600, 8))
+@pytest.mark.parametrize("decimals", [15, 1, 0])
+def test_nearest_vectors_match_brute_force(spark, decimals):
+    """Coarsely rounded vectors give many equal inner products of different vectors."""
+    vectors = np.random.default_rng(2).standard_normal((600, 8)).round(decimals)
     vectors[100:300] = vectors[100]  # a hot vector: ties go to smaller ids
     odd = [(900, None), (901, []), (902, [0.0] * 8), (903, [float("nan")] * 8), (904, [1.0, None] * 4), (905, [1.0]), (None, [1.0] * 8)]
     frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)] + odd, "vec_id long, embedding array<double>")
     found: dict[int, list] = {}
     for r in nearest_vectors(frame, F.col("vec_id") % 50 == 0, k=7, factor=1.0, shard_rows=150).orderBy("query_id", "rank").collect():
-        found.setdefault(r.query_id, []).append(r.vec_id)
-    ids = np.arange(600)
-    for i in range(0, 600, 50):
-        scores = np.einsum("ij,j->i", vectors, vectors[i])
-        scores[i] = -np.inf
-        assert found[i] == ids[np.lexsort((ids, -np.round(scores, 9)))][:7].tolist()
+        found.setdefault(r.query_id, []).append((r.vec_id, r.score))
+    taking_part = [i for i in range(600) if vectors[i].any()]
+    exact = {i: [Fraction(x) for x in vectors[i].tolist()] for i in taking_part}
+    for i in filter(exact.__contains__, range(0, 600, 50)):
+        scores = {j: float(sum(x * y for x, y in zip(exact[i], exact[j]))) for j in taking_part if j != i}
+        assert found[i] == sorted(scores.items(), key=lambda pair: (-pair[1], pair[0]))[:7]
+
+
+def test_many_equal_candidates_are_settled_in_parts(monkeypatch):
+    monkeypatch.setattr(vector_search, "OPEN_PAIRS", 50)
+    vectors = np.eye(300)[:, :300] + np.eye(300)[0]  # all but the first are equally near to one another
+    tree = vector_search.VantageTree(np.arange(300), vectors, copies=6)
+    query, near, score = tree.search(np.array([9]), vectors[9:10], 5, 1.0)
+    assert near.tolist() == [0, 1, 2, 3, 4] and score.tolist() == [2, 1, 1, 1, 1]
+
+
+def test_no_vectors_no_neighbours(spark):
+    empty = spark.createDataFrame([], "vec_id long, embedding array<double>, score string")
+    assert nearest_vectors(empty, F.col("vec_id") % 20 == 0).isEmpty()
