@@ -29,9 +29,14 @@ def lenient_int(c: str | Column) -> Column:
     return F.coalesce(strict_int(c), F.lit(0))
 
 
+def any_double(c: str | Column) -> Column:
+    """What a Java-style double parser accepts, else NULL."""
+    return col(c).try_cast("double")
+
+
 def lenient_double(c: str | Column) -> Column:
     """Ingest's double rule: the parsed value, or 0.0."""
-    return F.coalesce(col(c).try_cast("double"), F.lit(0.0))
+    return F.coalesce(any_double(c), F.lit(0.0))
 
 
 def decimal_number(c: str | Column) -> Column:

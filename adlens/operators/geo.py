@@ -46,23 +46,42 @@ def geo_cells(events: DataFrame) -> DataFrame:
     return with_geohash(distinct_coordinates(events), in_box_only=False)
 
 
-def reply_business() -> Column:
-    """Expression for the business text of a stored reply (``body``,
-    ``http_status``): '' unless HTTP 200 and JSON status 0."""
+def with_cell_business(events: DataFrame, districts: DataFrame) -> DataFrame:
+    """``events`` with ``cell_business``, the stored district names of each
+    in-box row's cell, for use by a tag rule."""
+    names = districts.select(F.col("geohash").alias("cell"), F.col("business").alias("cell_business"))
+    return lookup_join(with_geohash(events, name="cell"), names, "cell", "left")
+
+
+def _parsed_reply() -> tuple[Column, Column]:
+    """A stored reply (``body``, ``http_status``) parsed, and whether it is an
+    answer: HTTP 200 and one JSON object with status 0."""
     body = F.col("body")
     inner = F.when(body.rlike(JSONP_WRAPPER), F.regexp_extract(body, JSONP_WRAPPER, 1)).otherwise(body)
     # As the only element of an array, a body with anything after its object is malformed.
     elements = F.from_json(F.concat(F.lit("["), inner, F.lit("]")), T.ArrayType(REPLY_SCHEMA), {"allowSingleQuotes": "false"})
     parsed = F.when(F.size(elements) == 1, F.get(elements, F.lit(0)))
+    return parsed, F.coalesce((F.col("http_status") == 200) & (parsed["status"] == 0), F.lit(False))
+
+
+def geocoding_worklist(events: DataFrame, replies: DataFrame) -> DataFrame:
+    """``lat, long, events``: in-box points, as written, that no stored reply
+    answers, with their number of log rows."""
+    points = events.where(in_box("lat", "long")).groupBy("lat", "long").agg(F.count(F.lit(1)).alias("events"))
+    return points.join(replies.where(_parsed_reply()[1]).select("lat", "long"), ["lat", "long"], "left_anti")
+
+
+def reply_business() -> Column:
+    """Expression for the business text of a stored reply: '' unless it is an answer."""
+    parsed, ok = _parsed_reply()
     business = F.translate(F.coalesce(parsed["result"]["business"], F.lit("")), ",", ";")
     poi_tags = F.array_sort(
         F.array_distinct(F.filter(F.coalesce(parsed["result"]["pois"]["tag"], F.array().cast("array<string>")),
                                   lambda t: t.isNotNull() & (t != "")))
     )
     from_pois = F.array_join(poi_tags, ";")
-    ok = (F.col("http_status") == 200) & (parsed["status"] == 0)
     value = F.when(business != "", business).otherwise(from_pois)
-    return F.when(F.coalesce(ok, F.lit(False)), value).otherwise(F.lit(""))
+    return F.when(ok, value).otherwise(F.lit(""))
 
 
 def extract_business_districts(replies: DataFrame) -> DataFrame:

@@ -11,13 +11,15 @@ is the defined result. ``shared_device_ids`` finds such IDs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adlens.functions import tags as T
 from adlens.functions.ids import all_user_ids
 from adlens.operators.components import connected_components
-from adlens.operators.joins import small_sides
+from adlens.operators.joins import small_side, small_sides
 from adlens.operators.tagging import base_tags, dictionary_names, event_tag_rows, stop_word_keys
 from adlens.session import work_folder, write_and_reload
 
@@ -93,14 +95,17 @@ _TAG_INPUTS = [
 ]
 
 
-def unified_profiles(events: DataFrame, dictionary: DataFrame, stop_words: DataFrame) -> DataFrame:
+def unified_profiles(events: DataFrame, dictionary: DataFrame, stop_words: DataFrame, extra_rules: Sequence[Column] = ()) -> DataFrame:
     """``user_id, tag, weight`` per identity (component label).
 
+    ``extra_rules`` are further tag generators over the columns of ``events``,
+    as in ``event_tag_rows``.
+
     Tag weights are pre-aggregated by each row's first ID before the single
     join to the component labels; member IDs are added as weight-0 tags.
     """
-    firsts = row_ids(events, keep=tuple(_TAG_INPUTS)).withColumn("first_id", F.col("user_ids")[0])
-    tag_rows = event_tag_rows(firsts, dictionary, stop_words, keep=["first_id"])
+    firsts = events.withColumn("first_id", F.get(all_user_ids(), F.lit(0))).where(F.col("first_id").isNotNull())
+    tag_rows = event_tag_rows(firsts, dictionary, stop_words, keep=["first_id"], extra_rules=extra_rules)
     by_first = tag_rows.groupBy("first_id", "tag").agg(F.sum("weight").alias("weight"))
     comps = device_components(events)
     labelled = by_first.join(comps, by_first["first_id"] == comps["id"]).select(
@@ -136,3 +141,54 @@ def shared_device_ids(events: DataFrame, min_linked: int = 20) -> DataFrame:
     ).where(F.col("id") != F.col("other"))
     linked = pairs.distinct().groupBy("id").agg(F.count(F.lit(1)).alias("linked_ids"))
     return linked.where(F.col("linked_ids") >= min_linked).join(per_id, "id").select("id", "linked_ids", "events")
+
+
+def ids_without_placeholders(events: DataFrame) -> DataFrame:
+    """``user_ids, ids``: each distinct ID set of a row with what is left of it
+    once the IDs of ``shared_device_ids`` are taken out; sets of placeholders
+    alone are left out. Written once, as callers link and look up by it."""
+    placeholders = small_side(shared_device_ids(events).select("id"))
+    members = row_ids(events, keep=()).distinct().select("user_ids", F.explode("user_ids").alias("id"))
+    # A set has at most as many IDs as a row has ID columns.
+    sets = members.join(placeholders, "id", "left_anti").groupBy("user_ids").agg(F.array_sort(F.collect_set("id")).alias("ids"))
+    return write_and_reload(sets, f"{work_folder(events.sparkSession, 'id-sets')}/sets")
+
+
+def star_edges(id_sets: DataFrame) -> DataFrame:
+    """``src, dst``: each set's first ID to each of its IDs."""
+    return id_sets.select(F.col("ids")[0].alias("src"), F.explode("ids").alias("dst"))
+
+
+def campaign_reach_frequency(events: DataFrame) -> DataFrame:
+    """``adorderid, frequency, people``: how many linked identities saw an ad
+    order exactly ``frequency`` times. Placeholder IDs link nobody; an
+    impression with no other ID is not counted.
+
+    Impressions are counted per order and ID set before any join.
+    """
+    sets = ids_without_placeholders(events)
+    people = connected_components(star_edges(sets))
+    shown = events.where((F.col("requestmode") == 2) & (F.col("iseffective") == 1) & (F.col("adorderid") != 0))
+    counts = row_ids(shown, keep=("adorderid",)).groupBy("adorderid", "user_ids").agg(F.count(F.lit(1)).alias("n"))
+    by_id = counts.join(sets, "user_ids").groupBy("adorderid", F.col("ids")[0].alias("id")).agg(F.sum("n").alias("n"))
+    seen = by_id.join(people, "id").groupBy("adorderid", "component").agg(F.sum("n").alias("frequency"))
+    return seen.groupBy("adorderid", "frequency").agg(F.count(F.lit(1)).alias("people"))
+
+
+def profile_history(events: DataFrame, store: DataFrame) -> DataFrame:
+    """``user_id, day, tag, weight``: stored daily profiles (``user_id, day,
+    tags``) summed per linked identity, which is named by its smallest ID.
+
+    IDs are linked by sharing a log row and by a stored profile that lists them
+    as members (tags of weight 0). Placeholder IDs link nothing.
+    """
+    rows = store.select("user_id", "day", F.inline("tags")).where(F.col("tag").isNotNull() & F.col("weight").isNotNull())
+    placeholders = small_side(shared_device_ids(events).select("id"))
+    members = rows.where("weight = 0").select(F.col("user_id").alias("src"), F.col("tag").alias("dst")).distinct()
+    members = members.join(placeholders.withColumnRenamed("id", "src"), "src", "left_anti")
+    members = members.join(placeholders.withColumnRenamed("id", "dst"), "dst", "left_anti").select("src", "dst")
+    edges = star_edges(ids_without_placeholders(events)).unionByName(members)
+    labels = connected_components(edges, vertices=store.select(F.col("user_id").alias("id")))
+    daily = rows.groupBy("user_id", "day", "tag").agg(F.sum("weight").alias("weight"))
+    labelled = daily.join(labels, daily["user_id"] == labels["id"])
+    return labelled.groupBy(F.col("component").alias("user_id"), "day", "tag").agg(F.sum("weight").alias("weight"))

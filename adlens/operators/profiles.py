@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adlens.operators.joins import small_side
+from adlens.session import work_folder, write_and_reload
+
 # Relative standard deviation of the HyperLogLog++ sketches. At 0.01 the
 # sketch has 2^14 registers (about 12 KB per group) and estimates stay
 # within a few percent; small groups are counted almost exactly.
@@ -52,3 +55,22 @@ def winprice_quantiles(events: DataFrame, key: str = "provincename", accuracy: i
     return wins.groupBy(key).agg(F.count(F.lit(1)).alias("wins"), q.alias("q")).select(
         key, "wins", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99")
     )
+
+
+def lookalike_scores(profiles: DataFrame, seeds: DataFrame) -> DataFrame:
+    """``user_id, score`` for each user of ``profiles`` (``user_id, tag,
+    weight``) outside ``seeds`` (distinct ``user_id``): the cosine between the
+    user's tag weights and the mean of the seeds' weights, each scaled to
+    length 1. Without seeds there are no rows.
+    """
+    folder = work_folder(profiles.sparkSession, "lookalike")
+    profiles = write_and_reload(profiles, f"{folder}/profiles")
+    length = F.sqrt(F.sum(F.col("weight").cast("double") ** 2))
+    seed_rows = profiles.join(seeds, "user_id")
+    unit = seed_rows.join(seed_rows.groupBy("user_id").agg(length.alias("length")), "user_id")
+    centre = write_and_reload(unit.groupBy("tag").agg(F.sum(F.col("weight") / F.col("length")).alias("c")), f"{folder}/centre")
+    centre_length = centre.agg(F.sqrt(F.sum(F.col("c") ** 2))).first()[0]  # one number; NULL without seeds
+    others = profiles.join(seeds, "user_id", "left_anti").join(small_side(centre), "tag", "left")
+    dot = F.coalesce(F.sum(F.col("weight") * F.col("c")), F.lit(0.0))
+    score = F.least(dot / (length * F.lit(centre_length).cast("double")), F.lit(1.0))
+    return others.where(F.lit(centre_length is not None)).groupBy("user_id").agg(score.alias("score"))

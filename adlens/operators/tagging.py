@@ -134,6 +134,16 @@ def user_profiles(
     return rows.groupBy("user_id", "tag").agg(F.sum("weight").alias("weight"))
 
 
+def top_advertiser_clickers(events: DataFrame) -> DataFrame:
+    """Distinct ``user_id`` of those who clicked an ad of the advertiser with
+    the most effective clicks (the smallest ID on a tie)."""
+    clicks = events.where((F.col("requestmode") == 3) & (F.col("iseffective") == 1) & F.col("advertisersid").isNotNull())
+    counts = clicks.groupBy("advertisersid").agg(F.count(F.lit(1)).alias("clicks"))
+    best = counts.orderBy(F.desc("clicks"), "advertisersid").limit(1).select("advertisersid")
+    clickers = clicks.select("advertisersid", primary_user_id().alias("user_id")).join(F.broadcast(best), "advertisersid")
+    return clickers.where(F.col("user_id").isNotNull()).select("user_id").distinct()
+
+
 def profile_arrays(profiles: DataFrame, key: str = "user_id") -> DataFrame:
     """Long-form profiles to ``key, tags`` with tags sorted by tag, weight."""
     return profiles.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("tag", "weight"))).alias("tags"))

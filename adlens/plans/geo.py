@@ -26,6 +26,11 @@ def extract_business_districts(spark: SparkSession, tables_dir: str) -> DataFram
     return G.extract_business_districts(read_table(spark, tables_dir, "geo_replies"))
 
 
+def geocoding_worklist(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log's points that the geocoder has yet to answer, with their rows."""
+    return G.geocoding_worklist(read_ad_log(spark, tables_dir), read_table(spark, tables_dir, "geo_replies"))
+
+
 def new_district_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The log's in-box cells with their new business values (before upsert)."""
     return G.build_district_dictionary(read_ad_log(spark, tables_dir), read_table(spark, tables_dir, "geo_replies"))
@@ -111,7 +116,7 @@ items AS (SELECT unnest(string_split(d.business, ';')) AS business FROM c JOIN d
 SELECT business, CAST(count(*) AS BIGINT) AS events FROM items WHERE business <> '' GROUP BY business
 """
 
-EXTRACT_BUSINESS_DISTRICTS_SQL = """
+_REPLY_VALUES_SQL = """
 WITH r AS (
   SELECT lat, long, CAST(fetched_at AT TIME ZONE 'UTC' AS TIMESTAMP) AS fetched_at, http_status,
     CASE WHEN regexp_full_match(body, 'renderReverse&&renderReverse\\((.*)\\)', 's')
@@ -130,9 +135,19 @@ WITH r AS (
       json_extract_string(j, '$.result.pois[*].tag'), lambda t: t IS NOT NULL AND t <> ''))), ';'), '') AS from_pois
   FROM p
 )
+SELECT lat, long, fetched_at, coalesce(ok, false) AS ok, business, from_pois FROM v
+"""
+
+EXTRACT_BUSINESS_DISTRICTS_SQL = f"""
 SELECT lat, long, fetched_at,
-  CASE WHEN coalesce(ok, false) THEN (CASE WHEN business <> '' THEN business ELSE from_pois END) ELSE '' END AS business
-FROM v
+  CASE WHEN ok THEN (CASE WHEN business <> '' THEN business ELSE from_pois END) ELSE '' END AS business
+FROM ({_REPLY_VALUES_SQL})
+"""
+
+GEOCODING_WORKLIST_SQL = f"""
+WITH answered AS (SELECT lat, long FROM ({_REPLY_VALUES_SQL}) WHERE ok),
+points AS (SELECT lat, long, count(*) AS events FROM ad_log WHERE {IN_BOX_SQL} GROUP BY lat, long)
+SELECT * FROM points ANTI JOIN answered USING (lat, long)
 """
 
 BUILD_DISTRICT_DICTIONARY_SQL = f"""

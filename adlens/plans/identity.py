@@ -6,13 +6,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adlens.functions.tags import tags_business
 from adlens.operators import identity as I
 from adlens.operators.components import connected_components
+from adlens.operators.geo import with_cell_business
 from adlens.operators.profiles import profile_rollup as rollup
 from adlens.operators.tagging import profile_arrays
 from adlens.plans.apps import tagging_dictionary
-from adlens.plans.sqltext import all_ids_sql, event_tags_sql
+from adlens.plans.geo import GEOHASH_SQL, IN_BOX_SQL
+from adlens.plans.sqltext import all_ids_sql, blank, event_tags_sql
 from adlens.sources import sinks
+from adlens.session import work_folder
 from adlens.sources.tables import read_ad_log, read_table
 
 # The day the daily profile jobs build, as YYYYMMDD.
@@ -43,6 +47,18 @@ def unified_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def unified_profiles_with_districts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One tag profile per linked identity, with its rows' business districts as further tags."""
+    events = with_cell_business(read_ad_log(spark, tables_dir), read_table(spark, tables_dir, "district_dict"))
+    return I.unified_profiles(events, tagging_dictionary(spark, tables_dir), read_table(spark, tables_dir, "stop_words"),
+                              extra_rules=[tags_business("cell_business")])
+
+
+def campaign_reach_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many people each ad order reached, and how often each saw it."""
+    return I.campaign_reach_frequency(read_ad_log(spark, tables_dir))
+
+
 def shared_device_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Device IDs shared with at least 20 other IDs."""
     return I.shared_device_ids(read_ad_log(spark, tables_dir), 20)
@@ -84,11 +100,33 @@ def run_daily_profiles(
 ) -> int:
     """Build the day's unified profiles and write them into the versioned
     store at ``store_root`` (created from ``profile_days`` when absent)."""
-    if not sinks.is_committed(spark, store_root):
+    if not sinks.profile_store_exists(spark, store_root):
         sinks.seed_profile_store(spark, store_root, read_table(spark, tables_dir, "profile_days"))
     return sinks.upsert_profile_day(spark, store_root, day, _day_profiles(spark, tables_dir), replace_day)
 
 
+def run_profile_upserts(spark: SparkSession, tables_dir: str, store_root: str) -> None:
+    """Create the store from ``profile_days`` when absent, then upsert the
+    batches of ``profile_upserts`` in order, each as one new version."""
+    if not sinks.profile_store_exists(spark, store_root):
+        sinks.seed_profile_store(spark, store_root, read_table(spark, tables_dir, "profile_days"))
+    upserts = read_table(spark, tables_dir, "profile_upserts")
+    for row in upserts.select("upsert_no").distinct().orderBy("upsert_no").collect():
+        sinks.upsert_profiles(spark, store_root, upserts.where(F.col("upsert_no") == row["upsert_no"]))
+
+
+def daily_profiles_store_read(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The profile store read back after all upsert batches."""
+    root = f"{work_folder(spark, 'profile-store')}/store"
+    run_profile_upserts(spark, tables_dir, root)
+    return sinks.read_profile_store(spark, root)
+
+
+def profile_history_by_identity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored daily profiles brought together per linked identity."""
+    return I.profile_history(read_ad_log(spark, tables_dir), daily_profiles_store_read(spark, tables_dir))
+
+
 def profile_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored daily profiles summed over all days."""
     return rollup(read_table(spark, tables_dir, "profile_days"))
@@ -268,3 +306,52 @@ SELECT user_id, '{PROFILE_DAY}' AS day, tags FROM new{kept}
 
 DAILY_UNIFIED_PROFILES_SQL = _daily_sql(replace_day=False)
 DAILY_PROFILES_REPLACE_DAY_SQL = _daily_sql(replace_day=True)
+
+UNIFIED_PROFILES_WITH_DISTRICTS_SQL = f"""
+WITH comps AS ({DEVICE_IDENTITY_COMPONENTS_SQL}),
+keyed AS (
+  SELECT c.component, regexp_replace(d.business, ';+$', '') AS names
+  FROM (SELECT *, {all_ids_sql()} AS ids FROM ad_log) e
+  JOIN comps c ON c.id = e.ids[1]
+  JOIN district_dict d ON d.geohash = (CASE WHEN {IN_BOX_SQL} THEN {GEOHASH_SQL} END)
+  WHERE NOT {blank('d.business')}
+),
+districts AS (SELECT component AS user_id, unnest(string_split(names, ';')) AS tag, 1 AS weight FROM keyed WHERE names <> '')
+SELECT user_id, tag, CAST(sum(weight) AS BIGINT) AS weight
+FROM (SELECT * FROM ({UNIFIED_PROFILES_SQL}) UNION ALL SELECT * FROM districts) GROUP BY user_id, tag
+"""
+
+DAILY_PROFILES_STORE_READ_SQL = """
+SELECT user_id, day, arg_max(tags, upsert_no) AS tags FROM (
+  SELECT user_id, day, tags, upsert_no FROM profile_upserts UNION ALL SELECT user_id, day, tags, -1 FROM profile_days
+) GROUP BY user_id, day
+"""
+
+_LINKED_IDS_SQL = f"""
+SELECT e.*, list_filter({all_ids_sql()}, lambda x: NOT list_contains(p.shared, x)) AS ids
+FROM ad_log e CROSS JOIN (SELECT coalesce(list(id), []) AS shared FROM ({SHARED_DEVICE_IDS_SQL})) p
+"""
+_LINKED_EDGES_SQL = f"SELECT DISTINCT ids[1] AS src, unnest(ids) AS dst FROM ({_LINKED_IDS_SQL}) WHERE len(ids) > 0"
+
+CAMPAIGN_REACH_FREQUENCY_SQL = f"""
+WITH people AS ({_components_sql(_LINKED_EDGES_SQL, f"SELECT DISTINCT dst AS id FROM ({_LINKED_EDGES_SQL})")}),
+seen AS (
+  SELECT e.adorderid, p.component, count(*) AS frequency FROM ({_LINKED_IDS_SQL}) e JOIN people p ON p.id = e.ids[1]
+  WHERE requestmode = 2 AND iseffective = 1 AND adorderid <> 0 GROUP BY 1, 2
+)
+SELECT adorderid, frequency, count(*) AS people FROM seen GROUP BY 1, 2
+"""
+
+_STORE_ROWS_SQL = f"""
+SELECT user_id, day, t.tag AS tag, t.weight AS weight FROM (SELECT user_id, day, unnest(tags) AS t FROM ({DAILY_PROFILES_STORE_READ_SQL}))
+WHERE t.tag IS NOT NULL AND t.weight IS NOT NULL
+"""
+_HISTORY_EDGES_SQL = f"""
+{_LINKED_EDGES_SQL} UNION SELECT user_id, tag FROM ({_STORE_ROWS_SQL}) WHERE weight = 0
+AND user_id NOT IN (SELECT id FROM ({SHARED_DEVICE_IDS_SQL})) AND tag NOT IN (SELECT id FROM ({SHARED_DEVICE_IDS_SQL}))
+"""
+PROFILE_HISTORY_BY_IDENTITY_SQL = f"""
+WITH labels AS ({_components_sql(_HISTORY_EDGES_SQL, f"SELECT DISTINCT user_id AS id FROM ({DAILY_PROFILES_STORE_READ_SQL}) UNION SELECT dst FROM ({_HISTORY_EDGES_SQL})")})
+SELECT l.component AS user_id, r.day, r.tag, CAST(sum(r.weight) AS BIGINT) AS weight
+FROM ({_STORE_ROWS_SQL}) r JOIN labels l ON l.id = r.user_id GROUP BY 1, 2, 3
+"""

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adlens.sources.ingest import ingest_to_parquet, parse_ad_log_lines
+from adlens.sources.ingest import dropped_lines, ingest_to_parquet, parse_ad_log_lines
+from adlens.sources.ingest import ingest_audit as audit
+from adlens.sources.sinks import write_report_table
 from adlens.sources.tables import read_table
 
 
@@ -13,6 +15,17 @@ def ingest_ad_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_ad_log_lines(read_table(spark, tables_dir, "ad_log_lines"))
 
 
+def ingest_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Empty and unreadable fields per ad-log column of the raw lines."""
+    return audit(read_table(spark, tables_dir, "ad_log_lines"))
+
+
+def run_ingest_audit(spark: SparkSession, tables_dir: str, reports_root: str) -> int:
+    """Store the audit as a report table; returns the number of dropped lines."""
+    write_report_table(ingest_audit(spark, tables_dir), reports_root, "rpt_ingest_audit")
+    return dropped_lines(read_table(spark, tables_dir, "ad_log_lines"))
+
+
 def run_ingest(spark: SparkSession, input_path: str, output_path: str) -> None:
     """Raw log text files (plain or bzip2) to Parquet; fails if the output exists."""
     ingest_to_parquet(spark, input_path, output_path)
@@ -38,9 +51,31 @@ def _ingest_sql() -> str:
     return f"""
 SELECT
   {cols}
-FROM (SELECT string_split(line, ',') AS f, length(line) AS n FROM ad_log_lines)
+FROM (SELECT string_split(l, ',') AS f, length(l) AS n FROM (SELECT regexp_replace(line, '\\r$', '') AS l FROM ad_log_lines))
 WHERE len(f) >= 85 AND n >= 85
 """
 
 
 INGEST_AD_LOG_LINES_SQL = _ingest_sql()
+
+
+def _audit_sql() -> str:
+    """Reference SQL for the field audit of ``ad_log_lines``."""
+    from adlens.sources.schema import AD_LOG_COLUMNS
+
+    names = ", ".join(f"'{name}'" for name, _ in AD_LOG_COLUMNS)
+    kinds = ", ".join(f"'{kind}'" for _, kind in AD_LOG_COLUMNS)
+    number = "[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?[dDfF]?"
+    return f"""
+WITH l AS (SELECT regexp_replace(line, '\\r$', '') AS l FROM ad_log_lines),
+f AS (SELECT string_split(l, ',') AS f FROM l WHERE len(string_split(l, ',')) >= 85 AND length(l) >= 85),
+e AS (SELECT unnest(f[1:85]) AS v, unnest([{names}]) AS column_name, unnest([{kinds}]) AS kind FROM f)
+SELECT column_name, count(*) FILTER (WHERE v = '') AS empty,
+  count(*) FILTER (WHERE v <> '' AND (
+    kind = 'int' AND NOT (regexp_full_match(v, '[+-]?[0-9]+') AND TRY_CAST(v AS INTEGER) IS NOT NULL)
+    OR kind = 'double' AND NOT regexp_full_match(trim(v), '{number}|[+-]?(NaN|Infinity)'))) AS unreadable
+FROM e GROUP BY column_name
+"""
+
+
+INGEST_AUDIT_SQL = _audit_sql()

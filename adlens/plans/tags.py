@@ -9,6 +9,8 @@ from adlens.functions import tags as T
 from adlens.functions.ids import all_user_ids as all_ids_expr
 from adlens.functions.ids import has_device_id
 from adlens.operators import tagging as G
+from adlens.operators.geo import with_cell_business
+from adlens.operators.profiles import lookalike_scores
 from adlens.plans.apps import tagging_dictionary
 from adlens.plans.sqltext import (
     all_ids_sql,
@@ -115,6 +117,11 @@ def top_tags_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.top_tags_per_user(user_profiles_text(spark, tables_dir), 5)
 
 
+def lookalike_audience(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users scored by likeness to those who clicked the most clicked advertiser's ads."""
+    return lookalike_scores(user_profiles_text(spark, tables_dir), G.top_advertiser_clickers(read_ad_log(spark, tables_dir)))
+
+
 PRIMARY_USER_IDS_SQL = f"SELECT sessionid, {primary_id_sql()} AS user_id FROM ad_log WHERE {has_id_sql()}"
 ALL_USER_IDS_SQL = f"SELECT sessionid, {all_ids_sql()} AS user_ids FROM ad_log WHERE {has_id_sql()}"
 EVENT_TAGS_SQL = f"SELECT k AS sessionid, tag, weight FROM ({event_tags_sql()})"
@@ -123,6 +130,19 @@ WITH keyed AS (SELECT *, {primary_id_sql()} AS user_id FROM ad_log WHERE {has_id
 SELECT k AS user_id, tag, CAST(sum(weight) AS BIGINT) AS weight
 FROM ({event_tags_sql(key='user_id', where='user_id IS NOT NULL', source='keyed')}) GROUP BY 1, 2
 """
+LOOKALIKE_AUDIENCE_SQL = f"""
+WITH clicks AS (
+  SELECT advertisersid, {primary_id_sql()} AS user_id FROM ad_log
+  WHERE requestmode = 3 AND iseffective = 1 AND advertisersid IS NOT NULL
+),
+best AS (SELECT advertisersid FROM clicks GROUP BY 1 ORDER BY count(*) DESC, advertisersid LIMIT 1),
+seeds AS (SELECT DISTINCT user_id FROM clicks JOIN best USING (advertisersid) WHERE user_id IS NOT NULL),
+unit AS (SELECT user_id, tag, weight / sqrt(sum(weight * weight) OVER (PARTITION BY user_id)) AS w FROM ({USER_PROFILES_SQL})),
+centre AS (SELECT tag, sum(w) AS c FROM unit JOIN seeds USING (user_id) GROUP BY tag)
+SELECT user_id, coalesce(sum(w * c), 0) / (SELECT sqrt(sum(c * c)) FROM centre) AS score
+FROM unit LEFT JOIN centre USING (tag)
+WHERE user_id NOT IN (SELECT user_id FROM seeds) AND EXISTS (SELECT 1 FROM seeds) GROUP BY user_id
+"""
 KEYWORD_TAGS_SQL = f"""
 SELECT sessionid, 'K' || w AS tag, CAST(1 AS BIGINT) AS weight FROM (
   SELECT sessionid, unnest(string_split(keywords, '|')) AS w FROM ad_log WHERE keywords IS NOT NULL
@@ -192,15 +212,8 @@ FROM (SELECT * FROM std UNION ALL SELECT * FROM hours) GROUP BY 1, 2
 def user_profiles_with_districts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """User profiles with one more rule: the business-district names of each
     in-box row's geohash cell (from ``district_dict``), as unprefixed tags."""
-    from adlens.functions.geo import with_geohash
-    from adlens.operators.joins import lookup_join
-
-    events = with_geohash(read_ad_log(spark, tables_dir), name="cell")
-    districts = read_table(spark, tables_dir, "district_dict").select(
-        F.col("geohash").alias("cell"), F.col("business").alias("cell_business")
-    )
-    with_business = lookup_join(events, districts, "cell", "left")
-    return G.user_profiles(with_business, tagging_dictionary(spark, tables_dir), read_table(spark, tables_dir, "stop_words"),
+    events = with_cell_business(read_ad_log(spark, tables_dir), read_table(spark, tables_dir, "district_dict"))
+    return G.user_profiles(events, tagging_dictionary(spark, tables_dir), read_table(spark, tables_dir, "stop_words"),
                            extra_rules=[T.tags_business("cell_business")])
 
 

@@ -13,15 +13,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.functions.numbers import lenient_double, lenient_int
+from adlens.functions.numbers import any_double, lenient_double, lenient_int, strict_int
 from adlens.sources.schema import AD_LOG_COLUMNS, AD_LOG_FIELD_COUNT
 
 _PARSERS = {"string": lambda c: c, "int": lenient_int, "double": lenient_double}
 
 
 def split_valid_lines(lines: DataFrame, column: str = "line") -> DataFrame:
-    """``f``: the field array of each line with at least 85 fields."""
-    line = F.col(column)
+    """``f``: the field array of each line with at least 85 fields. A carriage
+    return that ends the line is not part of it."""
+    line = F.regexp_replace(F.col(column), r"\r\z", "")
     fields = F.split(line, ",", F.length(line))
     return lines.select(fields.alias("f")).where(F.size("f") >= AD_LOG_FIELD_COUNT)
 
@@ -38,6 +39,24 @@ def parse_ad_log_lines(lines: DataFrame, column: str = "line") -> DataFrame:
     return typed_projection(split_valid_lines(lines, column))
 
 
+def ingest_audit(lines: DataFrame, column: str = "line") -> DataFrame:
+    """``column_name, empty, unreadable`` per ad-log column: how many fields of
+    the kept lines are empty, and how many others ingest turns into 0 because
+    they are no number of the column's type. One pass over the lines."""
+    readers = {"int": strict_int, "double": any_double}
+    counts = []
+    for i, (name, kind) in enumerate(AD_LOG_COLUMNS):
+        field = F.col("f")[i]
+        unreadable = F.count_if((field != "") & readers[kind](field).isNull()) if kind in readers else F.lit(0).cast("long")
+        counts.append(F.struct(F.lit(name).alias("column_name"), F.count_if(field == "").alias("empty"), unreadable.alias("unreadable")))
+    return split_valid_lines(lines, column).agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
+
+
+def dropped_lines(lines: DataFrame, column: str = "line") -> int:
+    """How many lines ingest drops for having too few fields."""
+    return lines.count() - split_valid_lines(lines, column).count()
+
+
 def read_raw_log(spark: SparkSession, path: str) -> DataFrame:
     """Raw log text (plain or bzip2; bzip2 is splittable) as ``line``."""
     return spark.read.text(path).withColumnRenamed("value", "line")

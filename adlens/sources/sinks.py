@@ -95,7 +95,7 @@ def read_latest(spark: SparkSession, root: str) -> DataFrame | None:
 def write_new_version(table: DataFrame, root: str) -> int:
     """Write ``table`` as the next version under ``root``; returns it. The
     number of a write that was cut short is not used again."""
-    version = max(map(int, folders(table.sparkSession, root, f"{VERSION}=")), default=-1) + 1
+    version = _next_version(table.sparkSession, root)
     table.write.mode("errorifexists").parquet(f"{root.rstrip('/')}/{VERSION}={version}")
     return version
 
@@ -125,41 +125,64 @@ PROFILE_STORE_SCHEMA = T.StructType(
 )
 
 
-def read_profile_store(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
-    """Current store (or one day of it): for each day, the rows of its latest
+def _day_folders(spark: SparkSession, root: str) -> dict[str, str]:
+    """Each day's latest committed folder. A version is committed as a whole,
+    or, when it replaces a single day, with that day's folder."""
+    found = {}
+    for version, whole in sorted(folders(spark, root, f"{VERSION}=").items(), key=lambda item: int(item[0])):
+        for day, alone in folders(spark, f"{root}/{VERSION}={version}", "day=").items():
+            if whole or alone:
+                found[day] = f"{root}/{VERSION}={version}/day={day}"
+    return found
+
+
+def read_profile_store(spark: SparkSession, root: str, days: Sequence[str] | None = None) -> DataFrame:
+    """Current store (or some days of it): for each day, the rows of its latest
     committed version.
 
-    Layout: ``root/day=YYYYMMDD/v=N``; a day's versions are complete copies of
-    that day. Only the chosen folders are read. Version 0 of the days that the
-    store was created with was committed with the store as a whole.
+    Layout: ``root/v=N/day=YYYYMMDD``; a version holds complete copies of the
+    days that its write touched. Only the chosen folders are read.
     """
     root = root.rstrip("/")
-    created = is_committed(spark, root)
-    days = [day] if day else sorted(folders(spark, root, "day="))
-    paths = []
-    for one in days:
-        versions = folders(spark, f"{root}/day={one}", f"{VERSION}=")
-        done = [int(v) for v, complete in versions.items() if complete or created and v == "0"]
-        if done:
-            paths.append(f"{root}/day={one}/{VERSION}={max(done)}")
+    paths = [path for day, path in _day_folders(spark, root).items() if days is None or day in days]
     if not paths:
         return spark.createDataFrame([], "user_id string, day string, tags array<struct<tag:string,weight:bigint>>")
     return spark.read.schema(PROFILE_STORE_SCHEMA).option("basePath", root).parquet(*paths).select("user_id", "day", "tags")
 
 
+def profile_store_exists(spark: SparkSession, root: str) -> bool:
+    return latest_version(spark, root) is not None
+
+
+def _next_version(spark: SparkSession, root: str) -> int:
+    return max(map(int, folders(spark, root, f"{VERSION}=")), default=-1) + 1
+
+
 def seed_profile_store(spark: SparkSession, root: str, profiles: DataFrame) -> None:
     """Create the store from existing ``user_id, day, tags`` rows (version 0
     of every day). Fails if the store exists."""
-    profiles.select("user_id", "tags", "day").withColumn(VERSION, F.lit(0)).write.mode("errorifexists").partitionBy(
-        "day", VERSION
-    ).parquet(root)
+    profiles.select("user_id", "tags", "day").write.mode("errorifexists").partitionBy("day").parquet(f"{root.rstrip('/')}/{VERSION}=0")
+
+
+def upsert_profiles(spark: SparkSession, root: str, profiles: DataFrame) -> int:
+    """Upsert a batch of ``user_id, day, tags`` rows, unique by user and day:
+    each replaces or adds one profile. Writes one new version with every day
+    of the batch; other days are not touched."""
+    new = profiles.select("user_id", "day", "tags")
+    days = [r["day"] for r in new.select("day").distinct().collect()]
+    kept = read_profile_store(spark, root, days).join(new.select("user_id", "day"), ["user_id", "day"], "left_anti")
+    version = _next_version(spark, root)
+    new.unionByName(kept).write.mode("errorifexists").partitionBy("day").parquet(f"{root.rstrip('/')}/{VERSION}={version}")
+    return version
 
 
 def upsert_profile_day(spark: SparkSession, root: str, day: str, profiles: DataFrame, replace_day: bool = False) -> int:
     """Write day ``day`` of the store as a new version: the new profiles
     (``user_id, tags``), plus, unless ``replace_day``, each old row of that
     day whose user has no new profile. Other days are not touched."""
-    current = read_profile_store(spark, root, day).select("user_id", "tags")
+    current = read_profile_store(spark, root, [day]).select("user_id", "tags")
     new = profiles.select("user_id", "tags")
     merged = new if replace_day else new.unionByName(current.join(new.select("user_id"), "user_id", "left_anti"))
-    return write_new_version(merged, f"{root.rstrip('/')}/day={day}")
+    version = _next_version(spark, root)
+    merged.write.mode("errorifexists").parquet(f"{root.rstrip('/')}/{VERSION}={version}/day={day}")
+    return version

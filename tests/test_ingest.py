@@ -1,6 +1,6 @@
 from __future__ import annotations
 
-from adlens.sources.ingest import ingest_to_parquet, parse_ad_log_lines
+from adlens.sources.ingest import ingest_to_parquet, parse_ad_log_lines, read_raw_log
 from adlens.sources.schema import AD_LOG_COLUMNS, AD_LOG_FIELD_COUNT
 
 
@@ -45,9 +45,13 @@ def test_lenient_numbers(spark):
             assert out[f"s{i}"]["winprice"] == want_d
 
 
-def test_trailing_carriage_return_breaks_the_last_int(spark):
-    out = _parse(spark, [_line({AD_LOG_FIELD_COUNT - 1: "5\r"})]).collect()[0]
-    assert out["mediatype"] == 0
+def test_one_carriage_return_belongs_to_the_line_end(spark, scratch):
+    """As in a text file with Windows line ends; a second one breaks the last number."""
+    lines = [_line({AD_LOG_FIELD_COUNT - 1: "5" + end}) for end in ("", "\r", "\r\r")]
+    assert [r["mediatype"] for r in _parse(spark, lines).collect()] == [5, 5, 0]
+    with open(f"{scratch}/log.txt", "w", newline="") as f:
+        f.write(lines[0] + "\r\n")
+    assert parse_ad_log_lines(read_raw_log(spark, f"{scratch}/log.txt")).first()["mediatype"] == 5
 
 
 def test_round_trip_bzip2(spark, scratch):
