@@ -58,17 +58,6 @@ def _conditions(rules: str) -> tuple[list[Column], Column, Column]:
     raise ValueError(f"unknown funnel rules: {rules!r}")
 
 
-def funnel_flags(rules: str = "standard") -> list[Column]:
-    """Per-row contributions: seven 0/1 longs and two price shares."""
-    counts, cost_cond, pay_cond = _conditions(rules)
-    flags = [F.when(c, F.lit(1)).otherwise(F.lit(0)).cast("bigint").alias(n) for c, n in zip(counts, COUNT_MEASURES)]
-    flags.append(F.when(cost_cond, F.coalesce(F.col("winprice"), F.lit(0.0)) / 1000).otherwise(F.lit(0.0)).alias("dapcost"))
-    flags.append(
-        F.when(pay_cond, F.coalesce(F.col("adpayment"), F.lit(0.0)) / 1000).otherwise(F.lit(0.0)).alias("dsppayment")
-    )
-    return flags
-
-
 def funnel_aggregates(rules: str = "standard", counts_as_double: bool = False) -> list[Column]:
     """Aggregate expressions for the nine measures, for ``groupBy().agg``."""
     counts, cost_cond, pay_cond = _conditions(rules)

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from adlens.functions.funnel import FUNNEL_INPUTS, MEASURES, funnel_aggregates
 from adlens.functions.text import is_blank
-from adlens.operators.joins import lookup_join, small_side
 
 UNKNOWN_CITY = "未知"
 OTHER = "其他"
@@ -90,42 +89,41 @@ def funnel_by_app(events: DataFrame) -> DataFrame:
     return funnel_report(kept, ["appname"])
 
 
-def resolve_app_name(events: DataFrame, dictionary: DataFrame, miss: str | None = "unknown") -> DataFrame:
-    """Replace a blank ``appname`` with the dictionary name for ``appid``.
-
-    A miss gives ``miss`` (``None`` keeps NULL). Non-blank names, 其他
-    included, stay as logged. The dictionary must be unique on appid, so
-    events never multiply.
-    """
-    lookup = dictionary.select("appid", F.col("appname").alias("dict_appname"))
-    joined = lookup_join(events, lookup, "appid", "left")
-    fallback = F.coalesce(F.col("dict_appname"), F.lit(miss)) if miss is not None else F.col("dict_appname")
-    resolved = F.when(is_blank("appname"), fallback).otherwise(F.col("appname"))
-    return joined.withColumn("appname", resolved).drop("dict_appname")
+def _sum_by_app(measures: DataFrame) -> DataFrame:
+    """Funnel measures of several app IDs summed per ``appname``."""
+    return measures.groupBy("appname").agg(*[F.sum(m).alias(m) for m in MEASURES])
 
 
 def funnel_by_app_resolved(events: DataFrame, dictionary: DataFrame, miss: str | None = "unknown") -> DataFrame:
-    """Exclusive-rule funnel per app, blank names resolved (counts as doubles)."""
-    cols = ["appid", "appname", *FUNNEL_INPUTS]
-    resolved = resolve_app_name(events.select(*cols), dictionary, miss)
-    return funnel_report(resolved, ["appname"], rules="exclusive", counts_as_double=True)
+    """Exclusive-rule funnel per app (counts as doubles), where a blank
+    ``appname`` takes the dictionary's name for its ``appid``.
+
+    A miss gives ``miss`` (``None`` keeps NULL). Non-blank names, 其他
+    included, stay as logged. Events are summed per name or ID first, so the
+    join sees one row per app however many events it has.
+    """
+    logged = F.when(~is_blank("appname"), F.col("appname")).alias("logged")
+    unnamed = F.when(is_blank("appname"), F.col("appid")).alias("appid")
+    per_id = funnel_report(events, [logged, unnamed], rules="exclusive", counts_as_double=True)
+    named = per_id.join(dictionary.select("appid", "appname"), "appid", "left")
+    return _sum_by_app(named.withColumn("appname", F.coalesce("logged", "appname", F.lit(miss).cast("string"))))
 
 
 def funnel_by_app_union(events: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Distinct union of the per-app report and a report of 其他-named rows
     renamed through the dictionary (rows without a match dropped)."""
     part_one = funnel_by_app(events)
-    others = events.where(F.col("appname") == OTHER).drop("appname")
-    renamed = lookup_join(others, dictionary.select("appid", "appname"), "appid", "inner")
-    part_two = funnel_report(renamed, ["appname"])
+    per_id = funnel_report(events.where(F.col("appname") == OTHER), ["appid"])
+    part_two = _sum_by_app(per_id.join(dictionary.select("appid", "appname"), "appid"))
     return part_one.unionByName(part_two).distinct()
 
 
 def unresolved_app_ids(events: DataFrame, dictionary: DataFrame) -> DataFrame:
     """App ids of blank-named rows the dictionary cannot resolve, with counts."""
-    blank = events.where(is_blank("appname")).select("appid")
-    missing = blank.join(small_side(dictionary.select("appid")), "appid", "left_anti")
-    return missing.groupBy("appid").agg(F.count(F.lit(1)).alias("events"))
+    per_id = events.where(is_blank("appname")).groupBy("appid").agg(F.count(F.lit(1)).alias("events"))
+    # An anti-join would be moved below the aggregation.
+    known = dictionary.select("appid", F.lit(True).alias("known"))
+    return per_id.join(known, "appid", "left").where(F.col("known").isNull()).select("appid", "events")
 
 
 def funnel_all_dimensions(events: DataFrame) -> DataFrame:

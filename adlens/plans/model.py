@@ -13,23 +13,27 @@ predicted click probability over the user's rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, HashingTF, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, HashingTF, StopWordsRemover, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.functions import tags as T
 from adlens.functions.ids import primary_user_id
-from adlens.operators.tagging import with_dictionary_name
 from adlens.functions.text import is_blank
+from adlens.operators.tagging import stop_word_keys, with_dictionary_name
 from adlens.plans.apps import tagging_dictionary
-from adlens.sources.tables import read_ad_log
+from adlens.sources.tables import read_ad_log, read_table
 
 CATEGORICAL = ["app", "provincename", "devicetype", "client", "networkmannername"]
 # Width of each hashed feature group (categoricals, tag words).
 NUM_FEATURES = 1 << 16
+# Stop words a model may hold.
+MOST_STOP_WORDS = 1_000_000
 
 
 def impression_rows(events: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -51,20 +55,30 @@ def impression_rows(events: DataFrame, dictionary: DataFrame) -> DataFrame:
     )
 
 
-def click_pipeline(reg_param: float = 0.01, max_iter: int = 30, num_features: int = NUM_FEATURES) -> Pipeline:
-    """Hash the categorical columns and the tag words, assemble them and fit
-    a logistic regression."""
+def stop_word_list(stop_words: DataFrame, most: int = MOST_STOP_WORDS) -> list[str]:
+    """The distinct stop words, which become part of the model. Raises beyond
+    ``most`` words rather than leaving any out."""
+    words = [r["kw"] for r in stop_word_keys(stop_words).limit(most + 1).collect()]
+    if len(words) > most:
+        raise ValueError(f"a click model holds at most {most} stop words")
+    return words
+
+
+def click_pipeline(stop_words: Sequence[str] = (), reg_param: float = 0.01, max_iter: int = 30, num_features: int = NUM_FEATURES) -> Pipeline:
+    """Drop stop words, hash the categorical columns and the tag words, assemble
+    them and fit a logistic regression."""
     hasher = FeatureHasher(inputCols=CATEGORICAL, outputCol="cat_features", numFeatures=num_features,
                            categoricalCols=["devicetype", "client"])
-    words = HashingTF(inputCol="tag_words", outputCol="tag_features", numFeatures=num_features, binary=True)
+    remover = StopWordsRemover(inputCol="tag_words", outputCol="kept_words", stopWords=[f"K{w}" for w in stop_words], caseSensitive=True)
+    words = HashingTF(inputCol="kept_words", outputCol="tag_features", numFeatures=num_features, binary=True)
     assemble = VectorAssembler(inputCols=["cat_features", "tag_features"], outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=max_iter)
-    return Pipeline(stages=[hasher, words, assemble, lr])
+    return Pipeline(stages=[hasher, remover, words, assemble, lr])
 
 
-def fit_click_model(rows: DataFrame, reg_param: float = 0.01, max_iter: int = 30,
+def fit_click_model(rows: DataFrame, stop_words: Sequence[str] = (), reg_param: float = 0.01, max_iter: int = 30,
                     num_features: int = NUM_FEATURES) -> PipelineModel:
-    return click_pipeline(reg_param, max_iter, num_features).fit(rows)
+    return click_pipeline(stop_words, reg_param, max_iter, num_features).fit(rows)
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -86,5 +100,5 @@ def user_scores(model: PipelineModel, rows: DataFrame) -> DataFrame:
 def click_propensity_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit the click model on the whole log and score every user."""
     rows = impression_rows(read_ad_log(spark, tables_dir), tagging_dictionary(spark, tables_dir))
-    model = fit_click_model(rows)
+    model = fit_click_model(rows, stop_word_list(read_table(spark, tables_dir, "stop_words")))
     return user_scores(model, rows)

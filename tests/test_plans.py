@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import pytest
 
+from adlens.plans import apps as A
 from adlens.plans import reports as P
 from adlens.plans import tags as T
 
@@ -45,3 +46,12 @@ def test_tag_jobs_broadcast_their_lookups(spark, sf001, job):
     # The events are never hash-partitioned; only lookups and dictionary
     # parsing shuffle.
     assert "hashpartitioning(sessionid" not in executed
+
+
+@pytest.mark.parametrize("job", [A.funnel_by_app_resolved_text, A.funnel_by_app_union, A.unresolved_app_ids])
+def test_app_names_are_looked_up_after_aggregation(spark, sf001, job):
+    plan = job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    lines = plan.splitlines()
+    join = next(i for i, line in enumerate(lines) if "Join" in line)
+    below = next(line for line in lines[join + 1 :] if "Aggregate" in line or "Relation" in line)
+    assert "Aggregate" in below

@@ -3,6 +3,7 @@ from __future__ import annotations
 import math
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from adlens.plans import model as M
@@ -71,6 +72,19 @@ def test_click_model_learns_held_out_signal(spark):
     assert accuracy > 0.7
 
 
+def test_click_model_leaves_out_stop_words(spark):
+    """Made-up rows whose only signal is one keyword: as a stop word it must not count."""
+    rows = [("u", "a", "P", "1", "1", "WIFI", ["Kthe" if i % 2 else "Kzoo"], float(i % 2)) for i in range(200)]
+    df = spark.createDataFrame(rows, "user_id string, app string, provincename string, devicetype string, "
+                                     "client string, networkmannername string, tag_words array<string>, label double")
+    stops = M.stop_word_list(spark.createDataFrame([("the",), ("zoo",), ("the",), (None,)], "word string"))
+    assert sorted(stops) == ["the", "zoo"]
+    spread = [{round(r["p_click"], 3) for r in M.score(M.fit_click_model(df, words), df).collect()} for words in ((), stops)]
+    assert len(spread[0]) == 2 and len(spread[1]) == 1
+    with pytest.raises(ValueError):
+        M.stop_word_list(spark.createDataFrame([("a",), ("b",)], "word string"), most=1)
+
+
 def test_click_model_job_scores_users(spark, sf001):
     out = M.click_propensity_model(spark, sf001)
     rows = out.collect()
