@@ -2,7 +2,9 @@
 
     python -m adlens list
     python -m adlens run JOB --tables DIR --output PATH [--format parquet] [--mode errorifexists]
+    python -m adlens write-text JOB --tables DIR --output PATH               (text lines)
     python -m adlens report-table TABLE --tables DIR --reports ROOT          (append to rpt_*)
+    python -m adlens report-table TABLE --tables DIR --jdbc URL              (append to a database table)
     python -m adlens ingest --input RAW_TEXT --output PARQUET
     python -m adlens publish-apps --tables DIR --lookup ROOT
     python -m adlens build-districts --tables DIR --dictionary ROOT
@@ -33,7 +35,13 @@ def _parser() -> argparse.ArgumentParser:
     rt = sub.add_parser("report-table", help="append a report to its report table")
     rt.add_argument("table")
     rt.add_argument("--tables", required=True)
-    rt.add_argument("--reports", required=True)
+    target = rt.add_mutually_exclusive_group(required=True)
+    target.add_argument("--reports")
+    target.add_argument("--jdbc")
+    wt = sub.add_parser("write-text", help="write a job's result as text lines")
+    wt.add_argument("job")
+    wt.add_argument("--tables", required=True)
+    wt.add_argument("--output", required=True)
     ing = sub.add_parser("ingest", help="raw log text to typed Parquet")
     ing.add_argument("--input", required=True)
     ing.add_argument("--output", required=True)
@@ -65,9 +73,17 @@ def main(argv: list[str] | None = None) -> int:
         table = jobs()[args.job](spark, args.tables)
         table.write.mode(args.mode).format(args.format).save(args.output)
     elif args.command == "report-table":
-        from adlens.plans.reports import run_report_table
+        from adlens.plans.reports import REPORT_TABLES, run_report_table
+        from adlens.sources import sinks
 
-        run_report_table(spark, args.tables, args.table, args.reports)
+        if args.jdbc:
+            sinks.write_report_jdbc(REPORT_TABLES[args.table](spark, args.tables), args.jdbc, args.table)
+        else:
+            run_report_table(spark, args.tables, args.table, args.reports)
+    elif args.command == "write-text":
+        from adlens.plans.catalog import TEXT_WRITERS
+
+        TEXT_WRITERS[args.job](spark, args.tables, args.output)
     elif args.command == "ingest":
         from adlens.plans.ingest import run_ingest
 

@@ -69,8 +69,12 @@ def funnel_by_app_lookup_text(spark: SparkSession, tables_dir: str) -> DataFrame
     return R.funnel_by_app_resolved(read_ad_log(spark, tables_dir), lookup, None)
 
 
-def run_app_funnel_text(report: DataFrame, output: str) -> None:
-    sinks.write_text_lines(sinks.report_text_lines(report, ["appname"]), output)
+def run_funnel_by_app_resolved_text(spark: SparkSession, tables_dir: str, output: str) -> None:
+    sinks.write_text_lines(sinks.report_text_lines(funnel_by_app_resolved_text(spark, tables_dir), ["appname"]), output)
+
+
+def run_funnel_by_app_lookup_text(spark: SparkSession, tables_dir: str, output: str) -> None:
+    sinks.write_text_lines(sinks.report_text_lines(funnel_by_app_lookup_text(spark, tables_dir), ["appname"]), output)
 
 
 def funnel_by_app_union(spark: SparkSession, tables_dir: str) -> DataFrame:

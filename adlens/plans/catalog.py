@@ -28,3 +28,13 @@ def jobs() -> dict[str, Job]:
     for name in _STREAMS:
         found[name] = getattr(streams, name)
     return dict(sorted(found.items()))
+
+
+#: Jobs whose result is delivered as text lines, and what writes them.
+TEXT_WRITERS: dict[str, Callable[[SparkSession, str, str], None]] = {
+    "region_count_tsv": reports.run_region_count_tsv,
+    "funnel_by_region_exclusive_text": reports.run_funnel_by_region_exclusive_text,
+    "funnel_by_app_resolved_text": apps.run_funnel_by_app_resolved_text,
+    "funnel_by_app_lookup_text": apps.run_funnel_by_app_lookup_text,
+    "user_profiles_text": tags.run_user_profiles_text,
+}
