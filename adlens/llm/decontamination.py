@@ -158,7 +158,8 @@ def prepare_benchmark(docs: DataFrame, items: DataFrame, text_column: str = "tex
     """Benchmarks of at most ``most_items`` items each, so that each can be held by every task.
 
     An item's answer is in ``answer_column``, or else its last ``answer_words`` words. Items without
-    words are left out; repeated items are kept.
+    words are left out; repeated items are kept. Words in over a tenth of all steps of ``docs`` weigh
+    nothing, so an item made of such words alone is not found.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(text_column).alias("text"))
