@@ -3,9 +3,9 @@
 The terms are words and their first bytes (which catch unseen forms of a word) that occur much more
 often under one label than chance allows. Every labelled example is a TF-IDF vector over them; examples
 with one vector are one entry that carries their votes. An inverted index over the entries also holds
-the largest weight of each term in each block of entries. A query visits blocks in the order of the
-cosine they could reach at most and stops when no block can improve its nearest ones, so the result is
-exact. The nearest entries vote, weighted by cosine; examples stand for all labelled rows of their
+the largest weight of each term in each block of entries. Queries visit blocks in the order of the
+cosines they could reach at most and pass over those that cannot improve their nearest ones, so the
+result is exact. The nearest entries vote, weighted by cosine; examples stand for all labelled rows of their
 label, so the vote estimates a probability.
 """
 
@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +27,8 @@ from adlens.session import work_folder, write_and_reload
 
 #: Terms of a word: the whole, and its first bytes.
 PREFIXES = (None, 4, 5, 6, 7)
-#: Entries in a block, and blocks visited at a time.
-BLOCK, VISIT = 32, 4
+#: Entries in a block, blocks visited before the nearest entries are updated, and queries looked up at once.
+BLOCK, VISIT, QUERIES = 32, 32, 256
 
 
 def term_hashes(words: Words) -> np.ndarray:
@@ -75,34 +76,58 @@ class Entry:
 
 
 class BlockMaxIndex:
-    """Inverted index over entries in blocks of ``BLOCK``: for each block and term the weights of the
-    block's entries, and the largest of them."""
+    """Inverted index over entries in blocks of ``BLOCK``: for each block the terms that occur in it, the
+    largest weight of each, and their postings (which of these terms, which entry of the block, weight)."""
 
     def __init__(self, entries: list[Entry], n_terms: int):
         # Entries with the same heaviest term stand together, so that few blocks matter to a query.
         entries = sorted(entries, key=lambda e: (int(e.terms[np.argmax(e.weights)]), e.terms.tolist()))
         self.examples = np.array([e.example for e in entries], np.int64)
         self.toxic, self.all = np.array([e.toxic for e in entries]), np.array([e.all for e in entries])
-        self.weights = np.zeros((-(-len(entries) // BLOCK), n_terms, BLOCK))
-        for i, entry in enumerate(entries):
-            self.weights[i // BLOCK, entry.terms, i % BLOCK] = entry.weights
-        self.most = self.weights.max(axis=2).T.copy()
+        self.n_terms = n_terms
+        self.blocks = []
+        for i in range(0, len(entries), BLOCK):
+            own = entries[i : i + BLOCK]
+            terms, term = np.unique(np.concatenate([e.terms for e in own]), return_inverse=True)
+            entry, weights = np.repeat(np.arange(len(own)), [len(e.terms) for e in own]), np.concatenate([e.weights for e in own])
+            most = np.zeros(len(terms))
+            np.maximum.at(most, term, weights)
+            self.blocks.append((terms, most, term, entry, weights))
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` entries of largest cosine with a query (fewer if fewer share a term) and their cosines."""
-        bounds = weights @ self.most[terms]
-        order = np.argsort(-bounds, kind="stable")
-        found, cosines = np.zeros(0, np.int64), np.zeros(0)
+        return self.nearest_to_each([(terms, weights)], k)[0]
+
+    def nearest_to_each(self, queries: list[tuple[np.ndarray, np.ndarray]], k: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        """``nearest`` for some queries at once."""
+        spread = np.zeros((self.n_terms, len(queries)))
+        for i, (terms, weights) in enumerate(queries):
+            spread[terms, i] = weights
+        bounds = np.array([most @ spread[terms] for terms, most, *_ in self.blocks]).reshape(-1, len(queries))
+        order = np.argsort(-bounds.sum(axis=1), kind="stable")
+        cosines = np.zeros((len(queries), len(self.blocks) * BLOCK))
+        # The k largest cosines so far of each query, and the least of them.
+        top, least = np.zeros((len(queries), k)), np.zeros(len(queries))
         for i in range(0, len(order), VISIT):
-            if bounds[order[i]] <= 0 or len(found) == k and bounds[order[i]] < cosines[-1] - 1e-12:
-                break
-            blocks = order[i : i + VISIT]
-            sums = weights @ self.weights[blocks[:, None], terms]
-            block, place = np.nonzero(sums)
-            found, cosines = np.concatenate([found, blocks[block] * BLOCK + place]), np.concatenate([cosines, sums[block, place]])
-            top = np.lexsort((found, -cosines))[:k]
-            found, cosines = found[top], cosines[top]
-        return found, cosines
+            new = np.zeros((len(queries), VISIT, BLOCK))
+            for j, block in enumerate(order[i : i + VISIT].tolist()):
+                open_ = np.flatnonzero((bounds[block] > 0) & (bounds[block] >= least - 1e-12))
+                if len(open_):
+                    terms, _, term, entry, weights = self.blocks[block]
+                    dense = np.zeros((len(terms), BLOCK))
+                    dense[term, entry] = weights
+                    new[open_, j] = sums = (spread[terms].T @ dense)[open_]
+                    cosines[open_, block * BLOCK : (block + 1) * BLOCK] = sums
+            top = np.partition(np.hstack([top, new.reshape(len(queries), -1)]), -k, axis=1)[:, -k:]
+            least = top.min(axis=1)
+        result = []
+        for own, floor in zip(cosines, least, strict=True):
+            found = np.flatnonzero((own > 0) & (own >= floor - 1e-12))
+            # Rounded, so that equal cosines do not depend on the order of summation.
+            near = own[found].round(12)
+            best = np.lexsort((found, -near))[:k]
+            result.append((found[best], near[best]))
+        return result
 
 
 @dataclass
@@ -118,11 +143,13 @@ class ToxicityModel:
         """For each text the chance of being toxic, and the examples that speak for it, nearest first."""
         scores = np.full(len(words.first) - 1, self.without)
         evidence: list[list[int]] = [[] for _ in scores]
-        for text, terms, weights in vectors(self.terms.find(words), self.idf):
-            found, cosines = self.index.nearest(terms, weights, self.k)
-            votes = cosines**4
-            scores[text] = ((votes * self.index.toxic[found]).sum() + self.usual) / ((votes * self.index.all[found]).sum() + 1)
-            evidence[text] = self.index.examples[found[:3]].tolist()
+        queries = vectors(self.terms.find(words), self.idf)
+        while some := list(islice(queries, QUERIES)):
+            nearest = self.index.nearest_to_each([(terms, weights) for _, terms, weights in some], self.k)
+            for (text, _, _), (found, cosines) in zip(some, nearest, strict=True):
+                votes = cosines**4
+                scores[text] = ((votes * self.index.toxic[found]).sum() + self.usual) / ((votes * self.index.all[found]).sum() + 1)
+                evidence[text] = self.index.examples[found[:3]].tolist()
         return scores, evidence
 
 
@@ -142,11 +169,11 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.RecordBatch.from_arrays([pa.array(hashes[first].view(np.int64)), pa.array(bad), pa.array(n - bad)], ["term", "toxic", "clean"])
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, bound: int = 8000, least_chi2: float = 20.0, most_terms: int = 300, k: int = 25, id_column: str = "doc_id", text_column: str = "text", label_column: str = "toxic") -> ToxicityModel:
+def train_toxicity(docs: DataFrame, labels: DataFrame, bound: int = 8000, least_chi2: float = 20.0, k: int = 25, id_column: str = "doc_id", text_column: str = "text", label_column: str = "toxic") -> ToxicityModel:
     """Fit on about ``bound`` whole texts of each label; terms' document frequencies are of all ``docs``.
 
-    The ``most_terms`` terms that tell the labels apart best are used. Copies of a text count once there,
-    or else all words of a toxic text that is often copied would pass for toxic.
+    Every term is used whose chi-square statistic is at least ``least_chi2``. Copies of a text count once
+    there, or else all words of a toxic text that is often copied would pass for toxic.
 
     Rows of ``labels`` with a NULL id or label are not used; a label other than 0 counts as toxic. With
     one label missing, or no labelled text, every text gets the share of toxic rows.
@@ -167,8 +194,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, bound: int = 8000, least_
     chi2 = (F.col("bad") - expected) ** 2 / (expected * (n[0] / max(n[0] + n[1], 1)))
     terms = sample.select("toxic", "text").distinct().mapInArrow(_count_terms, "term long, toxic long, clean long").groupBy("term").agg(bad.alias("bad"), good.alias("good"))
     strong = terms.where((F.col("bad") > expected) & (chi2 >= least_chi2)) if min(n.values()) else terms.limit(0)
-    rows = strong.orderBy(chi2.desc(), "term").limit(most_terms).select("term").collect()
-    found = Terms(np.array([r[0] for r in rows], np.int64).view(np.uint64))
+    found = Terms(strong.select("term").toArrow()["term"].to_numpy().view(np.uint64))
     shared = spark.sparkContext.broadcast(found)
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -59,6 +59,18 @@ def test_toxicity_on_held_out_documents(spark):
     assert {r.score for r in score_toxicity(docs, nothing).collect()} == {0.0}
 
 
+def test_every_telling_word_counts_for_toxicity(spark):
+    # Texts made up for the test; each of 400 made-up insults marks two labelled texts and one other.
+    choose = random.Random(6)
+    insults = ["".join(choose.choice("bcdfgklmnprstvz") for _ in range(9)) for _ in range(400)]
+    usual = lambda: [choose.choice(["red", "blue", "tree", "house", "river"]) for _ in range(10)]
+    marked = [" ".join([*usual(), word]) for word in insults * 3]
+    docs = spark.createDataFrame(list(enumerate(marked + [" ".join(usual()) for _ in range(9000)])), "doc_id long, text string")
+    labels = docs.where(~F.col("doc_id").between(800, 1199)).select("doc_id", (F.col("doc_id") < 800).cast("int").alias("toxic"))
+    found = score_toxicity(docs, train_toxicity(docs, labels)).where(F.col("doc_id").between(800, 1199))
+    assert found.agg(F.sum("predicted")).first()[0] == 400
+
+
 def test_benchmark_items_and_paraphrases_are_found(spark):
     # Texts made up for the test.
     choose = random.Random(7)
