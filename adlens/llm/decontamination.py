@@ -4,7 +4,8 @@
    documents) go through a distributed randomised singular value decomposition. Its leading directions
    span what tells benchmark passages apart; nothing else of a document could raise a cosine.
 2. Every document is read in overlapping windows. A window's latent vector is compared with those of all
-   benchmark passages by cosine; pairs above a low threshold are candidates.
+   benchmark passages by cosine; pairs above a low threshold are candidates. So are places where a run of
+   an item's words stands unchanged, however common these words are.
 3. A candidate is confirmed by the longest common subsequence of the item's words and the words around
    the window: nearly all of the item, or a good part of it together with its answer.
 """
@@ -28,8 +29,10 @@ STEP, STEPS = 16, 3
 WINDOW = STEP * STEPS
 #: Latent directions kept, and further ones that make the random start safer.
 DIRECTIONS, SPARE = 64, 16
-#: Terms in more than this share of all steps weigh nothing.
+#: Terms in more than this share of all steps weigh nothing in latent vectors.
 COMMON = 0.1
+#: Words in a run that is looked up as it stands; a shorter item is one run.
+RUN = 6
 SMALL_BLOCK = 1 << 19
 
 
@@ -57,6 +60,49 @@ def lcs_length(item: np.ndarray, words: np.ndarray) -> int:
     return len(item) - open_.bit_count()
 
 
+def run_hashes(terms: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the ``length`` terms from each place on."""
+    n = max(len(terms) - length + 1, 0)
+    hashes = np.zeros(n, np.uint64)
+    for i in range(length):
+        hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + terms[i : i + n].astype(np.uint64) + np.uint64(1)
+    return hashes
+
+
+@dataclass
+class Runs:
+    """Runs of one length, ordered by hash: the item of each and where in it the run begins."""
+
+    length: int
+    hashes: np.ndarray
+    item: np.ndarray
+    offset: np.ndarray
+
+    @classmethod
+    def of(cls, items: list[Item], numbers: list[int], length: int) -> Runs:
+        """For each item the runs that it shares with the fewest others, so that a phrase with which many
+        items begin does not lead to all of them."""
+        own = [run_hashes(items[i].terms, length) for i in numbers]
+        hashes, item = np.concatenate(own), np.repeat(numbers, [len(h) for h in own])
+        offset = np.concatenate([np.arange(len(h)) for h in own])
+        _, which, times = np.unique(hashes, return_inverse=True, return_counts=True)
+        least = np.full(len(items), len(hashes))
+        np.minimum.at(least, item, times[which])
+        kept = np.flatnonzero(times[which] == least[item])
+        kept = kept[np.argsort(hashes[kept], kind="stable")]
+        return cls(length, hashes[kept], item[kept], offset[kept])
+
+    def find(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """``item, start, place`` for each run found in ``terms``: where the item would begin, and the run does."""
+        known = np.concatenate([[0], np.cumsum(terms >= 0)])
+        at = np.flatnonzero(known[self.length :] - known[: -self.length] == self.length)
+        hashes = run_hashes(terms, self.length)[at]
+        low, high = np.searchsorted(self.hashes, hashes), np.searchsorted(self.hashes, hashes, "right")
+        times = high - low
+        run = np.arange(times.sum()) + np.repeat(low - np.cumsum(times) + times, times)
+        return self.item[run], np.repeat(at, times) - self.offset[run], np.repeat(at, times)
+
+
 class Benchmark:
     """A bounded set of benchmark items and their latent passages."""
 
@@ -73,6 +119,8 @@ class Benchmark:
         self.seen[self.terms & np.uint64((1 << 20) - 1)] = True
         #: The item of each passage and where in it the passage begins.
         self.passages = [(i, a) for i, item in enumerate(self.items) for a in range(0, max(len(item.terms) - STEP, 1), WINDOW)]
+        lengths = np.array([min(len(item.terms), RUN) for item in self.items])
+        self.runs = [Runs.of(self.items, np.flatnonzero(lengths == n).tolist(), n) for n in np.unique(lengths).tolist()]
         self.weights = np.zeros(len(self.terms))
         self.basis = self.latent = np.zeros((len(self.terms), 1), np.float32)
 
@@ -159,7 +207,7 @@ def prepare_benchmark(docs: DataFrame, items: DataFrame, text_column: str = "tex
 
     An item's answer is in ``answer_column``, or else its last ``answer_words`` words. Items without
     words are left out; repeated items are kept. Words in over a tenth of all steps of ``docs`` weigh
-    nothing, so an item made of such words alone is not found.
+    nothing in latent vectors; items made of such words are found by their runs.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(text_column).alias("text"))
@@ -180,10 +228,10 @@ def prepare_benchmark(docs: DataFrame, items: DataFrame, text_column: str = "tex
     return found
 
 
-def search(model: Benchmark, words: Words, cosine: float, most: float, some: float) -> Iterator[tuple[int, int, float, float, bool, int]]:
-    """``text, item, cosine, share of the item's words in common, answer found, first word`` of each
-    confirmed pair of a text and an item, at its best place."""
-    terms, (step, first) = model.find(words), _steps(words)
+def _near_passages(model: Benchmark, words: Words, terms: np.ndarray, cosine: float) -> Iterator[tuple[int, int, int, float]]:
+    """``text, item, start, cosine`` of each window and passage that are similar enough; ``start`` is the
+    word where the item would begin."""
+    step, first = _steps(words)
     known = np.flatnonzero(terms >= 0)
     known = known[model.weights[terms[known]] > 0]
     if not len(known):
@@ -197,28 +245,54 @@ def search(model: Benchmark, words: Words, cosine: float, most: float, some: flo
         inside = text[j : j + first[-1]] == text[: first[-1]]
         windows[inside] += sums[j : j + first[-1]][inside]
     windows /= np.maximum(np.linalg.norm(windows, axis=1, keepdims=True), 1e-12)
-    best: dict[tuple[int, int], tuple] = {}
     near = windows @ model.latent.T
     for window, passage in np.argwhere(near >= cosine).tolist():
         own, (number, offset) = int(text[window]), model.passages[passage]
+        yield own, number, int(words.first[own]) + (window - int(first[own])) * STEP - offset, float(near[window, passage])
+
+
+def _same_runs(model: Benchmark, words: Words, terms: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
+    """The same for each place where a run of an item stands, once for starts within one step,
+    with 0 for the cosine."""
+    for runs in model.runs:
+        item, start, place = runs.find(terms)
+        text = np.searchsorted(words.first, place, "right") - 1
+        _, one = np.unique(np.stack([text, item, start // STEP]), axis=1, return_index=True)
+        yield from zip(text[one].tolist(), item[one].tolist(), start[one].tolist(), [0.0] * len(one), strict=True)
+
+
+def search(model: Benchmark, words: Words, cosine: float, most: float, some: float) -> Iterator[tuple[int, int, float, float, bool, int]]:
+    """``text, item, cosine, share of the item's words in common, answer found, first word`` of each
+    confirmed pair of a text and an item, at its best place. The cosine is 0 for pairs that only a run
+    of unchanged words led to."""
+    terms = model.find(words)
+    best: dict[tuple[int, int], tuple] = {}
+
+    def confirm(own: int, number: int, at: int, similar: float) -> None:
         item, start = model.items[number], int(words.first[own])
-        at = start + (window - int(first[own])) * STEP
-        low = max(start, at - offset - STEP)
-        around = terms[low : min(int(words.first[own + 1]), at - offset + max(len(item.terms), WINDOW) + STEP)]
+        low = max(start, at - STEP)
+        around = terms[low : min(int(words.first[own + 1]), at + max(len(item.terms), WINDOW) + STEP)]
         share = lcs_length(item.terms, around) / len(item.terms)
         if share >= some:
             n = len(item.answer)
             answered = 0 < n <= len(around) and bool((np.lib.stride_tricks.sliding_window_view(around, n) == item.answer).all(axis=1).any())
             # Too few words to tell a paraphrase from chance must all be there.
             if share >= (most if len(item.terms) >= 8 else 1) or answered and len(item.terms) >= 8:
-                best[own, number] = max(best.get((own, number), ()), (share, answered, float(near[window, passage]), low - start))
+                best[own, number] = max(best.get((own, number), ()), (share, answered, similar, low - start))
+
+    for candidate in _near_passages(model, words, terms, cosine):
+        confirm(*candidate)
+    similar_ones = set(best)
+    for candidate in _same_runs(model, words, terms):
+        if candidate[:2] not in similar_ones:
+            confirm(*candidate)
     for (own, number), (share, answered, similar, low) in best.items():
         yield own, number, similar, share, answered, low
 
 
 def find_contamination(docs: DataFrame, benchmarks: list[Benchmark], cosine: float = 0.65, most: float = 0.6, some: float = 0.45, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row for each document and benchmark item it contains: the document's id, ``item_id``,
-    ``cosine``, ``shared`` (the part of the item's words that stand there in order), ``answer`` (whether
+    ``cosine`` (0 if only a run of unchanged words led to the item), ``shared`` (the part of the item's words that stand there in order), ``answer`` (whether
     its answer does) and ``near_word`` (where, counted in words from 0).
 
     A pair counts if ``shared`` is at least ``most``, or at least ``some`` with the answer. NULL and

@@ -85,6 +85,18 @@ def test_benchmark_items_and_paraphrases_are_found(spark):
     assert keep_uncontaminated(docs, benchmark).count() == 61
 
 
+def test_items_in_often_copied_texts_are_found(spark):
+    # Texts made up for the test; a third of them are copies of one that holds the item.
+    choose = random.Random(8)
+    some = lambda n: [choose.choice("abcdefgh") + str(choose.randrange(400)) for _ in range(n)]
+    item = some(20)
+    leak = " ".join(some(14) + item + some(14))
+    docs = spark.createDataFrame([(i, leak if i % 3 == 0 else " ".join(some(48))) for i in range(300)], "doc_id long, text string")
+    benchmark = prepare_benchmark(docs, spark.createDataFrame([(1, " ".join(item)), (2, " ".join(some(20)))], "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in find_contamination(docs, benchmark).collect()} == {(i, "1") for i in range(0, 300, 3)}
+    assert keep_uncontaminated(docs, benchmark).count() == 200
+
+
 def test_notices_with_and_without_edits(spark):
     rows = [(1, "Relesed undr the MIT Lisense."), (2, "A GNU  General\nPublic-License, CC BY 4.0"), (3, "permit license"), (4, None)]
     got = {r.doc_id: r for r in find_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()}

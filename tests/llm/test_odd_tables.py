@@ -61,8 +61,8 @@ def test_awkward_rows(docs):
     assert all(found.columns == docs.columns for found in kept.values())
     ids = {name: {r.doc_id for r in found.select("doc_id").collect()} for name, found in kept.items()}
     assert {3, 4} & ids["near-duplicates"] == {3} and {1, 2, 5, 6, 7} <= ids["near-duplicates"]
-    # The third item's words make up nearly the whole table, so they tell nothing.
-    assert ids["decontamination"] == {None, 1, 2, 5, 6, 7}
+    # The third item's words make up nearly the whole table; it is found all the same.
+    assert ids["decontamination"] == {None, 1, 2, 5, 7}
     groups = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicate_groups(docs.where("doc_id is not null")).collect()}
     assert groups[1] == (0, 1) and groups[4] == (2, 3) and groups[6] == (6, 6)
     index = encode_and_index(docs.where("doc_id is not null").dropDuplicates(["doc_id"])).orderBy("doc_id").collect()
