@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from adlens.llm.decontamination import find_contamination, keep_uncontaminated, prepare_benchmark
 from adlens.llm.language_id import CharacterModel, held_out, identify_languages, keep_identified, train_language_models, word_grams
 from adlens.llm.license_notices import find_notices
+from adlens.llm.sampling import bounded_sample
 from adlens.llm.toxicity import BlockMaxIndex, Entry, score_toxicity, train_toxicity
 from adlens.llm.url_filters import judge_urls
 
@@ -33,6 +34,13 @@ def test_languages_on_held_out_documents(spark, sf001):
     assert keep_identified(odd, models).count() == 1
 
 
+def test_small_samples_of_many_rows_are_not_empty(spark):
+    rows = spark.range(20_000_010).select("id", F.when(F.col("id") < 10, "few").otherwise("many").alias("label"))
+    sample, counts = bounded_sample(rows, "label", "id", 15)
+    found = {r[0]: r[1] for r in sample.groupBy("label").count().collect()}
+    assert counts == {"few": 10, "many": 20_000_000} and found["few"] == 10 and 5 <= found.get("many", 0) <= 30
+
+
 def test_block_max_index_is_exact():
     rng = np.random.default_rng(3)
     entries, dense = [], np.zeros((500, 40))
