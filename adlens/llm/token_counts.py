@@ -114,10 +114,10 @@ class PairMerger:
             if self.special and "<" in word and self.special.search(word):
                 counts[i] = len(self.special.findall(word))
                 parts = self.special.split(word)
-            elif len(word.split()) == 1:
+            elif word.split() == [word]:
                 plain.append(i)
                 continue
-            else:  # other white space than the ASCII one that ends a word
+            else:  # other white space than the ASCII one that ends a word, be it at its beginning or end
                 parts = [word]
             for part in parts:
                 found = self.library.pre_tokenizer.pre_tokenize_str(self.normalize(part))

@@ -13,7 +13,7 @@ from adlens.llm.token_counts import count_tokens
 from adlens.llm.token_files import Ends, encode_ends, read_documents, read_token_index, write_token_table
 from adlens.llm.words import NOT_SPACE, WordSlots, blocks
 
-ODD = [None, "", "  \n", "Hello, it's  <|endoftext|>x ΑΣΣ İstanbul don't'll 12ab", "a" * 5000, "x\u00a0y\u3000z\u0085w", "日本語 👩‍👩‍👧 ﷺ", "'S 'RE", "a", "a"]
+ODD = [None, "", "  \n", "Hello, it's  <|endoftext|>x ΑΣΣ İstanbul don't'll 12ab", "a" * 5000, "x\u00a0y\u3000z\u0085w", "日本語 👩‍👩‍👧 ﷺ", "'S 'RE", "a", "a", "\u3000\u6f22\u5b57", "\u00a0a b\u2003", "\u3000"]
 
 
 @pytest.fixture(scope="module")
@@ -50,6 +50,16 @@ def test_token_counts_match_the_library(spark, texts, library):
     assert count_tokens(docs.limit(0)).count() == 0
 
 
+def test_token_counts_of_any_characters_match_the_library(spark, library):
+    choose = random.Random(7)
+    spaces = "\u3000\u00a0\u2003\u0085\u1680\u2028\x1c \n"
+    texts = ["".join(choose.choice(spaces) if choose.random() < 0.2 else chr(choose.choice([choose.randrange(0x20, 0x250), choose.randrange(0x300, 0xD800), choose.randrange(0x10000, 0x1FAFF)])) for _ in range(20)) for _ in range(400)]
+    # A small batch each, so that many of them begin with an odd word.
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(100, "doc_id")
+    got = {r.doc_id: r.n_tokens for r in count_tokens(docs).collect()}
+    assert got == {i: len(library.encode(t, add_special_tokens=False).ids) for i, t in enumerate(texts)}
+
+
 def test_boundaries_are_selected_exactly():
     rng = np.random.default_rng(0)
     for n in (1, 63, 64, 65, 700):
