@@ -6,7 +6,7 @@ with one vector are one entry that carries their votes. An inverted index over t
 the largest weight of each term in each block of entries. Queries visit blocks in the order of the
 cosines they could reach at most and pass over those that cannot improve their nearest ones, so the
 result is exact. The nearest entries vote, weighted by cosine; examples stand for all labelled rows of their
-label, so the vote estimates a probability.
+label. The examples judge each other first, which shows from which vote on a text is more likely toxic than not.
 """
 
 from __future__ import annotations
@@ -138,19 +138,41 @@ class ToxicityModel:
     usual: float
     without: float
     k: int
+    #: The vote from which on a text counts as toxic; scores are stretched so that it becomes 0.5.
+    cut: float = 0.5
+
+    def vote(self, found: np.ndarray, cosines: np.ndarray) -> float:
+        """The weighted share of toxic rows among the nearest entries."""
+        votes = cosines**4
+        return ((votes * self.index.toxic[found]).sum() + self.usual) / ((votes * self.index.all[found]).sum() + 1)
+
+    def fit_cut(self, entries: list[Entry]) -> None:
+        """Let each entry be judged by the others, and cut where the toxic ones are told apart best (F1)."""
+        votes = []
+        for i in range(0, len(entries), QUERIES):
+            own = entries[i : i + QUERIES]
+            for entry, (found, cosines) in zip(own, self.index.nearest_to_each([(e.terms, e.weights) for e in own], self.k + 1), strict=True):
+                others = self.index.examples[found] != entry.example
+                votes.append(self.vote(found[others], cosines[others]))
+        order = np.argsort(-np.array(votes), kind="stable")
+        ranked = np.append(np.array(votes)[order], 0)
+        toxic, every = (np.cumsum([getattr(entries[i], name) for i in order]) for name in ("toxic", "all"))
+        ends = np.flatnonzero(np.diff(ranked) < 0)
+        if len(ends) and toxic[-1] > 0:
+            best = ends[np.argmax((toxic / (every + toxic[-1]))[ends])]
+            self.cut = float((ranked[best] + ranked[best + 1]) / 2)
 
     def score(self, words: Words) -> tuple[np.ndarray, list[list[int]]]:
         """For each text the chance of being toxic, and the examples that speak for it, nearest first."""
-        scores = np.full(len(words.first) - 1, self.without)
-        evidence: list[list[int]] = [[] for _ in scores]
+        votes = np.full(len(words.first) - 1, self.without)
+        evidence: list[list[int]] = [[] for _ in votes]
         queries = vectors(self.terms.find(words), self.idf)
         while some := list(islice(queries, QUERIES)):
             nearest = self.index.nearest_to_each([(terms, weights) for _, terms, weights in some], self.k)
             for (text, _, _), (found, cosines) in zip(some, nearest, strict=True):
-                votes = cosines**4
-                scores[text] = ((votes * self.index.toxic[found]).sum() + self.usual) / ((votes * self.index.all[found]).sum() + 1)
+                votes[text] = self.vote(found, cosines)
                 evidence[text] = self.index.examples[found[:3]].tolist()
-        return scores, evidence
+        return np.interp(votes, [0, self.cut, 1], [0, 0.5, 1]), evidence
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,7 +197,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, bound: int = 8000, least_
     Every term is used whose chi-square statistic is at least ``least_chi2``. Copies of a text count once
     there, or else all words of a toxic text that is often copied would pass for toxic.
 
-    Rows of ``labels`` with a NULL id or label are not used; a label other than 0 counts as toxic. With
+    Ids are whole numbers. Rows of ``labels`` with a NULL id or label are not used; a label other than 0 counts as toxic. With
     one label missing, or no labelled text, every text gets the share of toxic rows.
     """
     spark = docs.sparkSession
@@ -229,7 +251,9 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, bound: int = 8000, least_
             entries.append(Entry(np.array(which), np.array(weights), example, *votes))
         else:
             without = votes[0] + usual, votes[1] + 1
-    return ToxicityModel(found, idf, BlockMaxIndex(entries, len(found.hashes)), usual, without[0] / without[1], k)
+    model = ToxicityModel(found, idf, BlockMaxIndex(entries, len(found.hashes)), usual, without[0] / without[1], k)
+    model.fit_cut(entries)
+    return model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
