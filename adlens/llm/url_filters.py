@@ -54,6 +54,17 @@ def apply_rules(places: DataFrame, rules: DataFrame) -> DataFrame:
     return fits.groupBy("host", "path").agg(best).select("host", "path", "best.rule", "best.ruled")
 
 
+def token_groups(labelled: DataFrame, support: float) -> DataFrame:
+    """``token, group``: tokens that stand in the same URLs of ``labelled`` (``host, path, tokens``), joined by
+    ``|``. Each would get the same filters as the others, so they are mined as one. Tokens in a smaller share
+    of the URLs than ``support`` are left out, as no filter can hold them; so few are left for any input."""
+    each = labelled.select(F.xxhash64("host", "path").alias("place"), F.explode("tokens").alias("token"))
+    places = each.groupBy("token").agg(F.count("*").alias("n"), F.bit_xor("place").alias("places"))
+    often = places.where(F.col("n") >= support * labelled.count())
+    same = often.groupBy("n", "places").agg(F.array_sort(F.collect_list("token")).alias("tokens"))
+    return same.select(F.explode("tokens").alias("token"), F.array_join("tokens", "|").alias("group"))
+
+
 def mine_filters(labelled: DataFrame, support: float, confidence: float) -> DataFrame:
     """``filter, tokens, verdict, confidence, support`` from ``labelled`` (``tokens``, ``verdict``).
 
@@ -89,15 +100,22 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES,
 
     The URLs that rules decide are the labelled ones that filters are mined from. Each distinct place
     (host and path) is judged once. NULL URLs and those without ``://`` have an empty host and path and
-    get ``default``. Repeated rows are returned each, NULL ids stay, other columns are not read.
+    get ``default``. Of filters that fit with equal confidence, the one with more support decides, then ``block``
+    before ``allow``. In ``filter``, any one of tokens joined by ``|`` will do. Repeated rows are returned each,
+    NULL ids stay, other columns are not read.
     """
     spark = pages.sparkSession
     urls = pages.select(F.col(id_column).alias("id"), url_host(F.col(url_column)).alias("host"), url_path(F.col(url_column)).alias("path"))
     places = urls.where("host != ''").select("host", "path").distinct().withColumn("tokens", url_tokens(F.col("host"), F.col("path")))
     stated = spark.createDataFrame(list(rules), "host string, path string, verdict string")
     ruled = places.join(apply_rules(places.drop("tokens"), stated), ["host", "path"], "left")
-    ruled = write_and_reload(ruled, f"{work_folder(spark, 'url-filters')}/places")
-    labelled, others = ruled.where("ruled is not null").select("tokens", F.col("ruled").alias("verdict")), ruled.where("ruled is null")
+    folder = work_folder(spark, "url-filters")
+    ruled = write_and_reload(ruled, f"{folder}/places")
+    groups = small_side(token_groups(ruled.where("ruled is not null"), support))
+    grouped = ruled.select("host", "path", "ruled", F.explode_outer("tokens").alias("token")).join(groups, "token", "left")
+    grouped = grouped.groupBy("host", "path", "ruled").agg(F.collect_set("group").alias("tokens"))
+    grouped = write_and_reload(grouped, f"{folder}/grouped")
+    labelled, others = grouped.where("ruled is not null").select("tokens", F.col("ruled").alias("verdict")), grouped.where("ruled is null")
     filters = mine_filters(labelled, support, confidence)
     judged = ruled.select("host", "path", "rule", "ruled").join(apply_filters(others, filters), ["host", "path"], "left")
     judged = judged.select("host", "path", "rule", F.coalesce("ruled", "mined").alias("verdict"), "filter", "confidence")
