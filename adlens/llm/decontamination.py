@@ -29,11 +29,14 @@ STEP, STEPS = 16, 3
 WINDOW = STEP * STEPS
 #: Latent directions kept, and further ones that make the random start safer.
 DIRECTIONS, SPARE = 64, 16
-#: Terms in more than this share of all steps weigh nothing in latent vectors.
-COMMON = 0.1
+#: Terms in more than this share of all steps weigh nothing in latent vectors, or only ``LITTLE`` if they are
+#: those of an item that has hardly any others.
+COMMON, LITTLE = 0.1, 0.1
 #: Words in a run that is looked up as it stands; a shorter item is one run.
 RUN = 6
 SMALL_BLOCK = 1 << 19
+#: Pairs of windows and passages that are compared at once.
+PAIRS = 1 << 24
 
 
 def blocks(column: pa.Array, block_bytes: int = text_words.BLOCK_BYTES) -> Iterator[tuple[int, int, Words]]:
@@ -80,17 +83,10 @@ class Runs:
 
     @classmethod
     def of(cls, items: list[Item], numbers: list[int], length: int) -> Runs:
-        """For each item the runs that it shares with the fewest others, so that a phrase with which many
-        items begin does not lead to all of them."""
         own = [run_hashes(items[i].terms, length) for i in numbers]
         hashes, item = np.concatenate(own), np.repeat(numbers, [len(h) for h in own])
-        offset = np.concatenate([np.arange(len(h)) for h in own])
-        _, which, times = np.unique(hashes, return_inverse=True, return_counts=True)
-        least = np.full(len(items), len(hashes))
-        np.minimum.at(least, item, times[which])
-        kept = np.flatnonzero(times[which] == least[item])
-        kept = kept[np.argsort(hashes[kept], kind="stable")]
-        return cls(length, hashes[kept], item[kept], offset[kept])
+        order = np.argsort(hashes, kind="stable")
+        return cls(length, hashes[order], item[order], np.concatenate([np.arange(len(h)) for h in own])[order])
 
     def find(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """``item, start, place`` for each run found in ``terms``: where the item would begin, and the run does."""
@@ -163,7 +159,11 @@ def _inverse_frequencies(docs: DataFrame, shared) -> np.ndarray:
     for term, n in docs.select("text").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n")).collect():
         counts[term] = n
     steps = max(counts[-1], 1)
-    return np.where(counts[:-1] > COMMON * steps, 0, np.log((steps + 1) / (counts[:-1] + 1)))
+    weights = np.where(counts[:-1] > COMMON * steps, 0, np.log((steps + 1) / (counts[:-1] + 1)))
+    for item in shared.value.items:
+        if (weights[item.terms] > LITTLE).mean() < 0.5:
+            weights[item.terms] = np.maximum(weights[item.terms], LITTLE)
+    return weights
 
 
 def _latent_basis(spark: SparkSession, model: Benchmark, rounds: int = 2) -> np.ndarray:
@@ -206,8 +206,8 @@ def prepare_benchmark(docs: DataFrame, items: DataFrame, text_column: str = "tex
     """Benchmarks of at most ``most_items`` items each, so that each can be held by every task.
 
     An item's answer is in ``answer_column``, or else its last ``answer_words`` words. Items without
-    words are left out; repeated items are kept. Words in over a tenth of all steps of ``docs`` weigh
-    nothing in latent vectors; items made of such words are found by their runs.
+    words are left out; repeated items and NULL ids are kept. Words in over a tenth of all steps of ``docs``
+    weigh little or nothing in latent vectors.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(text_column).alias("text"))
@@ -245,10 +245,12 @@ def _near_passages(model: Benchmark, words: Words, terms: np.ndarray, cosine: fl
         inside = text[j : j + first[-1]] == text[: first[-1]]
         windows[inside] += sums[j : j + first[-1]][inside]
     windows /= np.maximum(np.linalg.norm(windows, axis=1, keepdims=True), 1e-12)
-    near = windows @ model.latent.T
-    for window, passage in np.argwhere(near >= cosine).tolist():
-        own, (number, offset) = int(text[window]), model.passages[passage]
-        yield own, number, int(words.first[own]) + (window - int(first[own])) * STEP - offset, float(near[window, passage])
+    part = max(PAIRS // len(model.latent), 1)
+    for begin in range(0, len(windows), part):
+        near = windows[begin : begin + part] @ model.latent.T
+        for window, passage in np.argwhere(near >= cosine).tolist():
+            own, (number, offset) = int(text[begin + window]), model.passages[passage]
+            yield own, number, int(words.first[own]) + (begin + window - int(first[own])) * STEP - offset, float(near[window, passage])
 
 
 def _same_runs(model: Benchmark, words: Words, terms: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
@@ -291,9 +293,9 @@ def search(model: Benchmark, words: Words, cosine: float, most: float, some: flo
 
 
 def find_contamination(docs: DataFrame, benchmarks: list[Benchmark], cosine: float = 0.65, most: float = 0.6, some: float = 0.45, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """One row for each document and benchmark item it contains: the document's id, ``item_id``,
-    ``cosine`` (0 if only a run of unchanged words led to the item), ``shared`` (the part of the item's words that stand there in order), ``answer`` (whether
-    its answer does) and ``near_word`` (where, counted in words from 0).
+    """One row for each document and benchmark item it contains: the document's id, ``item_id`` (as text),
+    ``cosine`` (0 if only a run of unchanged words led to the item), ``shared`` (the part of the item's words
+    that stand there in order), ``answer`` (whether its answer does) and ``near_word`` (where, in words from 0).
 
     A pair counts if ``shared`` is at least ``most``, or at least ``some`` with the answer. NULL and
     empty texts contain nothing. Rows of ``docs`` that are repeated give repeated rows; other columns are
@@ -313,7 +315,8 @@ def find_contamination(docs: DataFrame, benchmarks: list[Benchmark], cosine: flo
                     rows = list(search(shared.value, words, cosine, most, some))
                     if rows:
                         own, item, *rest = zip(*rows, strict=True)
-                        names_of = pa.array([str(shared.value.items[i].item_id) for i in item])
+                        ids = [shared.value.items[i].item_id for i in item]
+                        names_of = pa.array([None if i is None else str(i) for i in ids], pa.string())
                         yield pa.RecordBatch.from_arrays([batch.column(0)[row:to].take(pa.array(own)), names_of, *map(pa.array, rest)], names)
 
         found = found.union(texts.mapInArrow(look, found.schema))

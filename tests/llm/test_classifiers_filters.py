@@ -120,3 +120,27 @@ def test_url_rules(spark):
     got = {r.page_id: r for r in judge_urls(pages).collect()}
     assert {i: got[i].rule for i in got} == {i: rule for i, _, rule in rows}
     assert (got[1].host, got[1].path, got[1].verdict, got[5].verdict, got[3].host) == ("a.example.net", "/en/x", "allow", "block", "")
+
+
+def test_mined_filters_decide_and_deep_paths_are_mined_quickly(spark):
+    # Addresses made up for the test. All pages of "shop" that a rule decides are blocked; its others follow.
+    deep = "/".join(f"part{i}" for i in range(20))
+    urls = [f"http://shop{i}.net/{deep}/{i}" for i in range(300)] + [f"http://a{i}.example.net/en/{i}" for i in range(300)]
+    urls += [f"http://b{i}.com/x/part7/{i}" for i in range(5)] + [f"http://c{i}.com/en/{i}" for i in range(5)] + ["http://d.com/other"]
+    pages = spark.createDataFrame([(i, u) for i, u in enumerate(urls)], "page_id long, url string")
+    got = {r.page_id: (r.verdict, r.rule, r["filter"]) for r in judge_urls(pages, default="none").collect()}
+    assert all(got[i] == ("block", None, got[600][2]) and "part7|" in got[i][2] for i in range(600, 605))
+    assert all(got[i] == ("allow", None, "host:example|path:en") for i in range(605, 610)) and got[610] == ("none", None, None)
+
+
+def test_paraphrases_made_of_common_words_are_found_and_ids_may_be_null(spark):
+    # Texts made up for the test; the twelve words of the item stand in most parts of every text.
+    choose = random.Random(9)
+    common = [f"w{c}" for c in "abcdefghijkl"]
+    item = [choose.choice(common) for _ in range(40)]
+    changed = [w if i % 5 else "other" for i, w in enumerate(item)]
+    rare = lambda n: [choose.choice("xyz") + str(choose.randrange(10_000)) for _ in range(n)]
+    texts = [" ".join(w for pair in zip(rare(60), choose.choices(common, k=60), strict=True) for w in pair) for _ in range(80)]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate([*texts, " ".join(rare(40) + changed + rare(40))])], "doc_id long, text string")
+    benchmark = prepare_benchmark(docs, spark.createDataFrame([(None, " ".join(item)), (2, " ".join(rare(30)))], "item_id long, text string"))
+    assert [(r.doc_id, r.item_id) for r in find_contamination(docs, benchmark).collect()] == [(80, None)]
