@@ -28,6 +28,9 @@ from adlens.llm.token_counts import tokenizer_text
 from adlens.llm.words import NOT_SPACE, Words, WordSlots, blocks
 
 BITS = 32
+#: Letters of words, and ids of texts, that are worked on at once.
+LETTERS = IDS = 1 << 18
+BLOCK_BYTES = 1 << 19
 
 
 class TokenAutomaton:
@@ -73,23 +76,21 @@ class TokenAutomaton:
         self._name_tokens({text: i for text, i in vocab.items() if i not in dead}, suffix)
 
     def _name_tokens(self, live: dict[str, int], suffix: str) -> None:
-        """A table that finds tokens letter by letter: from a node (what was read) and a letter to the next
-        node, and the token that each node names within a word and at its end. Node 0 leads nowhere."""
+        """Tables that find tokens letter by letter: from a node (what was read) and a letter to the next node,
+        and the token that each node names within a word and at its end."""
         final = {text.removesuffix(suffix): i for text, i in live.items() if text.endswith(suffix)}
         inner = {text: i for text, i in live.items() if not suffix or not text.endswith(suffix)}
         letters = sorted({c for text in [*final, *inner] for c in text})
         self.letter = np.full(ord(letters[-1]) + 1, -1)
         self.letter[[ord(c) for c in letters]] = np.arange(len(letters))
-        nodes = {"": 1}
+        nodes = {"": 0}
         for text in [*final, *inner]:
             for n in range(1, len(text) + 1):
-                nodes.setdefault(text[:n], len(nodes) + 1)
-        self.next = np.zeros((len(nodes) + 1, len(letters)), np.int32)
-        self.inner, self.final = np.full(len(nodes) + 1, -1), np.full(len(nodes) + 1, -1)
-        for text, node in nodes.items():
-            if text:
-                self.next[nodes[text[:-1]], self.letter[ord(text[-1])]] = node
-            self.inner[node], self.final[node] = inner.get(text, -1), final.get(text, -1)
+                nodes.setdefault(text[:n], len(nodes))
+        self.inner, self.final = (np.array([names.get(text, -1) for text in nodes], np.int32) for names in (inner, final))
+        steps = np.array([nodes[text[:-1]] << BITS | self.letter[ord(text[-1])] for text in nodes if text])
+        order = np.argsort(steps)
+        self.steps, self.leads = steps[order], (order + 1).astype(np.int32)
 
     def follows(self, last: np.ndarray, token: np.ndarray) -> np.ndarray:
         """Whether an arc for each ``token`` leaves the state after the token ``last``."""
@@ -99,15 +100,24 @@ class TokenAutomaton:
 
     def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The labels of all words' paths, one after another, and how many each (non-empty) word has."""
+        ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)))
+        cuts = np.unique(np.searchsorted(ends, np.arange(0, ends[-1] + LETTERS, LETTERS))) if words else []
+        found = [self._encode(words[low:high]) for low, high in zip(cuts, [*cuts[1:], len(words)], strict=True) if high > low]
+        ids, counts = zip(*found, strict=True) if found else ((), ())
+        return np.concatenate([np.zeros(0, np.int32), *ids]), np.concatenate([np.zeros(0, np.int64), *counts])
+
+    def _encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         length = np.fromiter(map(len, words), np.int64, len(words))
         codes = self.letter[np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)]
         starts = np.cumsum(length) - length
         stop, offset = np.repeat(starts + length, length), np.arange(len(codes)) - np.repeat(starts, length)
         # Every token that stands anywhere: where it begins, its last letter, and itself.
-        at, node, depth, found = np.arange(len(codes)), np.ones(len(codes), np.int64), 0, []
+        at, node, depth, found = np.arange(len(codes)), np.zeros(len(codes), np.int64), 0, []
         while len(at):
-            node = self.next[node, codes[at + depth]]
-            at, node = at[node > 0], node[node > 0]
+            step = node << BITS | codes[at + depth]
+            to = np.minimum(np.searchsorted(self.steps, step), len(self.steps) - 1)
+            known = self.steps[to] == step
+            at, node = at[known], self.leads[to[known]].astype(np.int64)
             ends = at + depth + 1 == stop[at]
             token = np.where(ends, self.final[node], self.inner[node])
             found.append(np.stack([at, at + depth, token])[:, token >= 0])
@@ -132,7 +142,7 @@ class TokenAutomaton:
             path[at] = True
             at = came[at]
             at = at[offset[at] > 0] - 1
-        return last[path], np.add.reduceat(path, starts, dtype=np.int64) if len(words) else length
+        return last[path].astype(np.int32), np.add.reduceat(path, starts, dtype=np.int64)
 
 
 class AutomatonTokenizer:
@@ -181,7 +191,7 @@ class AutomatonTokenizer:
             owner = np.concatenate([np.array(owner, np.int64), np.array(plain)[np.searchsorted(spaces, begins)]])
         ids, lengths = self.automaton.encode(pieces)
         owner = np.repeat(np.asarray(owner, np.int64), lengths)
-        return ids[np.argsort(owner, kind="stable")].astype(np.int32), np.bincount(owner, minlength=len(words))
+        return ids[np.argsort(owner, kind="stable")], np.bincount(owner, minlength=len(words))
 
     def encode(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after another, and where each text begins and the last one ends."""
@@ -201,7 +211,7 @@ tokenizer = lru_cache(maxsize=1)(AutomatonTokenizer)
 
 def _encode_batches(text, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for row, to, words in blocks(batch.column(1), NOT_SPACE):
+        for row, to, words in blocks(batch.column(1), NOT_SPACE, block_bytes=BLOCK_BYTES):
             ids, begins = tokenizer(text.value).encode(words)
             lists = pa.ListArray.from_arrays(pa.array(begins, pa.int32()), pa.array(ids))
             yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, to - row), lists], ["id", "token_ids"])
@@ -233,9 +243,14 @@ def arc_labels(text: str) -> pa.Array:
 
 def _decode_batches(text, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        lists = batch.column(1)
-        labels = pa.ListArray.from_arrays(pc.subtract(lists.offsets, lists.offsets[0]), arc_labels(text.value).take(lists.flatten()))
-        yield pa.RecordBatch.from_arrays([*batch.columns, pc.binary_join(labels, " ")], [*batch.schema.names, "decoded"])
+        ends, row = batch.column(1).offsets.to_numpy(), 0
+        while row < len(batch):
+            to = max(row + 1, int(np.searchsorted(ends, ends[row] + IDS, "right")) - 1)
+            ids = batch.column(1).slice(row, to - row).flatten()
+            labels = pa.ListArray.from_arrays(pa.array(ends[row : to + 1] - ends[row]), arc_labels(text.value).take(ids))
+            columns = [c.slice(row, to - row) for c in batch.columns]
+            yield pa.RecordBatch.from_arrays([*columns, pc.binary_join(labels, " ")], [*batch.schema.names, "decoded"])
+            row = to
 
 
 def decode_ids(encoded: DataFrame, id_column: str = "doc_id", file: str | None = None) -> DataFrame:
