@@ -4,7 +4,8 @@
     python -m adlens run JOB --tables DIR --output PATH [--format parquet] [--mode errorifexists]
     python -m adlens write-text JOB --tables DIR --output PATH               (text lines)
     python -m adlens report-table TABLE --tables DIR --reports ROOT          (append to rpt_*)
-    python -m adlens report-table TABLE --tables DIR --jdbc URL              (append to a database table)
+    python -m adlens report-table TABLE --tables DIR --jdbc URL [--user NAME] [--password-variable NAME]
+                                  [--mode append]                            (append to a database table)
     python -m adlens ingest --input RAW_TEXT --output PARQUET
     python -m adlens publish-apps --tables DIR --lookup ROOT
     python -m adlens build-districts --tables DIR --dictionary ROOT
@@ -17,6 +18,7 @@ The cluster's session settings apply; iterative and streaming jobs write to
 from __future__ import annotations
 
 import argparse
+import os
 import sys
 
 from adlens.session import build_session
@@ -38,6 +40,9 @@ def _parser() -> argparse.ArgumentParser:
     target = rt.add_mutually_exclusive_group(required=True)
     target.add_argument("--reports")
     target.add_argument("--jdbc")
+    rt.add_argument("--user", help="database user")
+    rt.add_argument("--password-variable", help="environment variable that holds the database password")
+    rt.add_argument("--mode", default="append", choices=["errorifexists", "append", "overwrite", "ignore"])
     wt = sub.add_parser("write-text", help="write a job's result as text lines")
     wt.add_argument("job")
     wt.add_argument("--tables", required=True)
@@ -77,9 +82,11 @@ def main(argv: list[str] | None = None) -> int:
         from adlens.sources import sinks
 
         if args.jdbc:
-            sinks.write_report_jdbc(REPORT_TABLES[args.table](spark, args.tables), args.jdbc, args.table)
+            login = {"user": args.user, "password": os.environ[args.password_variable] if args.password_variable else None}
+            login = {key: value for key, value in login.items() if value is not None}
+            sinks.write_report_jdbc(REPORT_TABLES[args.table](spark, args.tables), args.jdbc, args.table, args.mode, login)
         else:
-            run_report_table(spark, args.tables, args.table, args.reports)
+            run_report_table(spark, args.tables, args.table, args.reports, args.mode)
     elif args.command == "write-text":
         from adlens.plans.catalog import TEXT_WRITERS
 

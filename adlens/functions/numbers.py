@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from adlens.functions.text import col, trim_whitespace
 
 STRICT_INT = r"\A[+-]?[0-9]+\z"
+PLAIN_DOUBLE = r"\A *[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[dDfF]?|NaN|Infinity) *\z"
 DECIMAL_OR_SCIENTIFIC = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
@@ -29,6 +30,12 @@ def lenient_int(c: str | Column) -> Column:
     return F.coalesce(strict_int(c), F.lit(0))
 
 
+def plain_double(c: str | Column) -> Column:
+    """Whether a text is, spaces around it aside, a decimal or scientific number with an optional final ``d``
+    or ``f``, or ``NaN`` or ``Infinity`` in just these letters. ``any_double`` also reads other spellings."""
+    return col(c).rlike(PLAIN_DOUBLE)
+
+
 def any_double(c: str | Column) -> Column:
     """What a Java-style double parser accepts, else NULL."""
     return col(c).try_cast("double")

@@ -8,12 +8,12 @@ placeholder ID shared by a third of all rows) costs one row per edge.
 Minima are grouped aggregations with partial aggregates. Both sides of the
 joins are shuffled, so adaptive skew-join handling splits a hub's edges.
 
-Each round's edges are written as a Parquet table in a fresh folder under
-the cluster's ``spark.checkpoint.dir`` and read back, which cuts the lineage
-(a lost executor's work is recomputed from the last round only) and costs
-one job per round; the previous round's folder is then removed. Every round
-is materialized because it reads its input twice (the edges and their
-minima): chaining rounds unmaterialized would recompute earlier rounds.
+The edges after each of the two steps are written as a Parquet table in a
+fresh folder under the cluster's ``spark.checkpoint.dir`` and read back, which
+cuts the lineage (a lost executor's work is recomputed from the last step
+only); the folders before are then removed. Every step is materialized because
+the next one reads it twice (the edges and their minima): left unwritten, each
+step would repeat the joins of those before it.
 
 The loop stops at the exact fixed point: when every vertex has at most one
 smaller neighbour and no vertex with a smaller neighbour has a larger one,
@@ -64,9 +64,8 @@ def _small_star(e: DataFrame) -> DataFrame:
     """Link each vertex and its smaller neighbours to the smallest of them."""
     mins = _min_smaller_neighbour(e)
     joined = e.join(mins, e["b"] == mins["node"], "inner")
-    neighbours = joined.where(F.col("a") != F.col("m")).select(F.col("m").alias("a"), F.col("a").alias("b"))
-    selves = mins.select(F.col("m").alias("a"), F.col("node").alias("b"))
-    return neighbours.unionByName(selves).distinct()
+    # The edge to the smallest neighbour stays; every other one gives way to an edge between the two.
+    return joined.select(F.col("m").alias("a"), F.when(F.col("a") == F.col("m"), F.col("b")).otherwise(F.col("a")).alias("b")).distinct()
 
 
 def _is_star_forest(e: DataFrame) -> bool:
@@ -96,7 +95,9 @@ def connected_components(
     folder = work_folder(spark, "components")
     e = write_and_reload(_normalise(edges), f"{folder}/round=0")
     for n in range(1, max_rounds + 1):
-        e = write_and_reload(_small_star(_large_star(e)), f"{folder}/round={n}")
+        large = write_and_reload(_large_star(e), f"{folder}/large={n}")
+        e = write_and_reload(_small_star(large), f"{folder}/round={n}")
+        remove_own_folder(spark, f"{folder}/large={n}")
         remove_own_folder(spark, f"{folder}/round={n - 1}")
         if _is_star_forest(e):
             break

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from adlens.functions.geo import in_box, with_geohash
 from adlens.functions.tags import tags_business
-from adlens.functions.text import is_blank
+from adlens.functions.text import STRICT_JSON, is_blank
 from adlens.operators.joins import lookup_join
 
 # The geocoder reply fields read: status, result.business, result.pois[].tag.
@@ -59,7 +59,7 @@ def _parsed_reply() -> tuple[Column, Column]:
     body = F.col("body")
     inner = F.when(body.rlike(JSONP_WRAPPER), F.regexp_extract(body, JSONP_WRAPPER, 1)).otherwise(body)
     # As the only element of an array, a body with anything after its object is malformed.
-    elements = F.from_json(F.concat(F.lit("["), inner, F.lit("]")), T.ArrayType(REPLY_SCHEMA), {"allowSingleQuotes": "false"})
+    elements = F.from_json(F.concat(F.lit("["), inner, F.lit("]")), T.ArrayType(REPLY_SCHEMA), STRICT_JSON)
     parsed = F.when(F.size(elements) == 1, F.get(elements, F.lit(0)))
     return parsed, F.coalesce((F.col("http_status") == 200) & (parsed["status"] == 0), F.lit(False))
 

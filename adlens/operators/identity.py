@@ -24,9 +24,10 @@ from adlens.operators.tagging import base_tags, dictionary_names, event_tag_rows
 from adlens.session import work_folder, write_and_reload
 
 
-def row_ids(events: DataFrame, keep: tuple[str, ...] = ("sessionid",)) -> DataFrame:
-    """Rows that carry an ID: ``*keep, user_ids`` (non-empty array)."""
-    return events.select(*keep, all_user_ids().alias("user_ids")).where(F.size("user_ids") > 0)
+def row_ids(events: DataFrame, keep: tuple[str, ...] = ("sessionid",), all_rows: bool = False) -> DataFrame:
+    """Rows that carry an ID: ``*keep, user_ids`` (non-empty array), or ``all_rows``."""
+    rows = events.select(*keep, all_user_ids().alias("user_ids"))
+    return rows if all_rows else rows.where(F.size("user_ids") > 0)
 
 
 def identity_edges(events: DataFrame) -> DataFrame:
@@ -56,9 +57,8 @@ def identity_vertices(events: DataFrame, dictionary: DataFrame, stop_words: Data
     Keyword stop words are removed with one join on the exploded keywords,
     after which each row is reassembled by a row key taken at the scan.
     """
-    # The key is taken before any join: on the scan, or after the scan's
-    # round-robin spread, which sorts before distributing and so assigns the
-    # same rows to the same partitions on a retry.
+    # The key is taken on the scan, before any join, so a retried task gives
+    # its rows the same keys.
     keyed = row_ids(events, keep=tuple(_TAG_INPUTS)).withColumn("row_key", F.monotonically_increasing_id())
     names, stop_keys = small_sides(dictionary_names(dictionary), stop_word_keys(stop_words))
     ev = keyed.join(names, "appid", "left")

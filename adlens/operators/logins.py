@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adlens.functions.numbers import decimal_number, strict_int
-from adlens.functions.text import is_blank, trim_whitespace
+from adlens.functions.text import STRICT_JSON, is_blank, trim_whitespace
 
 LOGIN_FIELDS = ["terminal", "province", "status", "money", "amount"]
 # A field's bare JSON number; in quotes, the reader keeps its text as written.
@@ -26,7 +26,7 @@ def _parsed(lines: DataFrame, column: str = "line") -> DataFrame:
     # The reader stops after the first JSON value. Read as the only element of
     # an array, a line with anything after its object is malformed.
     quoted = F.regexp_replace(text, BARE_NUMBER, '$1"$2"')
-    elements = F.from_json(F.concat(F.lit("["), quoted, F.lit("]")), T.ArrayType(LOGIN_SCHEMA), {"allowSingleQuotes": "false"})
+    elements = F.from_json(F.concat(F.lit("["), quoted, F.lit("]")), T.ArrayType(LOGIN_SCHEMA), STRICT_JSON)
     good = F.col("text").rlike(r"(?s)\A\{.*\}\z") & (F.size("elements") == 1) & F.get("elements", F.lit(0)).isNotNull()
     return (
         lines.select(F.col(column).alias("line"), text.alias("text"), elements.alias("elements"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adlens.operators.joins import small_side
@@ -30,6 +30,22 @@ def profile_rollup(profile_days: DataFrame) -> DataFrame:
     )
 
 
+def profile_changes(stored: DataFrame, batches: DataFrame) -> DataFrame:
+    """``upsert_no, user_id, day, tag, old_weight, new_weight`` for each tag that a batch of ``batches`` adds,
+    changes or removes, batches being upserted into ``stored`` by rising ``upsert_no``.
+
+    A profile (``user_id, day, tags``, unique in a batch) meets only the one it replaces: its tags are sent to its
+    own batch as new and to the next batch that replaces it as old. NULL tags and weights are ignored.
+    """
+    profiles = batches.select("user_id", "day", "upsert_no", "tags").unionByName(stored.select("user_id", "day", "tags"), allowMissingColumns=True)
+    versions = Window.partitionBy("user_id", "day").orderBy(F.asc_nulls_first("upsert_no"))
+    tags = profiles.withColumn("next", F.lead("upsert_no").over(versions)).select("user_id", "day", "upsert_no", "next", F.inline("tags"))
+    weights = tags.where("tag is not null and weight is not null")
+    old, new = (weights.where(f"{at} is not null").select(F.col(at).alias("upsert_no"), "user_id", "day", "tag", F.col("weight").alias(name)) for at, name in (("next", "old_weight"), ("upsert_no", "new_weight")))
+    both = new.unionByName(old, allowMissingColumns=True).groupBy("upsert_no", "user_id", "day", "tag")
+    return both.agg(F.sum("old_weight").alias("old_weight"), F.sum("new_weight").alias("new_weight")).where(~F.col("old_weight").eqNullSafe(F.col("new_weight")))
+
+
 def approx_distinct_by(rows: DataFrame, key: str, value: str, name: str, rsd: float = HLL_RSD) -> DataFrame:
     """``key, name``: HyperLogLog++ estimate of distinct non-NULL ``value`` per key.
 

@@ -150,7 +150,30 @@ def request_day() -> Column:
     return F.when(t.rlike(REQUEST_TIME), F.to_date(parsed))
 
 
+def request_seconds() -> Column:
+    """Seconds of ``requestdate`` since 1970 by its own clock (it has no time zone), NULL as in ``request_day``."""
+    clock = [F.substring("requestdate", at, 2).cast("int") for at in (12, 15, 18)]
+    return F.when(request_day().isNotNull(), F.unix_date(request_day()).cast("long") * 86_400 + clock[0] * 3600 + clock[1] * 60 + clock[2])
+
+
 def funnel_by_day(events: DataFrame) -> DataFrame:
     """Standard funnel per (request day, province)."""
     dated = events.select(request_day().alias("day"), "provincename", *FUNNEL_INPUTS)
     return funnel_report(dated, ["day", "provincename"])
+
+
+SUBTOTAL_KEYS = ["provincename", "cityname", "ispname", "networkmannername"]
+
+
+def funnel_subtotals(events: DataFrame) -> DataFrame:
+    """The standard funnel by none, one or both of province and city, each with and without carrier and network.
+
+    ``level`` names the columns that a row is grouped by; the others are NULL. Rows are summed at the finest level
+    first, so only its few groups are repeated for the twelve levels.
+    """
+    regions = [SUBTOTAL_KEYS[:n] for n in range(3)]
+    levels = [[*region, *isp, *network] for region in regions for isp in ([], ["ispname"]) for network in ([], ["networkmannername"])]
+    finest = funnel_report(events, SUBTOTAL_KEYS)
+    level = F.concat_ws(",", *[F.when(F.grouping(key) == 0, F.lit(key)) for key in SUBTOTAL_KEYS])
+    sums = finest.groupingSets(levels, *SUBTOTAL_KEYS).agg(level.alias("level"), *[F.sum(m).alias(m) for m in MEASURES])
+    return sums.select("level", *SUBTOTAL_KEYS, *MEASURES)

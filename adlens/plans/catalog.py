@@ -6,12 +6,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adlens.plans import apps, geo, identity, ingest, logins, model, reports, sketches, sql, tags
+from adlens.plans import apps, geo, identity, ingest, logins, model, people, reports, sketches, sql, tags
 from adlens.streaming import jobs as streams
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = [reports, apps, tags, sketches, model, identity, geo, logins, ingest, sql]
+_MODULES = [reports, apps, tags, sketches, model, identity, people, geo, logins, ingest, sql]
 _STREAMS = ["region_counts_stream", "funnel_by_region_stream", "login_terminal_counts_stream", "user_profiles_stream"]
 
 

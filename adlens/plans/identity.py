@@ -327,16 +327,19 @@ SELECT user_id, day, arg_max(tags, upsert_no) AS tags FROM (
 ) GROUP BY user_id, day
 """
 
-_LINKED_IDS_SQL = f"""
+LINKED_IDS_SQL = f"""
 SELECT e.*, list_filter({all_ids_sql()}, lambda x: NOT list_contains(p.shared, x)) AS ids
 FROM ad_log e CROSS JOIN (SELECT coalesce(list(id), []) AS shared FROM ({SHARED_DEVICE_IDS_SQL})) p
 """
-_LINKED_EDGES_SQL = f"SELECT DISTINCT ids[1] AS src, unnest(ids) AS dst FROM ({_LINKED_IDS_SQL}) WHERE len(ids) > 0"
+_LINKED_EDGES_SQL = f"SELECT DISTINCT ids[1] AS src, unnest(ids) AS dst FROM ({LINKED_IDS_SQL}) WHERE len(ids) > 0"
+
+#: Each ID but placeholders with the smallest ID of its person.
+LINKED_PEOPLE_SQL = _components_sql(_LINKED_EDGES_SQL, f"SELECT DISTINCT dst AS id FROM ({_LINKED_EDGES_SQL})")
 
 CAMPAIGN_REACH_FREQUENCY_SQL = f"""
-WITH people AS ({_components_sql(_LINKED_EDGES_SQL, f"SELECT DISTINCT dst AS id FROM ({_LINKED_EDGES_SQL})")}),
+WITH people AS ({LINKED_PEOPLE_SQL}),
 seen AS (
-  SELECT e.adorderid, p.component, count(*) AS frequency FROM ({_LINKED_IDS_SQL}) e JOIN people p ON p.id = e.ids[1]
+  SELECT e.adorderid, p.component, count(*) AS frequency FROM ({LINKED_IDS_SQL}) e JOIN people p ON p.id = e.ids[1]
   WHERE requestmode = 2 AND iseffective = 1 AND adorderid <> 0 GROUP BY 1, 2
 )
 SELECT adorderid, frequency, count(*) AS people FROM seen GROUP BY 1, 2

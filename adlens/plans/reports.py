@@ -10,15 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adlens.operators import reports as R
+from adlens.operators.prices import unusual_win_prices as win_prices
 from adlens.plans.sqltext import EXCLUSIVE_MEASURES, STANDARD_MEASURES
 from adlens.sources import sinks
 from adlens.sources.tables import read_ad_log
 
 
-
 def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    # Count and funnel reports do little work per row before their partial
-    # aggregate, so the scan is not spread.
     return read_ad_log(spark, tables_dir)
 
 
@@ -121,6 +119,16 @@ def funnel_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.funnel_by_day(_events(spark, tables_dir))
 
 
+def funnel_subtotals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The funnel with all subtotals over region, carrier and network."""
+    return R.funnel_subtotals(_events(spark, tables_dir))
+
+
+def unusual_win_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours in which ads in a province were won at prices far from those of the day before."""
+    return win_prices(_events(spark, tables_dir))
+
+
 # Report jobs that are delivered as report tables, with their table names.
 REPORT_TABLES = {
     "rpt_pc_count": region_count_report,
@@ -182,3 +190,29 @@ SELECT CASE WHEN regexp_full_match(requestdate, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}
 FROM ad_log GROUP BY 1, 2
 """
 
+FUNNEL_SUBTOTALS_SQL = f"""
+SELECT concat_ws(',', CASE WHEN grouping(provincename) = 0 THEN 'provincename' END, CASE WHEN grouping(cityname) = 0 THEN 'cityname' END,
+                 CASE WHEN grouping(ispname) = 0 THEN 'ispname' END, CASE WHEN grouping(networkmannername) = 0 THEN 'networkmannername' END) AS level,
+  provincename, cityname, ispname, networkmannername, {STANDARD_MEASURES}
+FROM ad_log GROUP BY ROLLUP (provincename, cityname), CUBE (ispname, networkmannername)
+HAVING count(*) > 0
+"""
+
+#: A request's time as DuckDB reads it, NULL unless it is exactly YYYY-MM-DD HH:MM:SS.
+REQUEST_TIME_SQL = """
+CASE WHEN regexp_full_match(requestdate, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+     THEN try_strptime(requestdate, '%Y-%m-%d %H:%M:%S') END
+"""
+UNUSUAL_WIN_PRICES_SQL = f"""
+WITH w AS (
+  SELECT provincename AS p, left(requestdate, 13) AS hour, date_trunc('hour', {REQUEST_TIME_SQL}) AS t, winprice AS x FROM ad_log
+  WHERE iswin = 1 AND isfinite(winprice) AND {REQUEST_TIME_SQL} IS NOT NULL
+),
+h AS (SELECT p, hour, t, count(*) AS wins FROM w GROUP BY ALL),
+e AS (SELECT h.p, h.t, w.x FROM h JOIN w ON h.p IS NOT DISTINCT FROM w.p AND w.t < h.t AND w.t >= h.t - INTERVAL 24 HOUR),
+u AS (SELECT p, t, median(x) AS usual FROM e GROUP BY ALL HAVING count(*) >= 20),
+s AS (SELECT u.p, u.t, u.usual, median(abs(e.x - u.usual)) AS spread FROM u JOIN e ON u.p IS NOT DISTINCT FROM e.p AND u.t = e.t GROUP BY ALL),
+f AS (SELECT s.p, s.t, usual, spread, count(*) FILTER (WHERE abs(w.x - usual) > 5 * spread) AS unusual
+      FROM s JOIN w ON s.p IS NOT DISTINCT FROM w.p AND s.t = w.t GROUP BY ALL)
+SELECT h.p AS provincename, h.hour, h.wins, f.usual, f.spread, f.unusual FROM h LEFT JOIN f ON h.p IS NOT DISTINCT FROM f.p AND h.t = f.t
+"""

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.functions.numbers import any_double, lenient_double, lenient_int, strict_int
+from adlens.functions.numbers import lenient_double, lenient_int, plain_double, strict_int
 from adlens.sources.schema import AD_LOG_COLUMNS, AD_LOG_FIELD_COUNT
 
 _PARSERS = {"string": lambda c: c, "int": lenient_int, "double": lenient_double}
@@ -41,13 +41,13 @@ def parse_ad_log_lines(lines: DataFrame, column: str = "line") -> DataFrame:
 
 def ingest_audit(lines: DataFrame, column: str = "line") -> DataFrame:
     """``column_name, empty, unreadable`` per ad-log column: how many fields of
-    the kept lines are empty, and how many others ingest turns into 0 because
-    they are no number of the column's type. One pass over the lines."""
-    readers = {"int": strict_int, "double": any_double}
+    the kept lines are empty, and how many others are no plainly written
+    number of the column's type (ingest turns nearly all of these into 0). One pass over the lines."""
+    readable = {"int": lambda c: strict_int(c).isNotNull(), "double": plain_double}
     counts = []
     for i, (name, kind) in enumerate(AD_LOG_COLUMNS):
         field = F.col("f")[i]
-        unreadable = F.count_if((field != "") & readers[kind](field).isNull()) if kind in readers else F.lit(0).cast("long")
+        unreadable = F.count_if((field != "") & ~readable[kind](field)) if kind in readable else F.lit(0).cast("long")
         counts.append(F.struct(F.lit(name).alias("column_name"), F.count_if(field == "").alias("empty"), unreadable.alias("unreadable")))
     return split_valid_lines(lines, column).agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
 

@@ -159,9 +159,12 @@ def _next_version(spark: SparkSession, root: str) -> int:
 
 
 def seed_profile_store(spark: SparkSession, root: str, profiles: DataFrame) -> None:
-    """Create the store from existing ``user_id, day, tags`` rows (version 0
-    of every day). Fails if the store exists."""
-    profiles.select("user_id", "tags", "day").write.mode("errorifexists").partitionBy("day").parquet(f"{root.rstrip('/')}/{VERSION}=0")
+    """Create the store from existing ``user_id, day, tags`` rows. Fails if the store exists. What an earlier
+    try left unfinished is neither read nor written to, so it can be run again."""
+    if profile_store_exists(spark, root):
+        raise FileExistsError(f"a profile store exists at {root}")
+    version = _next_version(spark, root)
+    profiles.select("user_id", "tags", "day").write.mode("errorifexists").partitionBy("day").parquet(f"{root.rstrip('/')}/{VERSION}={version}")
 
 
 def upsert_profiles(spark: SparkSession, root: str, profiles: DataFrame) -> int:

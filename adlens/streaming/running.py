@@ -22,12 +22,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.session import remove_own_folder
-from adlens.sources.sinks import VERSION, read_latest
+from adlens.sources.sinks import VERSION, folders, read_latest
 
 BATCH = "batch"
 
@@ -100,13 +99,17 @@ def _base_root(output_root: str) -> str:
 
 
 def _latest_base(spark: SparkSession, output_root: str) -> tuple[DataFrame | None, int]:
-    base_root = _base_root(output_root)
-    try:
-        bases = spark.read.parquet(base_root)
-    except AnalysisException:
+    """The finished base that holds the most batches, and the last of these."""
+    done = [name for name, finished in folders(spark, _base_root(output_root), f"{UPTO}=").items() if finished]
+    if not done:
         return None, -1
-    upto = bases.agg(F.max(UPTO)).first()[0]
-    return bases.where(F.col(UPTO) == upto).drop(UPTO), upto
+    name = max(done, key=_last_batch)
+    return spark.read.parquet(f"{_base_root(output_root)}/{UPTO}={name}"), _last_batch(name)
+
+
+def _last_batch(name: str) -> int:
+    """The batch that a base's folder names; a further try at it carries its number after a dot."""
+    return int(name.split(".")[0])
 
 
 def _current_rows(spark: SparkSession, output_root: str) -> tuple[DataFrame, int]:
@@ -139,10 +142,13 @@ def compact_partial_aggregates(
     ``<output_root>_base/upto=<last batch>``; returns that batch id.
 
     Nothing is overwritten: readers keep using the previous base until the
-    new one is complete, and then read only the batches after it. Removing
-    folded batches is left to the storage retention policy.
+    new one is complete, and then read only the batches after it. A base whose
+    write was cut short is never read, and can be written anew. Removing folded
+    batches is left to the storage retention policy.
     """
     rows, last = _current_rows(spark, output_root)
     totals = rows.groupBy(*keys).agg(*[F.sum(c).cast("bigint").alias(c) for c in sums])
-    totals.write.mode("errorifexists").parquet(f"{_base_root(output_root)}/{UPTO}={last}")
+    tries = [name for name in folders(spark, _base_root(output_root), f"{UPTO}=") if _last_batch(name) == last]
+    name = f"{last}.{len(tries)}" if tries else str(last)
+    totals.write.mode("errorifexists").parquet(f"{_base_root(output_root)}/{UPTO}={name}")
     return last

@@ -3,6 +3,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from adlens.__main__ import main
 from adlens.functions.funnel import MEASURES
@@ -32,11 +33,16 @@ def test_report_table_appends(spark, sf001, scratch):
 
 
 def test_report_table_goes_to_a_database(sf001, monkeypatch):
-    """No database here: what would be sent to it is looked at instead."""
+    """No database here: what Spark's writer would get is looked at instead. The login is made up."""
     sent = []
-    monkeypatch.setattr(sinks, "write_report_jdbc", lambda report, url, table: sent.append((report.columns[0], url, table)))
-    main(["report-table", "rpt_device", "--tables", sf001, "--jdbc", "jdbc:made-up"])
-    assert sent == [("devicetype", "jdbc:made-up", "rpt_device")]
+    monkeypatch.setattr(DataFrameWriter, "mode", lambda self, mode: sent.append(mode) or self)
+    monkeypatch.setattr(DataFrameWriter, "jdbc", lambda self, url, table, properties: sent.append((url, table, properties)))
+    monkeypatch.setenv("MADE_UP_PASSWORD", "not a real one")
+    to = ["report-table", "rpt_device", "--tables", sf001, "--jdbc", "jdbc:made-up"]
+    main(to)
+    main([*to, "--user", "reporter", "--password-variable", "MADE_UP_PASSWORD", "--mode", "errorifexists"])
+    login = {"user": "reporter", "password": "not a real one"}
+    assert sent == ["append", ("jdbc:made-up", "rpt_device", {}), "errorifexists", ("jdbc:made-up", "rpt_device", login)]
 
 
 def _lines(folder: str) -> list[str]:

@@ -131,3 +131,26 @@ def test_unified_profiles_conserve_weight(spark, sf001):
     tags = event_tag_rows(with_ids, tagging_dictionary(spark, sf001), read_table(spark, sf001, "stop_words"))
     assert prof.groupBy().sum("weight").first()[0] == tags.count()
     assert prof.groupBy("user_id", "tag").count().where("count > 1").count() == 0
+
+
+def test_the_edges_of_a_hub_are_split_over_tasks(spark, scratch):
+    from adlens.operators.components import _large_star
+
+    spark.range(1, 60_000).selectExpr("1L a", "id + 1 b").union(spark.sql("select 0L, 1L")).repartition(8).write.parquet(scratch + "/edges")
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        linked = _large_star(spark.read.parquet(scratch + "/edges"))
+        assert {r.a for r in linked.collect()} == {0}
+        assert "skew=true" in linked._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)

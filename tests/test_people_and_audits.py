@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from adlens.functions import tags as T
+from adlens.functions.numbers import plain_double
 from adlens.operators import identity as I
 from adlens.operators.geo import geocoding_worklist
 from adlens.operators.profiles import lookalike_scores
@@ -77,6 +78,13 @@ def test_audit_counts_what_ingest_turns_into_zero(spark):
     assert dropped_lines(lines) == 3
 
 
+def test_only_plainly_written_doubles_are_readable(spark):
+    plain = ["1", "-1.5", ".5", "5.", "1e3", " 1.5d ", "NaN", "-Infinity", "2F"]
+    others = ["nan", "inf", "INFINITY", "0x1p3", "1_5", "e3", ".", " ", "1.5dd", "１"]
+    rows = spark.createDataFrame([(x,) for x in plain + others], "x string")
+    assert [r.x for r in rows.where(plain_double("x")).collect()] == plain
+
+
 def test_worklist_leaves_out_answered_points(spark):
     events = ad_rows(spark, [dict(lat="30", long="100")] * 2 + [dict(lat="30.0", long="100"), dict(lat="31", long="100"), dict(lat="99", long="100")])
     replies = spark.createDataFrame([("30.0", "100", 200, '{"status":0}'), ("31", "100", 200, '{"status":0} x'), ("30", "100", 500, '{"status":0}')], "lat string, long string, http_status int, body string")
