@@ -29,7 +29,7 @@ from adlens.llm.words import NOT_SPACE, Words, WordSlots, blocks
 
 BITS = 32
 #: Letters of words, and ids of texts, that are worked on at once.
-LETTERS = IDS = 1 << 18
+LETTERS = IDS = 1 << 17
 BLOCK_BYTES = 1 << 19
 
 
@@ -164,7 +164,7 @@ class AutomatonTokenizer:
         self.special = {text: chr(0xE000 + i) for i, text in enumerate(special)}
         self.special_text = re.compile(f"({'|'.join(map(re.escape, sorted(special, key=len, reverse=True))) or '(?!)'})")
         self.automaton = TokenAutomaton(model["vocab"] | {self.special[s] + suffix: i for s, i in special.items()}, merges, suffix)
-        self.slots = WordSlots()
+        self.slots = WordSlots(500_000)
         self._reset()
 
     def _reset(self) -> None:
@@ -209,48 +209,58 @@ class AutomatonTokenizer:
 tokenizer = lru_cache(maxsize=1)(AutomatonTokenizer)
 
 
-def _encode_batches(text, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+@lru_cache(maxsize=1)
+def arc_labels(text: str) -> pa.Array:
+    """The text of each id. The file must have no decoder of its own: its tokens are joined by spaces."""
+    content = json.loads(text)
+    if content["decoder"]:
+        raise ValueError("only files without a decoder are supported")
+    labels = content["model"]["vocab"] | {t["content"]: t["id"] for t in content["added_tokens"]}
+    by_id = dict(zip(labels.values(), labels, strict=True))
+    return pa.array([by_id.get(i) for i in range(max(by_id) + 1)])
+
+
+def decode_lists(lists: pa.ListArray, labels: pa.Array) -> Iterator[pa.Array]:
+    """The texts of lists of ids, some lists at a time."""
+    ends, row = lists.offsets.to_numpy(), 0
+    while row < len(lists):
+        to = max(row + 1, int(np.searchsorted(ends, ends[row] + IDS, "right")) - 1)
+        found = labels.take(lists.slice(row, to - row).flatten())
+        yield pc.binary_join(pa.ListArray.from_arrays(pa.array(ends[row : to + 1] - ends[row]), found), " ")
+        row = to
+
+
+def _encode_batches(text, with_text: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row, to, words in blocks(batch.column(1), NOT_SPACE, block_bytes=BLOCK_BYTES):
             ids, begins = tokenizer(text.value).encode(words)
             lists = pa.ListArray.from_arrays(pa.array(begins, pa.int32()), pa.array(ids))
-            yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, to - row), lists], ["id", "token_ids"])
+            columns = {"id": batch.column(0).slice(row, to - row), "token_ids": lists}
+            if with_text:
+                columns["decoded"] = pa.concat_arrays(decode_lists(lists, arc_labels(text.value)))
+            yield pa.RecordBatch.from_pydict(columns)
 
 
-def encode_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", file: str | None = None) -> DataFrame:
-    """One row per row of ``docs``: its id and ``token_ids``, those of the whole text.
+def encode_texts(docs: DataFrame, with_text: bool = False, id_column: str = "doc_id", text_column: str = "text", file: str | None = None) -> DataFrame:
+    """One row per row of ``docs``: its id and ``token_ids``, those of the whole text, and on request ``decoded``,
+    the text that they stand for (see ``decode_ids``).
 
     NULL and empty texts have no ids. Repeated rows are encoded each, NULL ids stay, and other columns of
     ``docs``, whatever their names, are not read. ``file`` is the tokenizer file.
     """
     text = tokenizer_text(docs.sparkSession, file)
-    kind = docs.schema[id_column].dataType.simpleString()
+    schema = f"id {docs.schema[id_column].dataType.simpleString()}, token_ids array<int>" + ", decoded string" * with_text
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    encoded = rows.mapInArrow(lambda batches: _encode_batches(text, batches), f"id {kind}, token_ids array<int>")
-    return encoded.withColumnRenamed("id", id_column)
-
-
-@lru_cache(maxsize=1)
-def arc_labels(text: str) -> pa.Array:
-    """The text of each id. The file must have no decoder of its own: its tokens are joined by spaces."""
-    content = json.loads(text)
-    if content["decoder"]:
-        raise ValueError("only files without a decoder are supported")
-    labels = content["model"]["vocab"] | {t["content"]: t["id"] for t in content["added_tokens"]}
-    by_id = dict(zip(labels.values(), labels, strict=True))
-    return pa.array([by_id.get(i) for i in range(max(by_id) + 1)])
+    return rows.mapInArrow(lambda batches: _encode_batches(text, with_text, batches), schema).withColumnRenamed("id", id_column)
 
 
 def _decode_batches(text, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ends, row = batch.column(1).offsets.to_numpy(), 0
-        while row < len(batch):
-            to = max(row + 1, int(np.searchsorted(ends, ends[row] + IDS, "right")) - 1)
-            ids = batch.column(1).slice(row, to - row).flatten()
-            labels = pa.ListArray.from_arrays(pa.array(ends[row : to + 1] - ends[row]), arc_labels(text.value).take(ids))
-            columns = [c.slice(row, to - row) for c in batch.columns]
-            yield pa.RecordBatch.from_arrays([*columns, pc.binary_join(labels, " ")], [*batch.schema.names, "decoded"])
-            row = to
+        row = 0
+        for texts in decode_lists(batch.column(1), arc_labels(text.value)):
+            columns = [c.slice(row, len(texts)) for c in batch.columns]
+            yield pa.RecordBatch.from_arrays([*columns, texts], [*batch.schema.names, "decoded"])
+            row += len(texts)
 
 
 def decode_ids(encoded: DataFrame, id_column: str = "doc_id", file: str | None = None) -> DataFrame:
@@ -265,6 +275,6 @@ def decode_ids(encoded: DataFrame, id_column: str = "doc_id", file: str | None =
 
 def document_token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document the number of its tokens, and digests of its ids and of the text they decode to."""
-    decoded = decode_ids(encode_texts(spark.read.parquet(f"{tables_dir}/documents.parquet")))
+    decoded = encode_texts(spark.read.parquet(f"{tables_dir}/documents.parquet"), with_text=True)
     ids = F.concat_ws(" ", F.col("token_ids").cast("array<string>"))
     return decoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -60,6 +60,7 @@ def test_ids_and_text_equal_the_library(spark, texts):
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     docs = spark.createDataFrame([(i or None, t, "clash") for i, t in enumerate(texts)], "doc_id long, text string, token_ids string")
     got = {r.doc_id: (r.token_ids, r.decoded) for r in decode_ids(encode_texts(docs)).collect()}
+    assert got == {r.doc_id: (r.token_ids, r.decoded) for r in encode_texts(docs, with_text=True).collect()}
     for i, text in enumerate(texts):
         ids = library.encode(text or "", add_special_tokens=False).ids
         assert got[i or None] == (ids, library.decode(ids, skip_special_tokens=False))
