@@ -26,6 +26,8 @@ DECIMAL = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 LAT_RANGE = (3.0, 54.0)
 LONG_RANGE = (73.0, 136.0)
 
+EARTH_RADIUS = 6_371_000.0  # metres
+
 
 def parse_coordinate(c: str | Column) -> Column:
     """Trimmed decimal text as a double, else NULL."""
@@ -73,6 +75,23 @@ def geohash8(lat: str | Column = "lat", long: str | Column = "long") -> Column:
     return F.translate(digits, CONV_BASE32_DIGITS, GEOHASH_ALPHABET)
 
 
+def cell_centre(geohash: str | Column = "geohash") -> tuple[Column, Column]:
+    """Latitude and longitude of the middle of an 8-character geohash cell; NULL for any other text."""
+    c = col(geohash)
+    digits = F.when(c.rlike(rf"\A[{GEOHASH_ALPHABET}]{{8}}\z"), F.translate(c, GEOHASH_ALPHABET, CONV_BASE32_DIGITS))
+    bits = F.lpad(F.conv(digits, 32, 2), 40, "0")
+    # Longitude and latitude take turns, longitude first.
+    y, x = (F.conv(F.regexp_replace(bits, pair, "$1"), 2, 10).cast("double") for pair in (".(.)", "(.)."))
+    return (y + 0.5) / (1 << 20) * 180 - 90, (x + 0.5) / (1 << 20) * 360 - 180
+
+
+def sphere_distance(lat: Column, long: Column, other_lat: Column, other_long: Column) -> Column:
+    """Metres between two points along the surface of a sphere of the Earth's size."""
+    half = lambda a, b: F.sin(F.radians(a - b) / 2) ** 2
+    chord = half(lat, other_lat) + F.cos(F.radians(lat)) * F.cos(F.radians(other_lat)) * half(long, other_long)
+    return 2 * EARTH_RADIUS * F.asin(F.least(F.sqrt(chord), F.lit(1.0)))
+
+
 def with_geohash(df: DataFrame, lat: str = "lat", long: str = "long", name: str = "geohash",
                  in_box_only: bool = True) -> DataFrame:
     """Add the 8-character geohash of (lat, long) as column ``name``: NULL

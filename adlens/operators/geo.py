@@ -8,11 +8,14 @@ cell where the result allows it.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from adlens.functions.geo import in_box, with_geohash
+from adlens.functions.geo import EARTH_RADIUS, LAT_RANGE, cell_centre, in_box, parse_coordinate, sphere_distance, with_geohash
+from adlens.functions.ids import primary_user_id
 from adlens.functions.tags import tags_business
 from adlens.functions.text import STRICT_JSON, is_blank
 from adlens.operators.joins import lookup_join
@@ -137,6 +140,29 @@ def events_by_business_district(events: DataFrame, districts: DataFrame) -> Data
     return items.groupBy("business").agg(F.sum("n").cast("bigint").alias("events"))
 
 
+def geofence_audience(events: DataFrame, districts: DataFrame, metres: float = 3000.0) -> DataFrame:
+    """``business, user_id, events``: users with in-box rows at most ``metres`` from the centre of a cell that names
+    the district, and how many such rows they have.
+
+    Centres and points meet in squares at least ``metres`` wide: a centre goes to its own square and the eight around
+    it. Only distinct points are measured; rows are counted per user and point before they meet the districts.
+    """
+    tall = math.degrees(metres / EARTH_RADIUS) * 1.001
+    wide = tall / math.cos(math.radians(LAT_RANGE[1] + tall))  # degrees of longitude are shortest in the north
+    square = {"y": F.floor(F.col("lat") / tall), "x": F.floor(F.col("long") / wide)}
+    placed = events.where(in_box("lat", "long")).select(parse_coordinate("lat").alias("lat"), parse_coordinate("long").alias("long"), primary_user_id().alias("user_id"))
+    seen = placed.where("user_id is not null").groupBy("lat", "long", "user_id").agg(F.count("*").alias("events"))
+    points = placed.where("user_id is not null").select("lat", "long").distinct()
+    lat, long = cell_centre("geohash")
+    centres = districts.select(lat.alias("lat"), long.alias("long"), F.inline(tags_business("business"))).where("lat is not null")
+    for name, at in square.items():
+        points, centres = points.withColumn(name, at), centres.withColumn(name, F.explode(F.array(at - 1, at, at + 1)))
+    centres = centres.select("y", "x", F.col("lat").alias("centre_lat"), F.col("long").alias("centre_long"), F.col("tag").alias("business"))
+    away = sphere_distance(F.col("lat"), F.col("long"), F.col("centre_lat"), F.col("centre_long"))
+    near = lookup_join(points, centres, ["y", "x"], "inner").where(away <= metres).select("lat", "long", "business").distinct()
+    return seen.join(near, ["lat", "long"]).groupBy("business", "user_id").agg(F.sum("events").alias("events"))
+
+
 def event_counts_by_cell(events: DataFrame) -> DataFrame:
     """``geohash, events, shows, clicks`` per cell with in-box rows."""
     effective = F.col("iseffective") == 1

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from adlens.operators import geo as G
 from adlens.operators.joins import upsert_lookup
 from adlens.sources import sinks
-from adlens.plans.sqltext import JAVA_WHITESPACE_CLASS
+from adlens.plans.sqltext import JAVA_WHITESPACE_CLASS, primary_id_sql
 from adlens.sources.tables import read_ad_log, read_table
 
 
@@ -70,6 +70,11 @@ def event_counts_by_cell(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.event_counts_by_cell(read_ad_log(spark, tables_dir))
 
 
+def geofence_audience(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The users seen within three kilometres of each business district, as an audience for local ads."""
+    return G.geofence_audience(read_ad_log(spark, tables_dir), read_table(spark, tables_dir, "district_dict"))
+
+
 def _parse(c: str) -> str:
     return (
         f"CASE WHEN regexp_full_match(trim({c}), '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)') "
@@ -171,3 +176,25 @@ j AS (
 )
 SELECT sessionid, unnest(string_split(b, ';')) AS tag, CAST(1 AS BIGINT) AS weight FROM j WHERE b <> ''
 """
+
+
+def _centre_sql(low_bit: int, span: int) -> str:
+    """The middle of a cell in degrees, from every other bit of its ``code``, the lowest being ``low_bit``."""
+    place = " + ".join(f"(((code >> {2 * i + low_bit}) & 1) << {i})" for i in range(20))
+    return f"(({place}) + 0.5::DOUBLE) / 1048576 * {span} - {span // 2}"
+
+
+_CODE_SQL = " + ".join(f"((instr('0123456789bcdefghjkmnpqrstuvwxyz', geohash[{i + 1}]) - 1) << {35 - 5 * i})" for i in range(8))
+GEOFENCE_AUDIENCE_SQL = f"""
+WITH d AS (
+  SELECT CAST({_CODE_SQL} AS BIGINT) AS code, unnest(string_split(regexp_replace(business, ';+$', ''), ';')) AS business FROM district_dict
+  WHERE regexp_full_match(geohash, '[0-9b-hjkmnp-z]{{8}}') AND NOT regexp_full_match(business, '{JAVA_WHITESPACE_CLASS}*|;+')
+),
+c AS (SELECT business, radians({_centre_sql(0, 180)}) AS y, radians({_centre_sql(1, 360)}) AS x FROM d),
+r AS (SELECT row_number() OVER () AS n, {primary_id_sql()} AS user_id, radians({_parse('lat')}) AS y, radians({_parse('long')}) AS x FROM ad_log WHERE {IN_BOX_SQL}),
+near AS (
+  SELECT DISTINCT n, user_id, business FROM r JOIN c ON abs(r.y - c.y) < 0.001
+    AND 2 * 6371000 * asin(sqrt(pow(sin((r.y - c.y) / 2), 2) + cos(r.y) * cos(c.y) * pow(sin((r.x - c.x) / 2), 2))) <= 3000
+)
+SELECT business, user_id, count(*) AS events FROM near WHERE user_id IS NOT NULL GROUP BY 1, 2
+"""

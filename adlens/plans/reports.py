@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adlens.operators import reports as R
+from adlens.operators.bids import bid_win_curve as win_curve
 from adlens.operators.prices import unusual_win_prices as win_prices
 from adlens.plans.sqltext import EXCLUSIVE_MEASURES, STANDARD_MEASURES
 from adlens.sources import sinks
@@ -129,6 +130,11 @@ def unusual_win_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return win_prices(_events(spark, tables_dir))
 
 
+def bid_win_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the chance to win a bid rises with its price on each ad platform."""
+    return win_curve(_events(spark, tables_dir))
+
+
 # Report jobs that are delivered as report tables, with their table names.
 REPORT_TABLES = {
     "rpt_pc_count": region_count_report,
@@ -216,3 +222,18 @@ f AS (SELECT s.p, s.t, usual, spread, count(*) FILTER (WHERE abs(w.x - usual) >
       FROM s JOIN w ON s.p IS NOT DISTINCT FROM w.p AND s.t = w.t GROUP BY ALL)
 SELECT h.p AS provincename, h.hour, h.wins, f.usual, f.spread, f.unusual FROM h LEFT JOIN f ON h.p IS NOT DISTINCT FROM f.p AND h.t = f.t
 """
+
+#: Each price's chance is the largest, over ranges that begin at or below it, of the smallest share won over their ends at or above it.
+BID_WIN_CURVE_SQL = """
+WITH b AS (
+  SELECT adplatformproviderid AS p, bidprice AS x, count(*) AS n, count(*) FILTER (WHERE iswin = 1) AS w FROM ad_log
+  WHERE iseffective = 1 AND isbilling = 1 AND isbid = 1 AND bidprice > 0 AND NOT isnan(bidprice) GROUP BY 1, 2
+),
+s AS (SELECT *, sum(n) OVER u AS upto_n, sum(w) OVER u AS upto_w FROM b WINDOW u AS (PARTITION BY p ORDER BY x)),
+r AS (SELECT a.p, a.x AS low, z.x, (z.upto_w - a.upto_w + a.w) / (z.upto_n - a.upto_n + a.n) AS share FROM s a JOIN s z ON a.p IS NOT DISTINCT FROM z.p AND a.x <= z.x),
+m AS (SELECT p, x, min(share) OVER (PARTITION BY p, low ORDER BY x DESC) AS least FROM r),
+c AS (SELECT p, x, max(least) AS chance FROM m GROUP BY 1, 2)
+SELECT c.p AS adplatformproviderid, row_number() OVER (PARTITION BY c.p ORDER BY min(c.x)) AS step, min(c.x) AS from_price, max(c.x) AS to_price,
+  CAST(sum(n) AS BIGINT) AS bids, CAST(sum(w) AS BIGINT) AS wins, sum(w) / sum(n) AS chance
+FROM c JOIN b ON b.p IS NOT DISTINCT FROM c.p AND b.x = c.x GROUP BY c.p, c.chance
+"""

@@ -95,7 +95,7 @@ def read_latest(spark: SparkSession, root: str) -> DataFrame | None:
 def write_new_version(table: DataFrame, root: str) -> int:
     """Write ``table`` as the next version under ``root``; returns it. The
     number of a write that was cut short is not used again."""
-    version = _next_version(table.sparkSession, root)
+    version = next_version(table.sparkSession, root)
     table.write.mode("errorifexists").parquet(f"{root.rstrip('/')}/{VERSION}={version}")
     return version
 
@@ -125,7 +125,7 @@ PROFILE_STORE_SCHEMA = T.StructType(
 )
 
 
-def _day_folders(spark: SparkSession, root: str) -> dict[str, str]:
+def day_folders(spark: SparkSession, root: str) -> dict[str, str]:
     """Each day's latest committed folder. A version is committed as a whole,
     or, when it replaces a single day, with that day's folder."""
     found = {}
@@ -144,7 +144,7 @@ def read_profile_store(spark: SparkSession, root: str, days: Sequence[str] | Non
     days that its write touched. Only the chosen folders are read.
     """
     root = root.rstrip("/")
-    paths = [path for day, path in _day_folders(spark, root).items() if days is None or day in days]
+    paths = [path for day, path in day_folders(spark, root).items() if days is None or day in days]
     if not paths:
         return spark.createDataFrame([], "user_id string, day string, tags array<struct<tag:string,weight:bigint>>")
     return spark.read.schema(PROFILE_STORE_SCHEMA).option("basePath", root).parquet(*paths).select("user_id", "day", "tags")
@@ -154,7 +154,7 @@ def profile_store_exists(spark: SparkSession, root: str) -> bool:
     return latest_version(spark, root) is not None
 
 
-def _next_version(spark: SparkSession, root: str) -> int:
+def next_version(spark: SparkSession, root: str) -> int:
     return max(map(int, folders(spark, root, f"{VERSION}=")), default=-1) + 1
 
 
@@ -163,7 +163,7 @@ def seed_profile_store(spark: SparkSession, root: str, profiles: DataFrame) -> N
     try left unfinished is neither read nor written to, so it can be run again."""
     if profile_store_exists(spark, root):
         raise FileExistsError(f"a profile store exists at {root}")
-    version = _next_version(spark, root)
+    version = next_version(spark, root)
     profiles.select("user_id", "tags", "day").write.mode("errorifexists").partitionBy("day").parquet(f"{root.rstrip('/')}/{VERSION}={version}")
 
 
@@ -174,7 +174,7 @@ def upsert_profiles(spark: SparkSession, root: str, profiles: DataFrame) -> int:
     new = profiles.select("user_id", "day", "tags")
     days = [r["day"] for r in new.select("day").distinct().collect()]
     kept = read_profile_store(spark, root, days).join(new.select("user_id", "day"), ["user_id", "day"], "left_anti")
-    version = _next_version(spark, root)
+    version = next_version(spark, root)
     new.unionByName(kept).write.mode("errorifexists").partitionBy("day").parquet(f"{root.rstrip('/')}/{VERSION}={version}")
     return version
 
@@ -186,6 +186,6 @@ def upsert_profile_day(spark: SparkSession, root: str, day: str, profiles: DataF
     current = read_profile_store(spark, root, [day]).select("user_id", "tags")
     new = profiles.select("user_id", "tags")
     merged = new if replace_day else new.unionByName(current.join(new.select("user_id"), "user_id", "left_anti"))
-    version = _next_version(spark, root)
+    version = next_version(spark, root)
     merged.write.mode("errorifexists").parquet(f"{root.rstrip('/')}/{VERSION}={version}/day={day}")
     return version
