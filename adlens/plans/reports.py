@@ -189,13 +189,20 @@ WITH long_form AS (
 )
 SELECT dimension, value, {STANDARD_MEASURES} FROM long_form GROUP BY dimension, value
 """
-FUNNEL_BY_DAY_SQL = f"""
+
+
+def funnel_by_day_sql(source: str = "ad_log") -> str:
+    """Reference SQL for the daily funnel of the rows of ``source``."""
+    return f"""
 SELECT CASE WHEN regexp_full_match(requestdate, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
             THEN CAST(try_strptime(requestdate, '%Y-%m-%d %H:%M:%S') AS DATE) END AS day,
        provincename, {STANDARD_MEASURES}
-FROM ad_log GROUP BY 1, 2
+FROM {source} GROUP BY 1, 2
 """
 
+
+FUNNEL_BY_DAY_SQL = funnel_by_day_sql()
+
 FUNNEL_SUBTOTALS_SQL = f"""
 SELECT concat_ws(',', CASE WHEN grouping(provincename) = 0 THEN 'provincename' END, CASE WHEN grouping(cityname) = 0 THEN 'cityname' END,
                  CASE WHEN grouping(ispname) = 0 THEN 'ispname' END, CASE WHEN grouping(networkmannername) = 0 THEN 'networkmannername' END) AS level,

@@ -17,6 +17,7 @@ from adlens.functions.numbers import lenient_double, lenient_int, plain_double,
 from adlens.sources.schema import AD_LOG_COLUMNS, AD_LOG_FIELD_COUNT
 
 _PARSERS = {"string": lambda c: c, "int": lenient_int, "double": lenient_double}
+_PLAIN_PARSERS = _PARSERS | {"double": lambda c: F.when(plain_double(c), lenient_double(c)).otherwise(0.0)}
 
 
 def split_valid_lines(lines: DataFrame, column: str = "line") -> DataFrame:
@@ -27,16 +28,18 @@ def split_valid_lines(lines: DataFrame, column: str = "line") -> DataFrame:
     return lines.select(fields.alias("f")).where(F.size("f") >= AD_LOG_FIELD_COUNT)
 
 
-def typed_projection(fields: DataFrame) -> DataFrame:
-    """Name and type the first 85 fields of ``f``."""
+def typed_projection(fields: DataFrame, plain: bool = False) -> DataFrame:
+    """Name and type the first 85 fields of ``f``. With ``plain``, doubles in
+    other spellings than the audit counts as readable become 0.0 too."""
+    parsers = _PLAIN_PARSERS if plain else _PARSERS
     return fields.select(
-        *[_PARSERS[kind](F.col("f")[i]).alias(name) for i, (name, kind) in enumerate(AD_LOG_COLUMNS)]
+        *[parsers[kind](F.col("f")[i]).alias(name) for i, (name, kind) in enumerate(AD_LOG_COLUMNS)]
     )
 
 
-def parse_ad_log_lines(lines: DataFrame, column: str = "line") -> DataFrame:
+def parse_ad_log_lines(lines: DataFrame, column: str = "line", plain: bool = False) -> DataFrame:
     """Raw lines (one per row in ``column``) to the typed ad-log table."""
-    return typed_projection(split_valid_lines(lines, column))
+    return typed_projection(split_valid_lines(lines, column), plain)
 
 
 def ingest_audit(lines: DataFrame, column: str = "line") -> DataFrame:
