@@ -175,20 +175,56 @@ def campaign_reach_frequency(events: DataFrame) -> DataFrame:
     return seen.groupBy("adorderid", "frequency").agg(F.count(F.lit(1)).alias("people"))
 
 
-def profile_history(events: DataFrame, store: DataFrame) -> DataFrame:
-    """``user_id, day, tag, weight``: stored daily profiles (``user_id, day,
-    tags``) summed per linked identity, which is named by its smallest ID.
+def linked_people(events: DataFrame, store: DataFrame) -> DataFrame:
+    """``id, component``: each ID of the log and each ``user_id`` of stored daily profiles (``user_id, day, tags``)
+    with the smallest ID of its person.
 
     IDs are linked by sharing a log row and by a stored profile that lists them
     as members (tags of weight 0). Placeholder IDs link nothing.
     """
-    rows = store.select("user_id", "day", F.inline("tags")).where(F.col("tag").isNotNull() & F.col("weight").isNotNull())
     placeholders = small_side(shared_device_ids(events).select("id"))
-    members = rows.where("weight = 0").select(F.col("user_id").alias("src"), F.col("tag").alias("dst")).distinct()
+    members = _profile_tags(store).where("weight = 0").select(F.col("user_id").alias("src"), F.col("tag").alias("dst")).distinct()
     members = members.join(placeholders.withColumnRenamed("id", "src"), "src", "left_anti")
     members = members.join(placeholders.withColumnRenamed("id", "dst"), "dst", "left_anti").select("src", "dst")
-    edges = star_edges(ids_without_placeholders(events)).unionByName(members)
-    labels = connected_components(edges, vertices=store.select(F.col("user_id").alias("id")))
-    daily = rows.groupBy("user_id", "day", "tag").agg(F.sum("weight").alias("weight"))
+    alone = store.select(F.col("user_id").alias("src"), F.col("user_id").alias("dst"))
+    edges = star_edges(ids_without_placeholders(events)).unionByName(members).unionByName(alone).distinct()
+    return connected_components(write_and_reload(edges, f"{work_folder(events.sparkSession, 'people-edges')}/edges"))
+
+
+def _profile_tags(store: DataFrame) -> DataFrame:
+    rows = store.select("user_id", "day", F.inline("tags"))
+    return rows.where(F.col("tag").isNotNull() & F.col("weight").isNotNull())
+
+
+def profile_history(events: DataFrame, store: DataFrame) -> DataFrame:
+    """``user_id, day, tag, weight``: stored daily profiles (``user_id, day,
+    tags``) summed per linked identity, which is named by its smallest ID."""
+    daily = _profile_tags(store).groupBy("user_id", "day", "tag").agg(F.sum("weight").alias("weight"))
+    labels = linked_people(events, store)
     labelled = daily.join(labels, daily["user_id"] == labels["id"])
     return labelled.groupBy(F.col("component").alias("user_id"), "day", "tag").agg(F.sum("weight").alias("weight"))
+
+
+def ids_to_erase(events: DataFrame, store: DataFrame, requests: DataFrame) -> DataFrame:
+    """``person, id``: all IDs of each person whom a request names by any of them (``user_id``). A request by a
+    placeholder ID names nobody."""
+    placeholders = small_side(shared_device_ids(events).select(F.col("id").alias("user_id")))
+    asked = requests.select("user_id").distinct().join(placeholders, "user_id", "left_anti").withColumnRenamed("user_id", "id")
+    people = linked_people(events, store).withColumnRenamed("component", "person")
+    return people.join(people.join(asked, "id").select("person").distinct(), "person").select("person", "id")
+
+
+def id_sets_of_people(events: DataFrame, ids: DataFrame) -> DataFrame:
+    """``user_ids, person``: each distinct ID set of a row that holds one of ``ids`` (``person, id``). All of a set's
+    IDs but placeholders are of one person."""
+    return row_ids(events, keep=()).distinct().select("user_ids", F.explode("user_ids").alias("id")).join(ids, "id").select("user_ids", "person").distinct()
+
+
+def erasure_receipt(events: DataFrame, store: DataFrame, ids: DataFrame) -> DataFrame:
+    """``user_id, log_rows, profiles``: how many log rows and stored profiles hold the IDs of each person of ``ids``."""
+    per_set = row_ids(events, keep=()).groupBy("user_ids").agg(F.count("*").alias("log_rows"))
+    rows = per_set.join(id_sets_of_people(events, ids), "user_ids").select("person", "log_rows")
+    profiles = store.groupBy(F.col("user_id").alias("id")).agg(F.count("*").alias("profiles")).join(ids, "id").select("person", "profiles")
+    both = ids.select("person").distinct().unionByName(rows, allowMissingColumns=True).unionByName(profiles, allowMissingColumns=True)
+    total = lambda name: F.coalesce(F.sum(name), F.lit(0)).cast("bigint").alias(name)
+    return both.groupBy(F.col("person").alias("user_id")).agg(total("log_rows"), total("profiles"))

@@ -353,8 +353,10 @@ _HISTORY_EDGES_SQL = f"""
 {_LINKED_EDGES_SQL} UNION SELECT user_id, tag FROM ({_STORE_ROWS_SQL}) WHERE weight = 0
 AND user_id NOT IN (SELECT id FROM ({SHARED_DEVICE_IDS_SQL})) AND tag NOT IN (SELECT id FROM ({SHARED_DEVICE_IDS_SQL}))
 """
+#: Each ID of the log and the profile store with the smallest ID of its person.
+HISTORY_LABELS_SQL = _components_sql(_HISTORY_EDGES_SQL, f"SELECT DISTINCT user_id AS id FROM ({DAILY_PROFILES_STORE_READ_SQL}) UNION SELECT dst FROM ({_HISTORY_EDGES_SQL})")
 PROFILE_HISTORY_BY_IDENTITY_SQL = f"""
-WITH labels AS ({_components_sql(_HISTORY_EDGES_SQL, f"SELECT DISTINCT user_id AS id FROM ({DAILY_PROFILES_STORE_READ_SQL}) UNION SELECT dst FROM ({_HISTORY_EDGES_SQL})")})
+WITH labels AS ({HISTORY_LABELS_SQL})
 SELECT l.component AS user_id, r.day, r.tag, CAST(sum(r.weight) AS BIGINT) AS weight
 FROM ({_STORE_ROWS_SQL}) r JOIN labels l ON l.id = r.user_id GROUP BY 1, 2, 3
 """

@@ -33,12 +33,25 @@ def add_delivery(rows: DataFrame, root: str, name: str) -> list[str]:
 
 def read_log(spark: SparkSession, root: str, days: Collection[str] | None = None) -> DataFrame:
     """The stored log, or some days of it; only the folders of those days are read."""
-    root = root.rstrip("/")
-    found = [item for name in folders(spark, root, "delivery=") for item in day_folders(spark, f"{root}/delivery={name}").items()]
+    found = [item for folder in delivery_folders(spark, root) for item in day_folders(spark, folder).items()]
     paths = [path for day, path in found if days is None or day in days]
     return spark.read.schema(AD_LOG_SCHEMA).parquet(*paths) if paths else spark.createDataFrame([], AD_LOG_SCHEMA)
 
 
+def delivery_folders(spark: SparkSession, root: str) -> list[str]:
+    """The folder of each delivery in the log."""
+    return [f"{root.rstrip('/')}/delivery={name}" for name in folders(spark, root, "delivery=")]
+
+
+def read_delivery(spark: SparkSession, folder: str, days: Collection[str] | None = None) -> DataFrame:
+    """One delivery, or some days of it, with its ``day`` as text (NULL for rows without one)."""
+    paths = [path for day, path in day_folders(spark, folder).items() if days is None or day in days]
+    schema = T.StructType([*AD_LOG_SCHEMA, T.StructField("day", T.StringType())])
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", folder).parquet(*paths)
+
+
 def replace_report_days(report: DataFrame, root: str) -> None:
     """Write the days of ``report`` (with a ``day``) in place of those stored; other days are not touched."""
     path = f"{root.rstrip('/')}/{VERSION}={next_version(report.sparkSession, root)}"

@@ -150,6 +150,24 @@ def read_profile_store(spark: SparkSession, root: str, days: Sequence[str] | Non
     return spark.read.schema(PROFILE_STORE_SCHEMA).option("basePath", root).parquet(*paths).select("user_id", "day", "tags")
 
 
+def replace_days(rows: DataFrame, root: str, days: Sequence[str]) -> None:
+    """Write ``rows`` as the new content of ``days`` in a store kept by day, also of those that have no rows left.
+    Other days are not touched."""
+    spark, path = rows.sparkSession, f"{root.rstrip('/')}/{VERSION}={next_version(rows.sparkSession, root)}"
+    rows.write.mode("errorifexists").partitionBy("day").parquet(path)
+    for day in set(days) - set(folders(spark, path, "day=")):
+        rows.drop("day").limit(0).write.mode("errorifexists").parquet(f"{path}/day={day}")
+
+
+def superseded_folders(spark: SparkSession, root: str) -> list[str]:
+    """Folders of a store kept by day that newer versions of their days replace. They are no longer read."""
+    root = root.rstrip("/")
+    current = day_folders(spark, root)
+    versions = [f"{root}/{VERSION}={version}" for version in folders(spark, root, f"{VERSION}=")]
+    found = [(day, f"{path}/day={day}") for path in versions for day in folders(spark, path, "day=")]
+    return [path for day, path in found if day in current and path != current[day]]
+
+
 def profile_store_exists(spark: SparkSession, root: str) -> bool:
     return latest_version(spark, root) is not None
 
