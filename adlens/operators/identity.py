@@ -126,32 +126,53 @@ def component_sizes(events: DataFrame) -> DataFrame:
     )
 
 
+def id_sets(events: DataFrame) -> DataFrame:
+    """``user_ids, events``: each distinct ID set of a row with its number of rows. Written once, as
+    callers find placeholders in it, link people by it and look rows up in it."""
+    sets = row_ids(events, keep=()).groupBy("user_ids").agg(F.count(F.lit(1)).alias("events"))
+    return write_and_reload(sets, f"{work_folder(events.sparkSession, 'id-sets')}/sets")
+
+
 def shared_device_ids(events: DataFrame, min_linked: int = 20) -> DataFrame:
     """IDs that share rows with at least ``min_linked`` distinct other IDs:
-    ``id, linked_ids, events``.
+    ``id, linked_ids, events``."""
+    return _shared_ids(id_sets(events), min_linked)
 
-    Pairs are formed only within a row (at most 15 IDs), and distinct pairs
-    are found with a grouped aggregation keyed on both IDs, so a hub's pairs
-    spread over all tasks.
+
+def _shared_ids(sets: DataFrame, min_linked: int = 20) -> DataFrame:
+    """``shared_device_ids`` from the ``id_sets`` of the log.
+
+    An ID has at most as many distinct partners as partners in all of its sets, repeats included. Only
+    IDs that reach ``min_linked`` that way are paired, within a set (at most 15 IDs). Distinct pairs are
+    found with a grouped aggregation keyed on both IDs, so a hub's pairs spread over all tasks.
     """
-    ids = row_ids(events, keep=())
-    per_id = ids.select(F.explode("user_ids").alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("events"))
-    pairs = ids.select(F.explode("user_ids").alias("id"), "user_ids").select(
-        "id", F.explode("user_ids").alias("other")
-    ).where(F.col("id") != F.col("other"))
-    linked = pairs.distinct().groupBy("id").agg(F.count(F.lit(1)).alias("linked_ids"))
-    return linked.where(F.col("linked_ids") >= min_linked).join(per_id, "id").select("id", "linked_ids", "events")
+    members = sets.select(F.explode("user_ids").alias("id"), "user_ids", "events")
+    per_id = members.groupBy("id").agg(F.sum("events").alias("events"), F.sum(F.size("user_ids") - 1).alias("partners"))
+    often = per_id.where(F.col("partners") >= min_linked).select("id", "events")
+    often = small_side(write_and_reload(often, f"{work_folder(sets.sparkSession, 'often-linked')}/ids"))
+    pairs = members.select("id", "user_ids").join(often.select("id"), "id").select("id", F.explode("user_ids").alias("other"))
+    linked = pairs.where(F.col("id") != F.col("other")).distinct().groupBy("id").agg(F.count(F.lit(1)).alias("linked_ids"))
+    return linked.where(F.col("linked_ids") >= min_linked).join(often, "id").select("id", "linked_ids", "events")
+
+
+def placeholder_ids(sets: DataFrame) -> DataFrame:
+    """``id``: the IDs of ``shared_device_ids``, from the ``id_sets`` of the log. Written once, as callers leave them
+    out in several places."""
+    return small_side(write_and_reload(_shared_ids(sets).select("id"), f"{work_folder(sets.sparkSession, 'placeholders')}/ids"))
 
 
 def ids_without_placeholders(events: DataFrame) -> DataFrame:
     """``user_ids, ids``: each distinct ID set of a row with what is left of it
     once the IDs of ``shared_device_ids`` are taken out; sets of placeholders
     alone are left out. Written once, as callers link and look up by it."""
-    placeholders = small_side(shared_device_ids(events).select("id"))
-    members = row_ids(events, keep=()).distinct().select("user_ids", F.explode("user_ids").alias("id"))
+    sets = id_sets(events)
+    return write_and_reload(_without(sets, placeholder_ids(sets)), f"{work_folder(events.sparkSession, 'linking-sets')}/sets")
+
+
+def _without(sets: DataFrame, placeholders: DataFrame) -> DataFrame:
+    members = sets.select("user_ids", F.explode("user_ids").alias("id"))
     # A set has at most as many IDs as a row has ID columns.
-    sets = members.join(placeholders, "id", "left_anti").groupBy("user_ids").agg(F.array_sort(F.collect_set("id")).alias("ids"))
-    return write_and_reload(sets, f"{work_folder(events.sparkSession, 'id-sets')}/sets")
+    return members.join(placeholders, "id", "left_anti").groupBy("user_ids").agg(F.array_sort(F.collect_set("id")).alias("ids"))
 
 
 def star_edges(id_sets: DataFrame) -> DataFrame:
@@ -175,20 +196,19 @@ def campaign_reach_frequency(events: DataFrame) -> DataFrame:
     return seen.groupBy("adorderid", "frequency").agg(F.count(F.lit(1)).alias("people"))
 
 
-def linked_people(events: DataFrame, store: DataFrame) -> DataFrame:
+def linked_people(sets: DataFrame, placeholders: DataFrame, store: DataFrame) -> DataFrame:
     """``id, component``: each ID of the log and each ``user_id`` of stored daily profiles (``user_id, day, tags``)
     with the smallest ID of its person.
 
-    IDs are linked by sharing a log row and by a stored profile that lists them
-    as members (tags of weight 0). Placeholder IDs link nothing.
+    IDs are linked by sharing a log row (``id_sets``) and by a stored profile that lists them
+    as members (tags of weight 0). Placeholder IDs (``placeholder_ids``) link nothing.
     """
-    placeholders = small_side(shared_device_ids(events).select("id"))
     members = _profile_tags(store).where("weight = 0").select(F.col("user_id").alias("src"), F.col("tag").alias("dst")).distinct()
     members = members.join(placeholders.withColumnRenamed("id", "src"), "src", "left_anti")
     members = members.join(placeholders.withColumnRenamed("id", "dst"), "dst", "left_anti").select("src", "dst")
     alone = store.select(F.col("user_id").alias("src"), F.col("user_id").alias("dst"))
-    edges = star_edges(ids_without_placeholders(events)).unionByName(members).unionByName(alone).distinct()
-    return connected_components(write_and_reload(edges, f"{work_folder(events.sparkSession, 'people-edges')}/edges"))
+    edges = star_edges(_without(sets, placeholders)).unionByName(members).unionByName(alone).distinct()
+    return connected_components(write_and_reload(edges, f"{work_folder(sets.sparkSession, 'people-edges')}/edges"))
 
 
 def _profile_tags(store: DataFrame) -> DataFrame:
@@ -200,31 +220,33 @@ def profile_history(events: DataFrame, store: DataFrame) -> DataFrame:
     """``user_id, day, tag, weight``: stored daily profiles (``user_id, day,
     tags``) summed per linked identity, which is named by its smallest ID."""
     daily = _profile_tags(store).groupBy("user_id", "day", "tag").agg(F.sum("weight").alias("weight"))
-    labels = linked_people(events, store)
+    sets = id_sets(events)
+    labels = linked_people(sets, placeholder_ids(sets), store)
     labelled = daily.join(labels, daily["user_id"] == labels["id"])
     return labelled.groupBy(F.col("component").alias("user_id"), "day", "tag").agg(F.sum("weight").alias("weight"))
 
 
-def ids_to_erase(events: DataFrame, store: DataFrame, requests: DataFrame) -> DataFrame:
+def ids_to_erase(sets: DataFrame, store: DataFrame, requests: DataFrame) -> DataFrame:
     """``person, id``: all IDs of each person whom a request names by any of them (``user_id``). A request by a
-    placeholder ID names nobody."""
-    placeholders = small_side(shared_device_ids(events).select(F.col("id").alias("user_id")))
-    asked = requests.select("user_id").distinct().join(placeholders, "user_id", "left_anti").withColumnRenamed("user_id", "id")
-    people = linked_people(events, store).withColumnRenamed("component", "person")
-    return people.join(people.join(asked, "id").select("person").distinct(), "person").select("person", "id")
+    placeholder ID names nobody. ``sets`` are the ``id_sets`` of the log."""
+    placeholders = placeholder_ids(sets)
+    asked = small_side(requests.select(F.col("user_id").alias("id")).distinct().join(placeholders, "id", "left_anti"))
+    people = linked_people(sets, placeholders, store).withColumnRenamed("component", "person")
+    return people.join(small_side(people.join(asked, "id").select("person").distinct()), "person").select("person", "id")
 
 
-def id_sets_of_people(events: DataFrame, ids: DataFrame) -> DataFrame:
-    """``user_ids, person``: each distinct ID set of a row that holds one of ``ids`` (``person, id``). All of a set's
-    IDs but placeholders are of one person."""
-    return row_ids(events, keep=()).distinct().select("user_ids", F.explode("user_ids").alias("id")).join(ids, "id").select("user_ids", "person").distinct()
+def id_sets_of_people(sets: DataFrame, ids: DataFrame) -> DataFrame:
+    """``user_ids, person, events``: those of the log's ``id_sets`` that hold one of ``ids`` (``person, id``). All of a
+    set's IDs but placeholders are of one person."""
+    members = sets.select("user_ids", "events", F.explode("user_ids").alias("id"))
+    return members.join(small_side(ids), "id").select("user_ids", "person", "events").distinct()
 
 
-def erasure_receipt(events: DataFrame, store: DataFrame, ids: DataFrame) -> DataFrame:
-    """``user_id, log_rows, profiles``: how many log rows and stored profiles hold the IDs of each person of ``ids``."""
-    per_set = row_ids(events, keep=()).groupBy("user_ids").agg(F.count("*").alias("log_rows"))
-    rows = per_set.join(id_sets_of_people(events, ids), "user_ids").select("person", "log_rows")
-    profiles = store.groupBy(F.col("user_id").alias("id")).agg(F.count("*").alias("profiles")).join(ids, "id").select("person", "profiles")
+def erasure_receipt(sets: DataFrame, store: DataFrame, ids: DataFrame) -> DataFrame:
+    """``user_id, log_rows, profiles``: how many log rows and stored profiles hold the IDs of each person of ``ids``.
+    ``sets`` are the persons' own, as ``id_sets_of_people`` finds them."""
+    rows = sets.select("person", F.col("events").alias("log_rows"))
+    profiles = store.select(F.col("user_id").alias("id"), F.lit(1).alias("profiles")).join(small_side(ids), "id").select("person", "profiles")
     both = ids.select("person").distinct().unionByName(rows, allowMissingColumns=True).unionByName(profiles, allowMissingColumns=True)
     total = lambda name: F.coalesce(F.sum(name), F.lit(0)).cast("bigint").alias(name)
     return both.groupBy(F.col("person").alias("user_id")).agg(total("log_rows"), total("profiles"))

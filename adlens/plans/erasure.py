@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.functions.ids import all_user_ids
-from adlens.operators.identity import erasure_receipt, id_sets_of_people, ids_to_erase
+from adlens.operators.identity import erasure_receipt, id_sets, id_sets_of_people, ids_to_erase
 from adlens.operators.joins import small_side
 from adlens.sources import log_store, sinks
 
@@ -29,17 +29,19 @@ def run_erasure(spark: SparkSession, requests: DataFrame, log_root: str, profile
     folders that ``sources.sinks.superseded_folders`` lists are removed, which is left to the owner of the stores.
     """
     log, store = log_store.read_log(spark, log_root), sinks.read_profile_store(spark, profiles_root)
-    if sinks.latest_version(spark, f"{record_root}/ids") is None:
-        sinks.write_new_version(ids_to_erase(log, store, requests), f"{record_root}/ids")
-    ids = sinks.read_latest(spark, f"{record_root}/ids")
     if sinks.latest_version(spark, f"{record_root}/receipt") is None:
-        sinks.write_new_version(id_sets_of_people(log, ids).select("user_ids"), f"{record_root}/id_sets")
-        sinks.write_new_version(erasure_receipt(log, store, ids), f"{record_root}/receipt")
-    id_sets, user_ids = small_side(sinks.read_latest(spark, f"{record_root}/id_sets")), small_side(ids.select(F.col("id").alias("user_id")))
+        sets = id_sets(log)
+        if sinks.latest_version(spark, f"{record_root}/ids") is None:
+            sinks.write_new_version(ids_to_erase(sets, store, requests), f"{record_root}/ids")
+        sinks.write_new_version(id_sets_of_people(sets, sinks.read_latest(spark, f"{record_root}/ids")), f"{record_root}/id_sets")
+        theirs = sinks.read_latest(spark, f"{record_root}/id_sets")
+        sinks.write_new_version(erasure_receipt(theirs, store, sinks.read_latest(spark, f"{record_root}/ids")), f"{record_root}/receipt")
+    erased_sets = small_side(sinks.read_latest(spark, f"{record_root}/id_sets").select("user_ids"))
+    user_ids = small_side(sinks.read_latest(spark, f"{record_root}/ids").select(F.col("id").alias("user_id")))
     for folder in log_store.delivery_folders(spark, log_root):
         read = lambda days=None: log_store.read_delivery(spark, folder, days).withColumn("user_ids", all_user_ids())
-        if days := _days(read().join(id_sets, "user_ids", "left_semi")):
-            sinks.replace_days(read(days).join(id_sets, "user_ids", "left_anti").drop("user_ids"), folder, days)
+        if days := _days(read().join(erased_sets, "user_ids", "left_semi")):
+            sinks.replace_days(read(days).join(erased_sets, "user_ids", "left_anti").drop("user_ids"), folder, days)
     if days := _days(store.join(user_ids, "user_id", "left_semi")):
         sinks.replace_days(sinks.read_profile_store(spark, profiles_root, days).join(user_ids, "user_id", "left_anti"), profiles_root, days)
     return sinks.read_latest(spark, f"{record_root}/receipt")

@@ -5,7 +5,7 @@ import random
 import pytest
 
 from adlens.operators.components import connected_components
-from adlens.operators.identity import device_components, identity_vertices, unified_profiles
+from adlens.operators.identity import device_components, identity_vertices, shared_device_ids, unified_profiles
 from adlens.plans import identity as P
 from tests.helpers import ad_rows, duck_rows, rows_of
 
@@ -154,3 +154,11 @@ def test_the_edges_of_a_hub_are_split_over_tasks(spark, scratch):
     finally:
         for key, value in before.items():
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def test_repeated_partners_do_not_make_an_id_shared(spark):
+    # "few" meets 3 other IDs in 6 different sets, "many" meets 4; one row comes twice
+    few = [dict(imei="few", mac=m, idfa=i) for m in (None, "1", "2") for i in (None, "3")]
+    many = [dict(imei="many", mac=m, idfa=i) for m in (None, "5", "6") for i in (None, "7", "8")]
+    found = shared_device_ids(ad_rows(spark, few + many + many[:2]), 4)
+    assert [tuple(r) for r in found.collect()] == [("TM:many", 4, 11)]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from adlens.operators import identity
 from adlens.plans import erasure
 from adlens.sources import log_store, sinks
 from tests.helpers import ad_rows
@@ -56,3 +57,12 @@ def test_a_run_cut_short_can_be_run_again(spark, stores, monkeypatch):
     # The log rows that linked a to c are gone, but whom to erase is on record.
     assert [tuple(r) for r in erasure.run_erasure(spark, requests, log, profiles, record).collect()] == [("MC:b", 2, 2)]
     assert left(spark, log, profiles) == ({"3", "4", "5"}, {("TM:d", "20260301")})
+
+
+def test_the_ids_of_the_log_are_gathered_once(spark, stores, monkeypatch):
+    log, profiles, record = stores
+    gathered, row_ids = [], identity.row_ids
+    monkeypatch.setattr(identity, "row_ids", lambda *args, **kwargs: gathered.append(args) or row_ids(*args, **kwargs))
+    requests = spark.createDataFrame([("TM:a",)], "user_id string")
+    assert [tuple(r) for r in erasure.run_erasure(spark, requests, log, profiles, record).collect()] == [("MC:b", 2, 2)]
+    assert len(gathered) == 1
