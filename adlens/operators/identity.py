@@ -2,8 +2,8 @@
 
 A row's IDs (all-IDs convention) form a star from its first ID to each of
 its IDs. Connected components over those edges are identities, labelled by
-their smallest ID. Tags never enter the component loop: each row's tags are
-summed by the row's first ID, then joined to the component labels once.
+their smallest ID. Tags never enter the component loop: each row is joined to
+its component label by its first ID, and its tags are summed by that label.
 
 Placeholder IDs shared by many handsets merge them into one identity; that
 is the defined result. ``shared_device_ids`` finds such IDs.
@@ -101,16 +101,15 @@ def unified_profiles(events: DataFrame, dictionary: DataFrame, stop_words: DataF
     ``extra_rules`` are further tag generators over the columns of ``events``,
     as in ``event_tag_rows``.
 
-    Tag weights are pre-aggregated by each row's first ID before the single
-    join to the component labels; member IDs are added as weight-0 tags.
+    Rows are joined to the component labels before their tags are unrolled, as a
+    row is far smaller than its tags with an ID each; member IDs are added as
+    weight-0 tags.
     """
     firsts = events.withColumn("first_id", F.get(all_user_ids(), F.lit(0))).where(F.col("first_id").isNotNull())
-    tag_rows = event_tag_rows(firsts, dictionary, stop_words, keep=["first_id"], extra_rules=extra_rules)
-    by_first = tag_rows.groupBy("first_id", "tag").agg(F.sum("weight").alias("weight"))
     comps = device_components(events)
-    labelled = by_first.join(comps, by_first["first_id"] == comps["id"]).select(
-        F.col("component").alias("user_id"), "tag", "weight"
-    )
+    people = firsts.join(comps, firsts["first_id"] == comps["id"])
+    tag_rows = event_tag_rows(people, dictionary, stop_words, keep=["component"], extra_rules=extra_rules)
+    labelled = tag_rows.withColumnRenamed("component", "user_id")
     members = comps.select(F.col("component").alias("user_id"), F.col("id").alias("tag"), F.lit(0).cast("bigint").alias("weight"))
     return labelled.unionByName(members).groupBy("user_id", "tag").agg(F.sum("weight").alias("weight"))
 

@@ -30,6 +30,14 @@ def profile_rollup(profile_days: DataFrame) -> DataFrame:
     )
 
 
+def upsert_day_profiles(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """``user_id, tags``: every profile of ``new``, unique by user, and each of ``stored``, of the same day, whose user
+    has none there. One join reads each side once, so that new profiles are not built a second time for their keys."""
+    old = stored.groupBy("user_id").agg(F.collect_list(F.struct("tags")).alias("old"))
+    both = old.join(new.select("user_id", F.array(F.struct("tags")).alias("new")), "user_id", "full_outer")
+    return both.select("user_id", F.inline(F.coalesce("new", "old")))
+
+
 def profile_changes(stored: DataFrame, batches: DataFrame) -> DataFrame:
     """``upsert_no, user_id, day, tag, old_weight, new_weight`` for each tag that a batch of ``batches`` adds,
     changes or removes, batches being upserted into ``stored`` by rising ``upsert_no``.

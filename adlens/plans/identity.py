@@ -11,6 +11,7 @@ from adlens.operators import identity as I
 from adlens.operators.components import connected_components
 from adlens.operators.geo import with_cell_business
 from adlens.operators.profiles import profile_rollup as rollup
+from adlens.operators.profiles import upsert_day_profiles
 from adlens.operators.tagging import profile_arrays
 from adlens.plans.apps import tagging_dictionary
 from adlens.plans.geo import GEOHASH_SQL, IN_BOX_SQL
@@ -75,12 +76,9 @@ def _day_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def merged_profile_store(old: DataFrame, new: DataFrame, day: str, replace_day: bool) -> DataFrame:
     """The store after writing ``new`` (``user_id, tags``) as day ``day``."""
-    new_rows = new.select("user_id", F.lit(day).alias("day"), "tags")
     others = old.where(F.col("day") != day)
-    if replace_day:
-        return others.unionByName(new_rows)
-    kept = old.where(F.col("day") == day).join(new.select("user_id"), "user_id", "left_anti")
-    return others.unionByName(new_rows).unionByName(kept.select("user_id", "day", "tags"))
+    merged = new if replace_day else upsert_day_profiles(old.where(F.col("day") == day), new)
+    return others.unionByName(merged.select("user_id", F.lit(day).alias("day"), "tags"))
 
 
 def daily_unified_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:

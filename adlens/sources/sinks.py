@@ -201,9 +201,10 @@ def upsert_profile_day(spark: SparkSession, root: str, day: str, profiles: DataF
     """Write day ``day`` of the store as a new version: the new profiles
     (``user_id, tags``), plus, unless ``replace_day``, each old row of that
     day whose user has no new profile. Other days are not touched."""
-    current = read_profile_store(spark, root, [day]).select("user_id", "tags")
+    from adlens.operators.profiles import upsert_day_profiles
+
     new = profiles.select("user_id", "tags")
-    merged = new if replace_day else new.unionByName(current.join(new.select("user_id"), "user_id", "left_anti"))
+    merged = new if replace_day else upsert_day_profiles(read_profile_store(spark, root, [day]), new)
     version = next_version(spark, root)
     merged.write.mode("errorifexists").parquet(f"{root.rstrip('/')}/{VERSION}={version}/day={day}")
     return version

@@ -162,3 +162,16 @@ def test_repeated_partners_do_not_make_an_id_shared(spark):
     many = [dict(imei="many", mac=m, idfa=i) for m in (None, "5", "6") for i in (None, "7", "8")]
     found = shared_device_ids(ad_rows(spark, few + many + many[:2]), 4)
     assert [tuple(r) for r in found.collect()] == [("TM:many", 4, 11)]
+
+
+def test_upserted_day_builds_new_profiles_once(spark, scratch):
+    from pyspark.sql import functions as F
+
+    profile = "user_id string, day string, tags array<struct<tag:string,weight:bigint>>"
+    old = [("a", "1", [("x", 1)]), ("b", "1", [("x", 1)]), ("b", "1", [("y", 1)]), (None, "1", None), ("a", "2", [("z", 1)])]
+    spark.createDataFrame([("a", "n"), ("c", "n")], "user_id string, tag string").write.parquet(f"{scratch}/new")
+    new = spark.read.parquet(f"{scratch}/new").groupBy("user_id").agg(F.collect_list(F.struct("tag", F.lit(2).cast("bigint").alias("weight"))).alias("tags"))
+    merged = P.merged_profile_store(spark.createDataFrame(old, profile), new, "1", replace_day=False)
+    wanted = spark.createDataFrame([("a", "1", [("n", 2)]), ("c", "1", [("n", 2)]), *old[1:]], profile)
+    assert rows_of(merged) == rows_of(wanted)
+    assert merged._jdf.queryExecution().optimizedPlan().toString().count("parquet") == 1
