@@ -218,11 +218,11 @@ def _profile_tags(store: DataFrame) -> DataFrame:
 def profile_history(events: DataFrame, store: DataFrame) -> DataFrame:
     """``user_id, day, tag, weight``: stored daily profiles (``user_id, day,
     tags``) summed per linked identity, which is named by its smallest ID."""
-    daily = _profile_tags(store).groupBy("user_id", "day", "tag").agg(F.sum("weight").alias("weight"))
     sets = id_sets(events)
     labels = linked_people(sets, placeholder_ids(sets), store)
-    labelled = daily.join(labels, daily["user_id"] == labels["id"])
-    return labelled.groupBy(F.col("component").alias("user_id"), "day", "tag").agg(F.sum("weight").alias("weight"))
+    # Whole profiles are joined, as their tags unrolled would each carry the ID.
+    labelled = store.join(labels, store["user_id"] == labels["id"]).select(F.col("component").alias("user_id"), "day", "tags")
+    return _profile_tags(labelled).groupBy("user_id", "day", "tag").agg(F.sum("weight").alias("weight"))
 
 
 def ids_to_erase(sets: DataFrame, store: DataFrame, requests: DataFrame) -> DataFrame:

@@ -96,3 +96,13 @@ def test_unified_profiles_take_further_rules(spark):
     names = spark.createDataFrame([], "appid string, appname string")
     found = I.unified_profiles(events, names, spark.createDataFrame([], "word string"), extra_rules=[T.tag_if(F.col("devicetype") == 1, F.lit("phone"))])
     assert {(r.user_id, r.weight) for r in found.where("tag = 'phone'").collect()} == {("MC:m", 2)}
+
+
+def test_profile_history_sums_tags_once(spark, monkeypatch):
+    gathered, row_ids = [], I.row_ids
+    monkeypatch.setattr(I, "row_ids", lambda *args, **kwargs: gathered.append(args) or row_ids(*args, **kwargs))
+    store = spark.createDataFrame([("TM:b", "1", [("t", 2), ("t", 1)]), ("MC:m", "1", [("t", 4)])], f"user_id string, day string, tags {TAGS}")
+    found = I.profile_history(ad_rows(spark, [dict(imei="b", mac="m")]), store)
+    assert [tuple(r) for r in found.collect()] == [("MC:m", "1", "t", 7)]
+    assert len(gathered) == 1
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Aggregate") == 1
