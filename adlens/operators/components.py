@@ -11,14 +11,16 @@ joins are shuffled, so adaptive skew-join handling splits a hub's edges.
 The edges after each of the two steps are written as a Parquet table in a
 fresh folder under the cluster's ``spark.checkpoint.dir`` and read back, which
 cuts the lineage (a lost executor's work is recomputed from the last step
-only); the folders before are then removed. Every step is materialized because
+only); folders are removed once nothing reads them. Every step is materialized because
 the next one reads it twice (the edges and their minima): left unwritten, each
 step would repeat the joins of those before it.
 
-The loop stops at the exact fixed point: when every vertex has at most one
-smaller neighbour and no vertex with a smaller neighbour has a larger one,
-the edges form disjoint stars centred on each component's minimum. Reaching
-the round limit raises rather than returning partial labels.
+A component is finished, exactly, when its edges form a star centred on its
+minimum: every vertex has at most one smaller neighbour, and no vertex with a
+smaller neighbour has a larger one. Finished components are set aside after
+each round, so later rounds only read and shuffle what still changes; most
+components of an identity graph are finished after the first. Reaching the
+round limit raises rather than returning partial labels.
 """
 
 from __future__ import annotations
@@ -68,16 +70,20 @@ def _small_star(e: DataFrame) -> DataFrame:
     return joined.select(F.col("m").alias("a"), F.when(F.col("a") == F.col("m"), F.col("b")).otherwise(F.col("a")).alias("b")).distinct()
 
 
-def _is_star_forest(e: DataFrame) -> bool:
-    """True when every vertex has at most one parent (smaller neighbour) and
-    no vertex with a parent is itself a parent."""
-    roles = e.select(F.col("a").alias("x"), F.lit(0).alias("as_child")).unionByName(
-        e.select(F.col("b").alias("x"), F.lit(1).alias("as_child"))
-    )
-    per_vertex = roles.groupBy("x").agg(F.sum("as_child").alias("parents"), F.count(F.lit(1)).alias("edges"))
-    has_parent = F.col("parents") >= 1
-    bad = per_vertex.where((F.col("parents") > 1) | (has_parent & (F.col("edges") > F.col("parents"))))
-    return bad.limit(1).count() == 0
+def _misplaced(e: DataFrame) -> DataFrame:
+    """``node``: the vertices that have several smaller neighbours, or smaller and larger ones. A component
+    without any is a star centred on its minimum."""
+    parent = F.struct(F.col("a").alias("node"), F.lit(0).alias("as_child"))
+    child = F.struct(F.col("b").alias("node"), F.lit(1).alias("as_child"))
+    roles = e.select(F.inline(F.array(parent, child)))
+    per_vertex = roles.groupBy("node").agg(F.sum("as_child").alias("parents"), F.count(F.lit(1)).alias("edges"))
+    return per_vertex.where((F.col("parents") > 1) | ((F.col("parents") == 1) & (F.col("edges") > 1))).select("node")
+
+
+def _unfinished_centres(e: DataFrame, misplaced: DataFrame) -> DataFrame:
+    """``a``: the smaller end of every edge whose component is not a star yet."""
+    above = e.join(misplaced, e["b"] == misplaced["node"]).select("a")
+    return above.unionByName(misplaced.select(F.col("node").alias("a"))).distinct()
 
 
 def connected_components(
@@ -93,22 +99,32 @@ def connected_components(
     """
     spark = edges.sparkSession
     folder = work_folder(spark, "components")
-    e = write_and_reload(_normalise(edges), f"{folder}/round=0")
+    finished = []
+    e = write_and_reload(_normalise(edges), f"{folder}/open=0")
     for n in range(1, max_rounds + 1):
         large = write_and_reload(_large_star(e), f"{folder}/large={n}")
         e = write_and_reload(_small_star(large), f"{folder}/round={n}")
         remove_own_folder(spark, f"{folder}/large={n}")
-        remove_own_folder(spark, f"{folder}/round={n - 1}")
-        if _is_star_forest(e):
+        remove_own_folder(spark, f"{folder}/open={n - 1}")
+        misplaced = write_and_reload(_misplaced(e), f"{folder}/misplaced={n}")
+        if misplaced.isEmpty():
             break
+        centres = write_and_reload(_unfinished_centres(e, misplaced), f"{folder}/centres={n}")
+        remove_own_folder(spark, f"{folder}/misplaced={n}")
+        finished.append(e.join(centres, "a", "left_anti"))
+        e = write_and_reload(e.join(centres, "a", "left_semi"), f"{folder}/open={n}")
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    for stars in finished:
+        e = e.unionByName(stars)
     if vertices is None:
-        vertices = edges.select(F.col("src").alias("id")).unionByName(edges.select(F.col("dst").alias("id")))
+        vertices = edges.select(F.explode(F.array("src", "dst")).alias("id"))
     ids = vertices.select("id").where(F.col("id").isNotNull()).distinct()
     parents = e.select(F.col("b").alias("id"), F.col("a").alias("component"))
     labels = ids.join(parents, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
     # Callers join the labels more than once; write them once.
     labels = write_and_reload(labels, f"{folder}/labels")
-    remove_own_folder(spark, f"{folder}/round={n}")
+    for done in range(1, n + 1):
+        remove_own_folder(spark, f"{folder}/round={done}")
+        remove_own_folder(spark, f"{folder}/centres={done}")
     return labels

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adlens.functions import tags as T
-from adlens.functions.ids import all_user_ids
+from adlens.functions.ids import all_user_ids, has_device_id
 from adlens.operators.components import connected_components
 from adlens.operators.joins import small_side, small_sides
 from adlens.operators.tagging import base_tags, dictionary_names, event_tag_rows, stop_word_keys
@@ -26,8 +26,8 @@ from adlens.session import work_folder, write_and_reload
 
 def row_ids(events: DataFrame, keep: tuple[str, ...] = ("sessionid",), all_rows: bool = False) -> DataFrame:
     """Rows that carry an ID: ``*keep, user_ids`` (non-empty array), or ``all_rows``."""
-    rows = events.select(*keep, all_user_ids().alias("user_ids"))
-    return rows if all_rows else rows.where(F.size("user_ids") > 0)
+    rows = events if all_rows else events.where(has_device_id())
+    return rows.select(*keep, all_user_ids().alias("user_ids"))
 
 
 def identity_edges(events: DataFrame) -> DataFrame:
@@ -231,7 +231,8 @@ def ids_to_erase(sets: DataFrame, store: DataFrame, requests: DataFrame) -> Data
     placeholders = placeholder_ids(sets)
     asked = small_side(requests.select(F.col("user_id").alias("id")).distinct().join(placeholders, "id", "left_anti"))
     people = linked_people(sets, placeholders, store).withColumnRenamed("component", "person")
-    return people.join(small_side(people.join(asked, "id").select("person").distinct()), "person").select("person", "id")
+    persons = write_and_reload(people.join(asked, "id").select("person").distinct(), f"{work_folder(sets.sparkSession, 'asked')}/persons")
+    return people.join(small_side(persons), "person").select("person", "id")
 
 
 def id_sets_of_people(sets: DataFrame, ids: DataFrame) -> DataFrame:

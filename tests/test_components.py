@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from adlens.operators import components
 from adlens.operators.components import connected_components
 from adlens.operators.identity import device_components, identity_vertices, shared_device_ids, unified_profiles
 from adlens.plans import identity as P
@@ -65,6 +66,16 @@ def test_random_graphs_agree_with_union_find(spark, seed):
     assert _run(spark, vertices, edges) == union_find(vertices, edges)
 
 
+def test_finished_components_leave_the_later_rounds(spark, monkeypatch):
+    path = [(i, i + 1) for i in range(1000, 1040)]
+    pairs = [(2 * i, 2 * i + 1) for i in range(200)]
+    read, large_star = [], components._large_star
+    monkeypatch.setattr(components, "_large_star", lambda e: read.append(e.count()) or large_star(e))
+    vertices = [v for edge in path + pairs for v in edge]
+    assert _run(spark, vertices, path + pairs) == union_find(vertices, path + pairs)
+    assert read[0] == 240 and len(read) > 1 and max(read[1:]) <= 40
+
+
 def test_string_ids_and_unified_profiles(spark):
     # rows (imei=1, mac=2), (mac=2, idfa=3), (idfa=3), (imei=4), each tagged alike
     base = dict(adspacetype=1, client=1, ispid=1, appname="A", appid="x")
