Shuffle log rows once when cutting them into sessions

Symptom: usage_sessions shuffled the log by device IDs twice and read each request time several times over.
Evidence: grouping 404,800 log rows by ID set, second and app left 375,838, so 75 MB were shuffled in two steps that hardly made the log smaller; the scan before them was the slowest stage.
Fix: log rows meet their person first and are summed up after that; the request time is worked out from one reading of the date.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 882 -> 659 s, shuffle 6.31 -> 3.66 GB, spill 0.00 -> 0.00 GB, read 3.01 -> 2.26 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 226 -> 226 MB; at 6 GB of input CPU 3098 -> 2186 s, shuffle 37.34 -> 21.94 GB, spill 1.75 -> 1.68 GB, read 17.96 -> 13.53 GB, longest task 24 -> 18 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 763 -> 693 s, shuffle 6.31 -> 3.66 GB, spill 0.00 -> 0.00 GB, read 3.01 -> 2.26 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 226 -> 226 MB.

@@ -1,8 +1,8 @@
 """What people do over time: sessions of use, returns on later days, and clicks after impressions.
 
 A person is a set of device IDs linked by log rows, placeholder IDs left out, named by the smallest ID. Log rows
-are counted per ID set before they meet the people, and per second or day before they are ordered in time, so
-neither a busy device nor a busy person fills a task.
+meet the people in one join, which adaptive execution splits for a busy device, and are summed up per second or day
+before they are ordered in time, so neither a busy device nor a busy person fills a task.
 """
 
 from __future__ import annotations
@@ -38,8 +38,8 @@ def usage_sessions(events: DataFrame, gap: int = 1800) -> DataFrame:
     clicked = F.coalesce((F.col("requestmode") == 3) & (F.col("iseffective") == 1), F.lit(False)).cast("long")
     timed = events.withColumn("at", request_seconds()).withColumn("click", clicked).where("at is not null")
     keys = ["at", "requestdate", "appid"]
-    counts = row_ids(timed, keep=(*keys, "click")).groupBy("user_ids", *keys).agg(F.count("*").alias("events"), F.sum("click").alias("clicks"))
-    counts = counts.join(people_by_ids(events), "user_ids").groupBy("person", *keys).agg(F.sum("events").alias("events"), F.sum("clicks").alias("clicks"))
+    rows = row_ids(timed, keep=(*keys, "click")).join(people_by_ids(events), "user_ids")
+    counts = rows.groupBy("person", *keys).agg(F.count("*").alias("events"), F.sum("click").alias("clicks"))
     in_time = Window.partitionBy("person").orderBy("at")
     pause = F.coalesce(F.col("at") - F.lag("at").over(in_time) >= gap, F.lit(True)).cast("long")
     paused = counts.withColumn("pause", pause)

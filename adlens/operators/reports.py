@@ -152,8 +152,8 @@ def request_day() -> Column:
 
 def request_seconds() -> Column:
     """Seconds of ``requestdate`` since 1970 by its own clock (it has no time zone), NULL as in ``request_day``."""
-    clock = [F.substring("requestdate", at, 2).cast("int") for at in (12, 15, 18)]
-    return F.when(request_day().isNotNull(), F.unix_date(request_day()).cast("long") * 86_400 + clock[0] * 3600 + clock[1] * 60 + clock[2])
+    clock = [F.substring("requestdate", at, 2).try_cast("int") for at in (12, 15, 18)]
+    return F.unix_date(request_day()).cast("long") * 86_400 + clock[0] * 3600 + clock[1] * 60 + clock[2]
 
 
 def funnel_by_day(events: DataFrame) -> DataFrame:

@@ -50,6 +50,15 @@ def test_a_pause_of_half_an_hour_ends_a_session(spark):
     assert sorted((r.started_at[11:], r.ended_at[11:], r.events, r.apps) for r in found.collect()) == [("09:00:00", "09:29:59", 2, 1), ("09:59:59", "10:00:00", 3, 1)]
 
 
+def _optimized(df) -> list[str]:
+    return df._jdf.queryExecution().optimizedPlan().toString().splitlines()
+
+
+def test_sessions_gather_log_rows_by_their_ids_once(spark):
+    found = P.usage_sessions(ad_rows(spark, [dict(requestdate="2026-03-01 09:00:00", imei="a", appid="x")]))
+    assert not [line for line in _optimized(found) if "Aggregate [user_ids" in line]
+
+
 def test_influence_solves_its_equation(spark, data_root):
     folder = f"{data_root}/sf0.01"
     found = {r.id: r.influence for r in people.person_influence(spark, folder).collect()}
