Read clicks and impressions from the log in one scan

Symptom: click_attribution scanned the log once for clicks and once for impressions, and looked up the people behind each of the two.
Evidence: its plan held both scans and two joins with the same table of people.
Fix: clicks and impressions are read and meet their person together; impressions are then summed up per second, as before, while every click stays a row.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 866 -> 544 s, shuffle 5.80 -> 3.14 GB, spill 0.00 -> 0.00 GB, read 3.60 -> 2.34 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 145 -> 147 MB; at 6 GB of input CPU 2795 -> 1831 s, shuffle 34.15 -> 18.77 GB, spill 1.68 -> 1.75 GB, read 21.53 -> 14.01 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 826 -> 643 s, shuffle 5.82 -> 3.16 GB, spill 0.00 -> 0.00 GB, read 3.60 -> 2.34 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 147 -> 147 MB.

@@ -61,18 +61,20 @@ def click_attribution(events: DataFrame, within: int = DAY) -> DataFrame:
     all it needs in its span, and a popular order of a busy person is still many small groups.
     """
     ads = events.where(F.col("requestmode").isin(2, 3) & (F.col("iseffective") == 1) & (F.col("adorderid") != 0))
-    ads = ads.withColumn("at", request_seconds()).withColumn("span", F.floor(F.col("at") / within))
-    people = people_by_ids(events)
-    shown = row_ids(ads.where("requestmode = 2 and at is not null"), keep=("sessionid", "adorderid", "at", "span"))
-    shown = shown.groupBy("user_ids", "adorderid", "at", "span").agg(F.min("sessionid").alias("shown_sessionid"))
-    shown = shown.join(people, "user_ids").groupBy("person", "adorderid", "at", "span").agg(F.min("shown_sessionid").alias("shown_sessionid"))
-    shown = shown.withColumn("span", F.explode(F.array("span", F.col("span") + 1))).withColumn("shown_at", F.col("at"))
-    clicks = row_ids(ads.where("requestmode = 3"), keep=("sessionid", "adorderid", "at", "span"), all_rows=True).join(people, "user_ids", "left")
+    # Clicks are numbered on the scan, before any join, so a retried task gives them the same numbers.
+    click = F.when(F.col("requestmode") == 3, F.monotonically_increasing_id())
+    rows = row_ids(ads.withColumn("at", request_seconds()).withColumn("click", click), keep=("sessionid", "adorderid", "at", "click"), all_rows=True)
+    rows = rows.where("click is not null or (at is not null and size(user_ids) > 0)")
+    rows = rows.join(people_by_ids(events), "user_ids", "left").where("click is not null or person is not null")
     # A click without a person or a time meets nobody; its session keeps it apart from other such clicks.
-    clicks = clicks.withColumn("person", F.when(F.col("at").isNotNull() & F.col("person").isNotNull(), F.col("person")).otherwise(F.col("sessionid")))
-    both = clicks.drop("user_ids").withColumn("click", F.lit(1)).unionByName(shown.withColumn("click", F.lit(0)), allowMissingColumns=True)
-    so_far = Window.partitionBy("person", "adorderid", "span").orderBy("at", "click").rowsBetween(Window.unboundedPreceding, 0)
-    last = F.last(F.when(F.col("click") == 0, F.struct("shown_at", "shown_sessionid")), ignorenulls=True).over(so_far)
-    seconds = F.col("at") - F.col("last.shown_at")
-    near = both.withColumn("last", last).where("click = 1").withColumn("seconds", F.when(seconds <= within, seconds))
-    return near.select("sessionid", "adorderid", F.when(F.col("seconds").isNotNull(), F.col("last.shown_sessionid")).alias("shown_sessionid"), "seconds")
+    rows = rows.withColumn("person", F.when(F.col("at").isNotNull() & F.col("person").isNotNull(), F.col("person")).otherwise(F.col("sessionid")))
+    # Each click stays a row; of a second's impressions the smallest session is left.
+    rows = rows.groupBy("person", "adorderid", "at", "click").agg(F.min("sessionid").alias("sessionid"))
+    span, shown = F.floor(F.col("at") / within), F.col("click").isNull()
+    rows = rows.withColumn("span", F.explode(F.when(shown, F.array(span, span + 1)).otherwise(F.array(span))))
+    so_far = Window.partitionBy("person", "adorderid", "span").orderBy("at", F.asc_nulls_first("click")).rowsBetween(Window.unboundedPreceding, 0)
+    last = F.last(F.when(shown, F.struct("at", "sessionid")), ignorenulls=True).over(so_far)
+    clicks = rows.withColumn("last", last).where("click is not null")
+    seconds = F.col("at") - F.col("last.at")
+    near = clicks.withColumn("seconds", F.when(seconds <= within, seconds))
+    return near.select("sessionid", "adorderid", F.when(F.col("seconds").isNotNull(), F.col("last.sessionid")).alias("shown_sessionid"), "seconds")

@@ -59,6 +59,18 @@ def test_sessions_gather_log_rows_by_their_ids_once(spark):
     assert not [line for line in _optimized(found) if "Aggregate [user_ids" in line]
 
 
+def test_clicks_and_impressions_come_from_one_scan(spark, scratch):
+    at = dict(requestdate="2026-03-01 09:00:00", iseffective=1, adorderid=7)
+    rows = [dict(at, sessionid="s", requestmode=2, imei="a"), dict(at, sessionid="t", requestmode=2)]
+    # Repeated clicks, one without a device and one without a time each stay a row.
+    rows += [dict(at, sessionid="c", requestmode=3, imei="a")] * 2 + [dict(at, sessionid="d", requestmode=3)] * 2
+    rows += [dict(at, sessionid="e", requestmode=3, imei="a", requestdate=None)] * 2
+    ad_rows(spark, rows).write.parquet(f"{scratch}/log")
+    found = P.click_attribution(spark.read.parquet(f"{scratch}/log"))
+    assert sum("Relation [" in line and "requestmode" in line for line in _optimized(found)) == 1
+    assert sorted(map(tuple, found.collect())) == [("c", 7, "s", 0)] * 2 + [("d", 7, None, None)] * 2 + [("e", 7, None, None)] * 2
+
+
 def test_influence_solves_its_equation(spark, data_root):
     folder = f"{data_root}/sf0.01"
     found = {r.id: r.influence for r in people.person_influence(spark, folder).collect()}
